@@ -1,0 +1,59 @@
+"""Helpers that compare a Spark result with reference SQL run in DuckDB."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+
+import duckdb
+
+TABLES = ("channels", "feed_messages", "wire_records", "tick_store", "price_cells", "quote_requests")
+
+
+def data_dir(scale: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
+def duck(base: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        path = os.path.join(base, f"{name}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "NaN"
+        return round(v, 9) if abs(v) < 1e12 else float(f"{v:.12g}")
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v).hex()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def normalise(rows) -> list:
+    out = [tuple(_norm(x) for x in r) for r in rows]
+    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r))
+
+
+def spark_rows(df) -> list:
+    return normalise([tuple(r) for r in df.collect()])
+
+
+def sql_rows(con, sql: str) -> list:
+    return normalise(con.execute(sql).fetchall())
+
+
+def diff(a: list, b: list, limit: int = 5) -> str:
+    sa, sb = set(a), set(b)
+    return f"only spark {len(a)}: {sorted(sa - sb, key=str)[:limit]}\nonly sql {len(b)}: {sorted(sb - sa, key=str)[:limit]}"
