@@ -39,9 +39,6 @@ selected AS (SELECT m.seq, m.msg_id, m.channel, k.currency, m.data, m.received_a
 FEED_SELECT_SQL = f"WITH {FEED_SQL} SELECT * FROM selected"
 
 
-FEED_UNION_SQL = "SELECT msg_id, channel, data, timezone('UTC', received_at), seq FROM feed_messages"
-
-
 def ingest_stamp(spark: SparkSession, base: str) -> DataFrame:
     """Every distinct message stamped with its receipt time as millisecond ISO text."""
     stamped = FD.stamp(I.distinct_records(_messages(spark, base).select("seq", "msg_id", "channel", "received_at")))

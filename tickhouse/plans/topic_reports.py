@@ -311,4 +311,50 @@ joined AS (
 SELECT id, CASE WHEN NOT in_topic THEN 'store_only' WHEN NOT in_store THEN 'topic_only' ELSE 'price_differs' END AS status,
        store_price, topic_price
 FROM joined
-WHERE NOT in_topic OR NOT in_store OR store_price IS NULL OR isnan(store_price) OR store_price <> topic_price"""
+WHERE NOT in_topic OR NOT in_store OR store_price IS NULL OR lower(store_price::VARCHAR) LIKE '%nan' OR store_price <> topic_price"""
+
+
+REPLAY_START = "2025-03-03T00:00:00"
+REPLAY_END = "2025-03-17T00:00:00"
+
+
+def quote_replay(spark: SparkSession, base: str, every_minutes: int = 60, minutes: int = 5,
+                 start: str = REPLAY_START, end: str = REPLAY_END) -> DataFrame:
+    """Each symbol's quote as the dashboard saw it at every poll, from records arrived by then."""
+    import datetime as dt
+    from tickhouse.operators.replay import replay_quotes
+    ticks = _ticks_with_copies(spark, base, keep=("record_ts",))
+    return replay_quotes(spark, ticks, dt.datetime.fromisoformat(start), dt.datetime.fromisoformat(end),
+                         every_minutes, minutes)
+
+
+QUOTE_REPLAY_SQL = f"""
+WITH {S.TOPIC_TICKS},
+polls AS (SELECT TIMESTAMP '2025-03-03 00:00:00' + to_minutes(k * 60) AS poll_time FROM range(1, 337) t(k)),
+visible AS (SELECT p.poll_time, t.* FROM polls p JOIN ticks t ON t.record_ts <= p.poll_time),
+res AS (SELECT poll_time, currency, event_time, arg_max(price, seq) AS price FROM visible GROUP BY ALL),
+anch AS (SELECT poll_time, epoch_ms(max(event_time)) // 1000 AS a FROM res GROUP BY poll_time),
+win AS (SELECT r.* FROM res r JOIN anch USING (poll_time) WHERE epoch_ms(r.event_time) // 1000 >= anch.a - 300),
+q AS (SELECT poll_time, currency, arg_min(price, event_time) AS first_price, arg_max(price, event_time) AS current_price,
+             max(event_time) AS et FROM win GROUP BY ALL)
+SELECT poll_time, currency, first_price, current_price, {S.render('et')} AS ts,
+       {S.ROUND4.format(x=S.CHANGE_RAW.format(f='first_price', c='current_price'))} AS change_pct
+FROM q"""
+
+
+def topic_publish(spark: SparkSession, base: str) -> DataFrame:
+    """Publish every distinct record to a topic folder with key and value; read it back."""
+    from tickhouse.session import work_path
+    from tickhouse.sources import topic as TP
+    target = work_path(spark, "published-topic")
+    TP.append_new(spark, _records(spark, base).select("seq", "key", "value", "record_ts"), target)
+    return TP.read_topic(spark, target).select(F.col("seq").alias("source_seq"), "key", "value")
+
+
+TOPIC_PUBLISH_SQL = "SELECT DISTINCT ON (seq) seq AS source_seq, key, value FROM wire_records"
+
+
+SYMBOL_HEAVY_HITTERS_SQL = f"""
+WITH {S.TOPIC_TICKS},
+counts AS (SELECT currency, count(*) AS approx_ticks FROM ticks GROUP BY currency)
+SELECT * FROM counts WHERE approx_ticks >= 0.01 * (SELECT sum(approx_ticks) FROM counts)"""

@@ -63,12 +63,14 @@ QUOTE_REQUESTS = StructType([
     StructField("minutes", IntegerType()),
 ])
 
-# A topic folder: the offline stand-in for a message-broker topic.
+# A topic folder: the offline stand-in for a message-broker topic,
+# partitioned by the UTC day of append time.
 TOPIC = StructType([
     StructField("seq", LongType()),
     StructField("key", StringType()),
     StructField("value", StringType()),
     StructField("record_ts", TimestampType()),
+    StructField("day", DateType()),
 ])
 
 # The keyed tick table written by the consumer jobs.

@@ -37,27 +37,25 @@ def read_topic(spark: SparkSession, path: str, fmt: str = "parquet", **options)
     if fmt == "kafka":
         reader = spark.read.format("kafka").option("startingOffsets", "earliest").options(**options)
         return _from_kafka(reader.load())
-    return spark.read.schema(schemas.TOPIC).parquet(path)
+    return spark.read.schema(schemas.TOPIC).parquet(path).select(*RECORD_COLUMNS)
 
 
 def stream_topic(spark: SparkSession, path: str, fmt: str = "parquet", starting: str = "earliest",
                  max_files_per_trigger: int | None = None, **options) -> DataFrame:
     """The topic as an unbounded stream of records.
 
-    ``starting`` ('earliest' or 'latest') applies only when the query has no
-    stored progress; afterwards the checkpoint decides where reading resumes.
-    For a folder, 'latest' skips the files present when the query starts.
+    For Kafka, ``starting`` ('earliest' or 'latest') applies only when the
+    query has no stored progress. A folder stream always lists every file;
+    :func:`tickhouse.streaming.jobs.subscribe` applies 'latest' to it.
     """
     configure(spark)
     if fmt == "kafka":
         reader = spark.readStream.format("kafka").option("startingOffsets", starting).options(**options)
         return _from_kafka(reader.load())
     reader = spark.readStream.schema(schemas.TOPIC)
-    if starting == "latest":
-        reader = reader.option("latestFirst", "false").option("maxFileAge", "0s")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(path).select(*RECORD_COLUMNS)
 
 
 def publish(records: DataFrame, path: str, fmt: str = "parquet", **options) -> None:
@@ -66,23 +64,23 @@ def publish(records: DataFrame, path: str, fmt: str = "parquet", **options) -> N
     A Kafka partition keeps the order of one key only if its records are sent
     in order from one task, so the Kafka path co-locates keys and sorts by
     seq. A folder topic stores seq with every record, so readers order by it
-    and the write needs no shuffle.
+    and the write needs no shuffle; it is partitioned by the UTC day of
+    append time.
     """
     if fmt == "kafka":
         ordered = records.repartition("key").sortWithinPartitions("seq")
         ordered.select("key", "value").write.format("kafka").options(**options).save()
         return
-    ordered = records.select(*RECORD_COLUMNS).sortWithinPartitions("key", "seq")
-    ordered.write.mode("append").parquet(path)
+    ordered = records.select(*RECORD_COLUMNS, F.to_date("record_ts").alias("day")).sortWithinPartitions("key", "seq")
+    ordered.write.mode("append").partitionBy("day").parquet(path)
 
 
 def append_new(spark: SparkSession, records: DataFrame, path: str) -> None:
     """Append only records whose seq the folder topic does not hold yet.
 
     A rerun of a producer job over the same input therefore adds nothing.
-    Only the seq column of the existing topic is read.
+    Only the seq column of the days the records carry is read.
     """
-    if path_exists(spark, path):
-        present = read_topic(spark, path).select("seq")
-        records = records.join(present, "seq", "left_anti")
-    publish(records, path)
+    from tickhouse.streaming.sinks import append_new as append_new_rows
+    rows = records.select(*RECORD_COLUMNS, F.to_date("record_ts").alias("day"))
+    append_new_rows(spark, rows, path, key="seq", part="day")
