@@ -45,11 +45,20 @@ def is_finite(x) -> Column:
     return ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
 
 
+def decimal_value(text) -> Column:
+    """The double of decimal text (possibly infinite), else NULL."""
+    text = _col(text)
+    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
+
+
+def finite_or_null(x) -> Column:
+    x = _col(x)
+    return F.when(is_finite(x), x)
+
+
 def parse_price(text) -> Column:
     """A finite double from decimal text, else NULL."""
-    text = _col(text)
-    value = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
-    return F.when(is_finite(value), value)
+    return finite_or_null(decimal_value(text))
 
 
 def parse_time(text) -> Column:

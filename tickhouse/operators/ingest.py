@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickhouse.functions import parsing as P
+from tickhouse.functions.bind import bind
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
@@ -30,16 +31,35 @@ def parse_lines(records: DataFrame) -> DataFrame:
 
     ``reason`` is NULL exactly for the lines that are valid ticks.
     """
-    tokens = with_tokens(records)
-    parsed = tokens.select(
-        "*",
-        F.get("tokens", 1).alias("currency"),
-        P.parse_price(F.get("tokens", 2)).alias("price"),
-        P.parse_time(F.get("tokens", 0)).alias("event_time"),
-    )
+    tokens = bind(records, tokens=P.split_line("value"))
+    raw = bind(tokens, currency=F.get("tokens", 1), raw_price=P.decimal_value(F.get("tokens", 2)),
+               event_time=P.parse_time(F.get("tokens", 0)))
+    parsed = bind(raw, price=P.finite_or_null("raw_price")).drop("raw_price")
     return parsed.withColumn("reason", P.reject_reason("value", "tokens", "price", "event_time"))
 
 
+def parse_narrow(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Parsed lines with only what ticks and rejects need.
+
+    The raw line is kept for rejects only, so a persisted copy stays narrow
+    even when valid lines carry kilobytes of trailing junk.
+    """
+    parsed = parse_lines(records)
+    return parsed.select("seq", "currency", "price", "event_time", "reason",
+                         F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"), *keep)
+
+
+def ticks_of(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Tick rows of parsed lines (copies landed twice not removed)."""
+    return parsed.where(F.col("reason").isNull()).select(
+        "seq", "currency", "price", P.render_time("event_time").alias("ts"), "event_time", *keep)
+
+
+def rejects_of(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Reject rows of parsed lines (copies landed twice not removed)."""
+    return parsed.where(F.col("reason").isNotNull()).select("seq", "value", "reason", *keep)
+
+
 def arity_filter(tokens: DataFrame) -> DataFrame:
     """Keep lines with at least three tokens (a NULL line has none)."""
     return tokens.where(F.col("tokens").isNotNull() & (F.size("tokens") >= 3))
@@ -50,9 +70,7 @@ def project_ticks(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     Columns: seq, currency, price, ts (rendered), event_time, plus ``keep``.
     """
-    parsed = parse_lines(records).where(F.col("reason").isNull())
-    ticks = parsed.select("seq", "currency", "price", P.render_time("event_time").alias("ts"), "event_time", *keep)
-    return ticks.dropDuplicates(["seq"])
+    return ticks_of(parse_lines(records), keep).dropDuplicates(["seq"])
 
 
 def project_ticks_all_copies(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -61,14 +79,12 @@ def project_ticks_all_copies(records: DataFrame, keep: tuple[str, ...] = ()) ->
     For aggregations that are indifferent to exact copies (max, min, max_by,
     distinct keys), skipping the de-duplication saves a shuffle.
     """
-    parsed = parse_lines(records).where(F.col("reason").isNull())
-    return parsed.select("seq", "currency", "price", P.render_time("event_time").alias("ts"), "event_time", *keep)
+    return ticks_of(parse_lines(records), keep)
 
 
 def reject_lines(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Lines that cannot become ticks, one per distinct seq, with the first failing reason."""
-    parsed = parse_lines(records).where(F.col("reason").isNotNull())
-    return parsed.select("seq", "value", "reason", *keep).dropDuplicates(["seq"])
+    return rejects_of(parse_lines(records), keep).dropDuplicates(["seq"])
 
 
 def with_row_key(ticks: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tickhouse.functions import metrics as M
 from tickhouse.functions import parsing as P
+from tickhouse.functions.bind import bind
 
 LOOKBACK_BOARD = (1, 5, 15, 30, 60)
 
@@ -36,7 +37,7 @@ def store_ticks(store: DataFrame) -> DataFrame:
     text a real ISO local date-time. Everything else is reported by
     :func:`store_rejects`.
     """
-    with_time = store.withColumn("event_time", P.parse_time("ts"))
+    with_time = bind(store, event_time=P.parse_time("ts"))
     return with_time.where(F.col("currency").isNotNull() & P.is_finite("price") & F.col("event_time").isNotNull())
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickhouse.functions import parsing as P
+from tickhouse.operators.keyed import keyed_rows
 from tickhouse.session import configure
 
 
@@ -59,17 +60,17 @@ def _touched(existing: DataFrame, batch: DataFrame, part: str) -> DataFrame:
     return existing.join(days, existing[part].eqNullSafe(days[part]), "left_semi")
 
 
-def upsert_by_seq(spark: SparkSession, name: str, batch: DataFrame, keys=("currency", "event_time"),
-                  part: str = "dt") -> None:
-    """Merge a batch of keyed ticks into ``name``: per key the highest seq wins.
+def upsert_by_seq(spark: SparkSession, name: str, batch: DataFrame, part: str = "dt") -> None:
+    """Merge a batch of keyed ticks into ``name``: per (currency, event_time) the highest seq wins.
 
+    id, ts and dt derive from the key, so the merge is the hash-aggregated
+    last-write-wins over the stored rows of the touched days plus the batch.
     Replaying a batch, or an older one, leaves the table unchanged.
     """
     existing = spark.table(name)
-    merged = _touched(existing, batch, part).unionByName(batch.select(*existing.columns))
-    winners = merged.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in existing.columns if c not in keys]), "seq").alias("w"))
-    rows = winners.select(*keys, "w.*").select(*existing.columns)
-    rows.write.mode("overwrite").insertInto(name)
+    ticks = ["currency", "event_time", "price", "seq"]
+    merged = _touched(existing, batch, part).select(*ticks).unionByName(batch.select(*ticks))
+    keyed_rows(merged).select(*existing.columns).write.mode("overwrite").insertInto(name)
 
 
 def upsert_by_id(spark: SparkSession, name: str, batch: DataFrame, part: str = "key_day") -> None:

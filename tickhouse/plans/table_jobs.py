@@ -219,8 +219,10 @@ def consume_topic(spark: SparkSession, records: DataFrame, table: str, quarantin
 
     Running it again over the same records leaves both tables unchanged.
     """
-    T.append_new_by(spark, quarantine, I.reject_lines(records).select("seq", "value", "reason"))
-    T.upsert_by_seq(spark, table, topic_batch(records))
+    parsed = I.parse_narrow(records.select("seq", "value")).persist()
+    T.append_new_by(spark, quarantine, I.rejects_of(parsed).dropDuplicates(["seq"]))
+    T.upsert_by_seq(spark, table, K.keyed_rows(I.ticks_of(parsed)))
+    parsed.unpersist()
 
 
 def topic_to_store(spark: SparkSession, base: str) -> DataFrame:

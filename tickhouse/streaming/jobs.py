@@ -31,15 +31,12 @@ def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict | None) ->
     return writer.trigger(**(trigger or ONE_SECOND)).start()
 
 
-def split_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_batch(batch: DataFrame, parsed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Ticks (tick-log layout) and rejects (with arrival day) of one batch of records."""
-    parsed = I.parse_lines(batch)
-    ticks = parsed.where(F.col("reason").isNull()).select(
-        "seq", P.render_time("event_time").alias("ts"), "currency", "price", "event_time")
-    ticks = I.with_row_key(ticks).select(
+    parsed = I.parse_narrow(batch, keep=("record_ts",)) if parsed is None else parsed
+    ticks = I.with_row_key(I.ticks_of(parsed)).select(
         "seq", "id", "currency", "price", "ts", "event_time", F.to_date("event_time").alias("dt"))
-    rejects = parsed.where(F.col("reason").isNotNull()).select(
-        "seq", "value", "reason", F.to_date("record_ts").alias("day"))
+    rejects = I.rejects_of(parsed, keep=(F.to_date("record_ts").alias("day"),))
     return ticks, rejects
 
 
@@ -51,20 +48,14 @@ def ingest(records: DataFrame, tick_log: str, reject_log: str, checkpoint: str,
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.select("seq", "value", "record_ts").persist()
-        ticks, rejects = split_batch(batch)
+        parsed = I.parse_narrow(batch.select("seq", "value", "record_ts"), keep=("record_ts",)).persist()
+        ticks, rejects = split_batch(batch, parsed)
         sinks.append_new(spark, ticks, tick_log, key="seq", part="dt")
         sinks.append_new(spark, rejects, reject_log, key="seq", part="day")
-        batch.unpersist()
+        parsed.unpersist()
     return _start(records, handle, checkpoint, trigger)
 
 
-def _keep_highest_seq(rows: DataFrame) -> DataFrame:
-    others = [c for c in rows.columns if c not in ("currency", "event_time")]
-    winners = rows.groupBy("currency", "event_time").agg(F.max_by(F.struct(*others), "seq").alias("w"))
-    return winners.select("currency", "event_time", "w.*")
-
-
 def upsert(records: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep the keyed tick table current: per (currency, event_time) the highest seq wins.
 
@@ -73,7 +64,7 @@ def upsert(records: DataFrame, table_path: str, checkpoint: str, trigger: dict |
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         keyed = K.keyed_rows(I.project_ticks_all_copies(batch))
-        sinks.merge_partitions(batch.sparkSession, keyed, table_path, _keep_highest_seq, part="dt")
+        sinks.merge_partitions(batch.sparkSession, keyed, table_path, K.keyed_rows, part="dt")
     return _start(records, handle, checkpoint, trigger)
 
 

@@ -31,11 +31,16 @@ def _existing(spark: SparkSession, path: str, part: str, days: list, schema) ->
     return stored.where(cond)
 
 
-def append_new(spark: SparkSession, batch: DataFrame, path: str, key="seq", part: str = "dt") -> None:
-    """Append batch rows whose (part, key) the sink does not hold yet."""
+def append_new(spark: SparkSession, batch: DataFrame, path: str, key="seq", part: str = "dt",
+               days: list | None = None) -> None:
+    """Append batch rows whose (part, key) the sink does not hold yet.
+
+    ``part`` must be a function of the row, so de-duplicating and the
+    anti-join both hash on (part, key) and share one shuffle of the batch.
+    """
     keys = [key] if isinstance(key, str) else list(key)
-    batch = batch.dropDuplicates(keys)
-    days = batch_days(batch, part)
+    batch = batch.dropDuplicates([part, *keys])
+    days = batch_days(batch, part) if days is None else days
     stored = _existing(spark, path, part, days, batch.schema)
     if stored is not None:
         batch = batch.join(stored.select(part, *keys), [part, *keys], "left_anti")
