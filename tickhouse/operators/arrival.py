@@ -15,17 +15,22 @@ DEFAULT_SEQ_RANGES = 4096
 
 
 def prior_max(ticks: DataFrame, value: str = "event_time", order: str = "seq", by: str = "currency",
-              ranges: int = DEFAULT_SEQ_RANGES) -> DataFrame:
+              ranges: int = DEFAULT_SEQ_RANGES, bounds: DataFrame | None = None) -> DataFrame:
     """Add ``prior_max``: the largest ``value`` among rows of the same ``by`` with a smaller ``order``.
 
-    ``order`` must be unique per row. Rows without an earlier row get NULL.
+    Rows without an earlier row get NULL. Rows sharing an ``order`` value see
+    each other in an arbitrary order, which is harmless for exact copies.
+    ``bounds`` (columns lo and hi) may be any range covering ``order``, such
+    as the min and max offset of the raw topic, which costs one narrow scan.
     """
-    bounds = ticks.agg(F.min(order).alias("lo"), F.max(order).alias("hi"))
+    if bounds is None:
+        bounds = ticks.agg(F.min(order).alias("lo"), F.max(order).alias("hi"))
     lo = bounds.select("lo").scalar()
     hi = bounds.select("hi").scalar()
     width = F.greatest(F.ceil((hi - lo + F.lit(1)) / F.lit(float(ranges))), F.lit(1))
     ranged = ticks.withColumn("_range", F.floor((F.col(order) - lo) / width))
 
+    # Per (symbol, range) maxima combine map-side, so this shuffle is small.
     summary = ranged.groupBy(by, "_range").agg(F.max(value).alias("_range_max"))
     before = Window.partitionBy(by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(by, "_range", F.max("_range_max").over(before).alias("_before"))
