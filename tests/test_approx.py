@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-import oracle
+import sql_check as oracle
 from tickhouse.operators import ingest as I
 from tickhouse.plans import topic_reports as T
 from tickhouse.sources.tables import read_table

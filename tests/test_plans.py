@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import oracle
+import sql_check as oracle
 from tickhouse.plans import request_reports as RQ
 from tickhouse.plans import store_reports as R
 from tickhouse.plans import topic_reports as T

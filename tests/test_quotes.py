@@ -64,7 +64,7 @@ def test_equal_times_break_ties_by_id(spark):
 
 
 def test_quote_equals_window_functions(spark):
-    """The grouped quote equals the reference's window formulation restricted to the lookback."""
+    """The grouped quote equals first/last analytic windows over the lookback's ticks."""
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     for minutes in (1, 15, 60):
         quotes = {tuple(r) for r in R.current_quote(spark, base, minutes).collect()}

@@ -1,4 +1,4 @@
-"""Each report query against its reference SQL, run in DuckDB over the same tables."""
+"""Each report query against its expected-result SQL, run in DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-import oracle
+import sql_check as oracle
 
 MODULES = ("store_reports", "request_reports", "topic_reports", "feed_reports", "table_jobs", "stream_jobs")
 TEXT_JSON = {"quote_json"}

@@ -11,23 +11,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_SEQ_RANGES = 4096
+MIN_SEQ_RANGES = 4096
+ROWS_PER_RANGE = 1_000_000
 
 
 def prior_max(ticks: DataFrame, value: str = "event_time", order: str = "seq", by: str = "currency",
-              ranges: int = DEFAULT_SEQ_RANGES, bounds: DataFrame | None = None) -> DataFrame:
+              bounds: DataFrame | None = None, min_ranges: int = MIN_SEQ_RANGES,
+              rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Add ``prior_max``: the largest ``value`` among rows of the same ``by`` with a smaller ``order``.
 
     Rows without an earlier row get NULL. Rows sharing an ``order`` value see
     each other in an arbitrary order, which is harmless for exact copies.
-    ``bounds`` (columns lo and hi) may be any range covering ``order``, such
-    as the min and max offset of the raw topic, which costs one narrow scan.
+    ``bounds`` (columns lo, hi and n) may describe any superset of the rows,
+    such as the raw topic's offsets, which costs one narrow scan. The number
+    of seq ranges grows with n, so a range holds about ``rows_per_range``
+    rows at most on average, whatever the size of the input.
     """
     if bounds is None:
-        bounds = ticks.agg(F.min(order).alias("lo"), F.max(order).alias("hi"))
+        bounds = ticks.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n"))
     lo = bounds.select("lo").scalar()
     hi = bounds.select("hi").scalar()
-    width = F.greatest(F.ceil((hi - lo + F.lit(1)) / F.lit(float(ranges))), F.lit(1))
+    n = bounds.select("n").scalar()
+    ranges = F.greatest(F.lit(float(min_ranges)), F.ceil(n / F.lit(float(rows_per_range))).cast("double"))
+    width = F.greatest(F.ceil((hi - lo + F.lit(1)) / ranges), F.lit(1))
     ranged = ticks.withColumn("_range", F.floor((F.col(order) - lo) / width))
 
     # Per (symbol, range) maxima combine map-side, so this shuffle is small.

@@ -1,7 +1,7 @@
 """Cell layout of the keyed tick table: export, import, validation and key scans.
 
-The key-value store behind the reference keeps each tick as three cells of
-family ``price`` under the row key ``<currency>_<ts>``: ``currency`` and
+A key-value store keeps each tick as three cells of family ``price`` under
+the row key ``<currency>_<ts>``: ``currency`` and
 ``datetime`` as UTF-8 text and ``price`` as an 8-byte big-endian double, each
 with a write version. These operators convert between that long layout and
 the four-column table, in bulk and without Python UDFs.

@@ -1,7 +1,7 @@
 """The keyed tick table: one row per (currency, event_time), last write wins.
 
-The reference store keys rows by ``<symbol>_<time>``, so a later write of the
-same key overwrites an earlier one. Here that is an aggregation: the tick with
+A key-value store keyed by ``<symbol>_<time>`` lets a later write of the same
+key overwrite an earlier one. Here that is an aggregation: the tick with
 the highest seq (arrival order) wins. ``max_by`` on a long ordering is a
 two-phase hash aggregate, so a hot symbol is combined map-side before the
 shuffle and exact copies of a record are harmless.

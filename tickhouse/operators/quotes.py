@@ -8,10 +8,10 @@ Since the anchor second is a whole second, that is the bare comparison
 ``event_time >= timestamp_seconds(floor(anchor) - 60 N)``, which Spark can push
 to a Parquet scan when ``event_time`` is a stored column.
 
-The reference answers with two unpartitioned analytic windows plus a sort and
-limit 1 per request. Here the same result is one grouped aggregation per
-symbol (min and max of (event_time, tie-break) structs), which is combined
-map-side and therefore insensitive to a hot symbol.
+The result is one grouped aggregation per symbol (min and max of
+(event_time, tie-break) structs) rather than analytic windows over the whole
+table plus a sort; it is combined map-side and therefore insensitive to a hot
+symbol.
 """
 
 from __future__ import annotations

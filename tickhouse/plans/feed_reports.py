@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickhouse.functions import parsing as P
@@ -103,10 +103,12 @@ SELECT currency, first_price, current_price, ts, {S.change_cols()} FROM quotes""
 def feed_channel_audit(spark: SparkSession, base: str) -> DataFrame:
     """Per channel text: messages, redeliveries, bad payloads, and whether it is kept."""
     messages = I.distinct_records(_messages(spark, base).select("seq", "msg_id", "channel", "data"))
-    by_msg = Window.partitionBy("msg_id")
-    marked = messages.select(
+    # First delivery per msg_id: a combinable aggregate joined back, so a
+    # message redelivered very often never lands whole in one task.
+    first = messages.groupBy("msg_id").agg(F.min("seq").alias("first_seq"))
+    marked = messages.join(first, "msg_id").select(
         "channel",
-        (F.col("seq") > F.min("seq").over(by_msg)).alias("redelivered"),
+        (F.col("seq") > F.col("first_seq")).alias("redelivered"),
         P.parse_price("data").isNull().alias("bad"))
     audit = marked.groupBy("channel").agg(
         F.count(F.lit(1)).alias("messages"),

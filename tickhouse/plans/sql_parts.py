@@ -1,6 +1,6 @@
-"""DuckDB SQL fragments shared by the reference SQL of the report queries.
+"""DuckDB SQL fragments shared by the expected-result SQL of the report queries.
 
-The reference SQL states, table by table, what a query returns; tests run it
+The expected-result SQL states, table by table, what a query returns; tests run it
 in DuckDB over the same Parquet tables and compare with the Spark result.
 Each fragment mirrors one definition of the library (a valid time text, a
 finite decimal price, the rendered time, the tick and reject split).

@@ -239,7 +239,8 @@ def late_ticks(spark: SparkSession, base: str, late_seconds: int = 60) -> DataFr
     # Exact copies of a record share seq and event_time, so both copies get the
     # same result; they are removed from the (small) output instead of the input.
     ticks = _ticks_with_copies(spark, base).select("seq", "currency", "event_time")
-    offsets = _records(spark, base).agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"))
+    offsets = _records(spark, base).agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"),
+                                        F.count(F.lit(1)).alias("n"))
     scanned = A.prior_max(ticks, bounds=offsets)
     lag = F.unix_millis("prior_max") - F.unix_millis("event_time")
     late = scanned.where((F.unix_micros("prior_max") - F.unix_micros("event_time")) > F.lit(late_seconds * 1_000_000))
