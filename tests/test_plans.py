@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import sql_check as oracle
 from tickhouse.plans import request_reports as RQ
 from tickhouse.plans import store_reports as R
@@ -41,3 +43,25 @@ def test_late_ticks_window_is_split_by_seq_range(spark):
 def test_last_write_wins_is_hash_aggregate(spark):
     plan = _plan(T.last_write_wins(spark, oracle.data_dir(BASE)))
     assert "HashAggregate" in plan and "partial_max_by" in plan
+
+
+def test_stored_quote_prunes_partitions_and_pushes_the_time_bound(spark):
+    from pyspark.sql import functions as F
+
+    from tickhouse.operators import ingest as I
+    from tickhouse.operators import keyed as K
+    from tickhouse.operators import quotes as Q
+    from tickhouse.session import work_path
+    from tickhouse.sources.tables import read_table
+
+    path = work_path(spark, "keyed")
+    records = read_table(spark, oracle.data_dir(BASE), "wire_records")
+    K.keyed_rows(I.project_ticks_all_copies(records)).write.partitionBy("dt").parquet(path)
+    table = spark.read.parquet(path)
+    window = Q.stored_window(table, 1)
+    plan = _plan(window)
+    assert re.search(r"PartitionFilters: \[isnotnull\(dt#\d+\), \(dt#\d+ >= \d{4}-\d\d-\d\d\)\]", plan), plan
+    assert "GreaterThanOrEqual(event_time," in plan
+    newest = table.agg(F.max("event_time")).collect()[0][0]
+    assert window.agg(F.max("event_time")).collect()[0][0] == newest
+    assert table.select("dt").distinct().count() > 2

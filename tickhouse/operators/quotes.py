@@ -167,3 +167,35 @@ def latest_ticks(ticks: DataFrame, order: str = "id") -> DataFrame:
     cols = [c for c in ticks.columns if c not in ("currency", "event_time", order)]
     newest = ticks.groupBy("currency").agg(F.max(F.struct("event_time", order, *cols)).alias("t"))
     return newest.select("currency", "t.*")
+
+
+def stored_anchor_seconds(table: DataFrame) -> int | None:
+    """Whole epoch seconds of the newest tick of a keyed table partitioned by ``dt``.
+
+    The newest day holds the newest tick, so only that partition's
+    ``event_time`` column is read. Two single-value actions run on the driver.
+    """
+    newest_day = table.agg(F.max("dt")).collect()[0][0]
+    if newest_day is None:
+        return None
+    newest = table.where(F.col("dt") == F.lit(newest_day)).agg(F.unix_seconds(F.max("event_time")))
+    return newest.collect()[0][0]
+
+
+def stored_window(table: DataFrame, minutes: int = 1) -> DataFrame:
+    """Ticks of a stored keyed table within N minutes of its anchor, with literal bounds.
+
+    ``dt >= day(lower)`` prunes partitions and ``event_time >= lower`` is
+    pushed to the Parquet scan, so a quote reads the last day or two, not
+    the whole history.
+    """
+    anchor_s = stored_anchor_seconds(table)
+    if anchor_s is None:
+        return table.where(F.lit(False))
+    lower = F.timestamp_seconds(F.lit(anchor_s - 60 * minutes))
+    return table.where((F.col("dt") >= F.to_date(lower)) & (F.col("event_time") >= lower))
+
+
+def stored_quote(table: DataFrame, minutes: int = 1) -> DataFrame:
+    """Each symbol's quote over a stored keyed table (one row per key, seq kept)."""
+    return quotes_of(stored_window(table, minutes), order="seq")

@@ -275,3 +275,24 @@ def topic_backfill(spark: SparkSession, base: str) -> DataFrame:
 TOPIC_BACKFILL_SQL = KEYED_SQL
 
 CELLS_TO_TABLE_SQL = CELLS_IMPORT_SQL
+
+
+def keyed_table_quote(spark: SparkSession, base: str, minutes: int = 1) -> DataFrame:
+    """Quotes read from the keyed tick table that the consumer job writes from the topic.
+
+    The table is rebuilt from the topic first; the quote then reads only the
+    partitions and row groups inside the window.
+    """
+    database = fresh_database(spark)
+    table, quarantine = f"{database}.ticks", f"{database}.tick_rejects"
+    create_keyed_table(spark, table)
+    create_quarantine(spark, quarantine)
+    consume_topic(spark, spark.read.schema(schemas.WIRE_RECORDS).parquet(table_path(base, "wire_records")),
+                  table, quarantine)
+    quotes = Q.with_change(Q.stored_quote(spark.table(table), minutes))
+    return quotes.select("currency", "first_price", "current_price", "ts", "change_pct", "direction")
+
+
+KEYED_TABLE_QUOTE_SQL = f"""
+WITH {S.RESOLVED},{S.window_quotes('resolved', '1', 'seq')}
+SELECT currency, first_price, current_price, ts, {S.change_cols()} FROM quotes"""
