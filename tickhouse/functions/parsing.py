@@ -32,12 +32,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def split_line(value) -> Column:
+def split_line(value, limit: int = -1) -> Column:
     """Tokens of a wire line: trailing spaces removed, split at every space.
 
     Empty tokens before or between spaces are kept; tabs are ordinary text.
+    With a positive ``limit`` the last token holds the unsplit rest of the
+    line, which is all parsing needs (only the first three tokens count).
     """
-    return F.split(F.rtrim(_col(value)), " ")
+    return F.split(F.rtrim(_col(value)), " ", limit)
 
 
 def is_finite(x) -> Column:

@@ -31,11 +31,13 @@ def parse_lines(records: DataFrame) -> DataFrame:
 
     ``reason`` is NULL exactly for the lines that are valid ticks.
     """
-    tokens = bind(records, tokens=P.split_line("value"))
+    # Four parts suffice: three fields and the ignored rest of the line.
+    tokens = bind(records, tokens=P.split_line("value", 4))
     raw = bind(tokens, currency=F.get("tokens", 1), raw_price=P.decimal_value(F.get("tokens", 2)),
                event_time=P.parse_time(F.get("tokens", 0)))
     parsed = bind(raw, price=P.finite_or_null("raw_price")).drop("raw_price")
-    return parsed.withColumn("reason", P.reject_reason("value", "tokens", "price", "event_time"))
+    reasoned = parsed.withColumn("reason", P.reject_reason("value", "tokens", "price", "event_time"))
+    return reasoned.drop("tokens")
 
 
 def parse_narrow(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
