@@ -83,4 +83,4 @@ def append_new(spark: SparkSession, records: DataFrame, path: str) -> None:
     """
     from tickhouse.streaming.sinks import append_new as append_new_rows
     rows = records.select(*RECORD_COLUMNS, F.to_date("record_ts").alias("day"))
-    append_new_rows(spark, rows, path, key="seq", part="day")
+    append_new_rows(spark, rows, path, key="seq", part="day", prune="record_ts")

@@ -23,6 +23,7 @@ from tickhouse.sources.topic import path_exists
 from tickhouse.streaming import sinks
 
 ONE_SECOND = {"processingTime": "1 second"}
+ONE_MINUTE = {"processingTime": "1 minute"}
 TICK_LOG_COLUMNS = ("seq", "id", "currency", "price", "ts", "event_time", "dt")
 
 
@@ -34,9 +35,9 @@ def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict | None) ->
 def split_batch(batch: DataFrame, parsed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Ticks (tick-log layout) and rejects (with arrival day) of one batch of records."""
     parsed = I.parse_narrow(batch, keep=("record_ts",)) if parsed is None else parsed
-    ticks = I.with_row_key(I.ticks_of(parsed)).select(
-        "seq", "id", "currency", "price", "ts", "event_time", F.to_date("event_time").alias("dt"))
-    rejects = I.rejects_of(parsed, keep=(F.to_date("record_ts").alias("day"),))
+    ticks = I.with_row_key(I.ticks_of(parsed, keep=("record_ts",))).select(
+        "seq", "id", "currency", "price", "ts", "event_time", "record_ts", F.to_date("event_time").alias("dt"))
+    rejects = I.rejects_of(parsed, keep=("record_ts", F.to_date("record_ts").alias("day")))
     return ticks, rejects
 
 
@@ -50,8 +51,8 @@ def ingest(records: DataFrame, tick_log: str, reject_log: str, checkpoint: str,
         spark = batch.sparkSession
         parsed = I.parse_narrow(batch.select("seq", "value", "record_ts"), keep=("record_ts",)).persist()
         ticks, rejects = split_batch(batch, parsed)
-        sinks.append_new(spark, ticks, tick_log, key="seq", part="dt")
-        sinks.append_new(spark, rejects, reject_log, key="seq", part="day")
+        sinks.append_new(spark, ticks, tick_log, key="seq", part="dt", prune="record_ts")
+        sinks.append_new(spark, rejects, reject_log, key="seq", part="day", prune="record_ts")
         parsed.unpersist()
     return _start(records, handle, checkpoint, trigger)
 
@@ -60,12 +61,15 @@ def upsert(records: DataFrame, table_path: str, checkpoint: str, trigger: dict |
     """Keep the keyed tick table current: per (currency, event_time) the highest seq wins.
 
     Only the dt partitions a batch touches are rewritten; replaying a batch
-    leaves the table unchanged, and late ticks land in their own day.
+    leaves the table unchanged, and late ticks land in their own day. A
+    rewrite costs a day's partition, so this runs on a slower trigger (one
+    minute by default) than the one-second tick log, which readers needing
+    the newest ticks resolve with last-write-wins.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         keyed = K.keyed_rows(I.project_ticks_all_copies(batch))
         sinks.merge_partitions(batch.sparkSession, keyed, table_path, K.keyed_rows, part="dt")
-    return _start(records, handle, checkpoint, trigger)
+    return _start(records, handle, checkpoint, trigger or ONE_MINUTE)
 
 
 def _second_summaries(ticks: DataFrame) -> DataFrame:
@@ -134,7 +138,7 @@ def count_rejects(records: DataFrame, reject_log: str, counts_path: str, checkpo
         _, rejects = split_batch(batch.select("seq", "value", "record_ts"))
         rejects = rejects.persist()
         days = sinks.batch_days(rejects, "day")
-        sinks.append_new(spark, rejects, reject_log, key="seq", part="day")
+        sinks.append_new(spark, rejects, reject_log, key="seq", part="day", prune="record_ts")
         if days:
             log = spark.read.parquet(reject_log).where(F.col("day").isin(days))
             counts = log.groupBy("day", "reason").agg(F.count(F.lit(1)).alias("n"))
@@ -155,7 +159,7 @@ def count_keys(records: DataFrame, keys_path: str, counts_path: str, checkpoint:
         keys = I.project_ticks_all_copies(batch).select("currency", "event_time", F.to_date("event_time").alias("dt"))
         keys = keys.distinct().persist()
         days = sinks.batch_days(keys, "dt")
-        sinks.append_new(spark, keys, keys_path, key=("currency", "event_time"), part="dt")
+        sinks.append_new(spark, keys, keys_path, key=("currency", "event_time"), part="dt", prune="event_time")
         if days:
             known = spark.read.parquet(keys_path).where(F.col("dt").isin([d for d in days if d is not None]))
             counts = known.groupBy("dt").agg(F.count(F.lit(1)).alias("n"))
@@ -178,5 +182,5 @@ def subscribe(spark: SparkSession, records: DataFrame, sink_path: str, checkpoin
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("seq", "value", "record_ts", F.to_date("record_ts").alias("day"))
-        sinks.append_new(batch.sparkSession, rows, sink_path, key="seq", part="day")
+        sinks.append_new(batch.sparkSession, rows, sink_path, key="seq", part="day", prune="record_ts")
     return _start(records, handle, checkpoint, trigger)

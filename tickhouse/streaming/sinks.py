@@ -20,7 +20,36 @@ def batch_days(batch: DataFrame, part: str) -> list:
     return [r[0] for r in batch.select(part).distinct().collect()]
 
 
-def _existing(spark: SparkSession, path: str, part: str, days: list, schema) -> DataFrame | None:
+HOUR_US = 3_600_000_000
+
+
+def hour_ranges(batch: DataFrame, column: str) -> list[tuple[int, int]]:
+    """The hours (as merged [start, end) microsecond ranges) that ``column`` spans in a batch.
+
+    A micro-batch spans a few hours at most, so the list is short; copies
+    landed late add their own hours and nothing in between.
+    """
+    hours = sorted(r[0] for r in batch.select(F.unix_micros(F.date_trunc("hour", column))).distinct().collect()
+                   if r[0] is not None)
+    merged: list[tuple[int, int]] = []
+    for h in hours:
+        if merged and merged[-1][1] == h:
+            merged[-1] = (merged[-1][0], h + HOUR_US)
+        else:
+            merged.append((h, h + HOUR_US))
+    return merged
+
+
+def _in_ranges(column: str, ranges: list[tuple[int, int]]):
+    cond = F.lit(False)
+    for lo, hi in ranges:
+        value = F.col(column)
+        cond = cond | ((value >= F.timestamp_micros(F.lit(lo))) & (value < F.timestamp_micros(F.lit(hi))))
+    return cond
+
+
+def _existing(spark: SparkSession, path: str, part: str, days: list, schema,
+              prune: str | None = None, ranges: list | None = None) -> DataFrame | None:
     if not path_exists(spark, path):
         return None
     stored = spark.read.schema(schema).parquet(path)
@@ -28,23 +57,31 @@ def _existing(spark: SparkSession, path: str, part: str, days: list, schema) ->
     cond = F.col(part).isin(known) if known else F.lit(False)
     if any(d is None for d in days):
         cond = cond | F.col(part).isNull()
+    if prune is not None:
+        # Literal time ranges reach the Parquet scan and skip other batches' row groups.
+        cond = cond & _in_ranges(prune, ranges or [])
     return stored.where(cond)
 
 
 def append_new(spark: SparkSession, batch: DataFrame, path: str, key="seq", part: str = "dt",
-               days: list | None = None) -> None:
+               prune: str | None = None) -> None:
     """Append batch rows whose (part, key) the sink does not hold yet.
 
     ``part`` must be a function of the row, so de-duplicating and the
     anti-join both hash on (part, key) and share one shuffle of the batch.
+    ``prune`` names a time column that a stored copy of a row shares with it
+    (an append time, or the key's own time): only stored rows within the
+    batch's hours of that column are read, so the lookup follows the batch's
+    size, not the size of the touched partitions.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    batch = batch.dropDuplicates([part, *keys])
-    days = batch_days(batch, part) if days is None else days
-    stored = _existing(spark, path, part, days, batch.schema)
-    if stored is not None:
-        batch = batch.join(stored.select(part, *keys), [part, *keys], "left_anti")
-    batch.write.mode("append").partitionBy(part).parquet(path)
+    deduped = batch.dropDuplicates([part, *keys]).persist()
+    days = batch_days(deduped, part)
+    ranges = hour_ranges(deduped, prune) if prune is not None else None
+    stored = _existing(spark, path, part, days, deduped.schema, prune, ranges)
+    fresh = deduped if stored is None else deduped.join(stored.select(part, *keys), [part, *keys], "left_anti")
+    fresh.write.mode("append").partitionBy(part).parquet(path)
+    deduped.unpersist()
 
 
 def merge_partitions(spark: SparkSession, batch: DataFrame, path: str, merge, part: str = "dt") -> None:
