@@ -110,3 +110,15 @@ def test_subscribe_latest_skips_present_records(spark):
     got = spark.read.parquet(f"{root}/out").select("seq")
     assert got.count() == later.select("seq").distinct().count() > 0
     assert got.where(F.col("seq") <= middle).count() == 0
+
+
+def test_quote_state_keeps_only_recent_versions(spark):
+    root = work_path(spark, "quote-state")
+    records = read_table(spark, _base(), "wire_records")
+    source = work_path(spark, "quote-topic")
+    for chunk in _land(records, 5):
+        chunk.write.mode("append").parquet(source)
+    stream = spark.readStream.schema(schemas.WIRE_RECORDS).option("maxFilesPerTrigger", 1).parquet(source)
+    J.quote(stream, 1, f"{root}/quotes", f"{root}/state", f"{root}/cp", DRAIN).awaitTermination()
+    versions = sorted(int(p.rsplit("=", 1)[1]) for p in os.listdir(f"{root}/state".replace("file:", "")) if p.startswith("version="))
+    assert len(versions) <= 2 and versions[-1] >= 1

@@ -93,8 +93,12 @@ def quote(records: DataFrame, minutes: int, quote_path: str, state_path: str, ch
     anchor (the newest tick seen). The anchor never moves back, so older
     seconds can never re-enter a window and are dropped: the state holds at
     most 60 N + 1 rows per symbol. Each batch writes a new state version
-    (replacing it on retry) and overwrites the quote table.
+    (replacing it on retry) and overwrites the quote table. Versions this
+    run wrote before the previous one are deleted; the previous one stays,
+    because a retried batch starts from it.
     """
+    written: list[int] = []
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = _second_summaries(I.project_ticks_all_copies(batch))
@@ -111,6 +115,10 @@ def quote(records: DataFrame, minutes: int, quote_path: str, state_path: str, ch
             "currency", F.col("first.price").alias("first_price"), F.col("last.price").alias("current_price"),
             P.render_time("last.event_time").alias("ts"))
         Q.with_change(quotes).write.mode("overwrite").parquet(quote_path)
+        written.append(batch_id)
+        for old in [v for v in written if v < batch_id - 1]:
+            sinks.remove_path(spark, f"{state_path}/version={old}")
+            written.remove(old)
     return _start(records, handle, checkpoint, trigger)
 
 
