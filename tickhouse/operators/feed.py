@@ -35,8 +35,16 @@ def select_feed(messages: DataFrame, channels: DataFrame) -> DataFrame:
 
 
 def union_feeds(*feeds: DataFrame) -> DataFrame:
-    """Merge feeds into one, keeping every row (UNION ALL)."""
-    return reduce(lambda a, b: a.unionByName(b), feeds)
+    """Merge feeds into one, keeping every row (UNION ALL).
+
+    Inputs are merged pairwise in a balanced tree, so hundreds of inputs do
+    not build (and re-analyse) one ever-deeper chain of unions.
+    """
+    level = list(feeds)
+    while len(level) > 1:
+        pairs = [level[i:i + 2] for i in range(0, len(level), 2)]
+        level = [reduce(lambda a, b: a.unionByName(b), pair) for pair in pairs]
+    return level[0]
 
 
 def stamp(messages: DataFrame, clock: str = "received_at") -> DataFrame:
