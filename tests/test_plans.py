@@ -65,3 +65,42 @@ def test_stored_quote_prunes_partitions_and_pushes_the_time_bound(spark):
     newest = table.agg(F.max("event_time")).collect()[0][0]
     assert window.agg(F.max("event_time")).collect()[0][0] == newest
     assert table.select("dt").distinct().count() > 2
+
+
+# Windows without a partition key are allowed only over inputs bounded by a
+# parameter: the k rows of a top-k list and the poll table of a replay.
+BOUNDED_GLOBAL_WINDOWS = {"top_movers", "quote_replay"}
+
+
+def _nodes(plan):
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan":
+        yield from _nodes(plan.inputPlan())
+        return
+    yield plan
+    children = plan.children()
+    for i in range(children.size()):
+        yield from _nodes(children.apply(i))
+
+
+def _report_queries():
+    import importlib
+    for module_name in ("store_reports", "request_reports", "topic_reports", "feed_reports"):
+        module = importlib.import_module(f"tickhouse.plans.{module_name}")
+        for attr in sorted(vars(module)):
+            if attr.endswith("_SQL") and hasattr(module, attr[:-4].lower()):
+                yield attr[:-4].lower(), getattr(module, attr[:-4].lower())
+
+
+def test_no_cartesian_products_or_unbounded_global_windows(spark):
+    base = oracle.data_dir(BASE)
+    checked, global_windows = 0, set()
+    for name, query in _report_queries():
+        plan = query(spark, base)._jdf.queryExecution().executedPlan()
+        for node in _nodes(plan):
+            assert node.nodeName() != "CartesianProduct", name
+            if node.nodeName() == "Window" and node.partitionSpec().isEmpty():
+                global_windows.add(name)
+        checked += 1
+    assert checked >= 40
+    assert "top_movers" in global_windows and global_windows <= BOUNDED_GLOBAL_WINDOWS
