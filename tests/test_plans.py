@@ -104,3 +104,13 @@ def test_no_cartesian_products_or_unbounded_global_windows(spark):
         checked += 1
     assert checked >= 40
     assert "top_movers" in global_windows and global_windows <= BOUNDED_GLOBAL_WINDOWS
+
+
+def _formatted(df) -> str:
+    mode = df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    return df._jdf.queryExecution().explainString(mode)
+
+
+def test_store_quote_pushes_time_text_and_symbol(spark):
+    plan = _formatted(RQ.dashboard_quote(spark, oracle.data_dir(BASE)))
+    assert "GreaterThanOrEqual(ts," in plan and "EqualTo(currency,btc)" in plan

@@ -16,6 +16,8 @@ symbol.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -199,3 +201,27 @@ def stored_window(table: DataFrame, minutes: int = 1) -> DataFrame:
 def stored_quote(table: DataFrame, minutes: int = 1) -> DataFrame:
     """Each symbol's quote over a stored keyed table (one row per key, seq kept)."""
     return quotes_of(stored_window(table, minutes), order="seq")
+
+
+def _minute_text(epoch_s: int) -> str:
+    t = datetime.datetime.fromtimestamp(epoch_s, tz=datetime.timezone.utc)
+    return f"{t.year:04d}-{t.month:02d}-{t.day:02d}T{t.hour:02d}:{t.minute:02d}"
+
+
+def store_window(store: DataFrame, minutes: int = 1, currency: str | None = None) -> DataFrame:
+    """Store ticks within N minutes of the anchor, for a stored table of time texts.
+
+    The anchor is fetched first as one number. The window then becomes literal
+    filters that reach the Parquet scan: ``ts >= <the lower bound's minute>``
+    (every valid time text at or after the bound starts with a minute text at
+    or after it, so this only keeps a superset) and, if given, the symbol.
+    The exact bound is applied after the time texts are validated.
+    """
+    anchor_s = store_ticks(store).agg(F.unix_seconds(F.max("event_time"))).collect()[0][0]
+    if anchor_s is None:
+        return store_ticks(store).where(F.lit(False))
+    lower_s = anchor_s - 60 * minutes
+    narrowed = store.where(F.col("ts") >= F.lit(_minute_text(lower_s)))
+    if currency is not None:
+        narrowed = narrowed.where(F.col("currency") == F.lit(currency))
+    return store_ticks(narrowed).where(F.col("event_time") >= F.timestamp_seconds(F.lit(lower_s)))

@@ -99,8 +99,8 @@ FROM clamped c LEFT JOIN answers a ON c.request_id = a.request_id GROUP BY c.cur
 def dashboard_quote(spark: SparkSession, base: str, currency: str = DEFAULT_CURRENCY, minutes: int = 1,
                     as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """One dashboard request: the symbol's quote with change, direction, age and JSON."""
-    ticks = Q.store_ticks(read_table(spark, base, "tick_store"))
-    quote = Q.with_age(Q.with_change(Q.current_quote(ticks, minutes, currency=currency)), as_of)
+    window = Q.store_window(read_table(spark, base, "tick_store"), minutes, currency=currency)
+    quote = Q.with_age(Q.with_change(Q.quotes_of(window)), as_of)
     return quote.select("currency", "first_price", "current_price", "ts", "change_pct", "direction",
                         "age_ms", "age_label", Q.quote_json(quote).alias("json"))
 
@@ -120,7 +120,7 @@ def write_quote_json(quotes: DataFrame, path: str) -> None:
 
 def quote_json(spark: SparkSession, base: str) -> DataFrame:
     """One-minute quotes delivered as JSON Lines; returns the objects as written."""
-    quotes = Q.current_quote(Q.store_ticks(read_table(spark, base, "tick_store")), 1)
+    quotes = Q.quotes_of(Q.store_window(read_table(spark, base, "tick_store"), 1))
     path = work_path(spark, "quote-json")
     write_quote_json(quotes, path)
     lines = spark.read.text(path)

@@ -27,7 +27,7 @@ def _store_ticks(spark: SparkSession, base: str) -> DataFrame:
 
 def current_quote(spark: SparkSession, base: str, minutes: int = 1) -> DataFrame:
     """Each symbol's first price, latest price and latest time text over the last N minutes."""
-    return Q.current_quote(_store_ticks(spark, base), minutes).select("currency", "first_price", "current_price", "ts")
+    return Q.quotes_of(Q.store_window(_store(spark, base), minutes)).select("currency", "first_price", "current_price", "ts")
 
 
 CURRENT_QUOTE_SQL = f"""
@@ -37,7 +37,7 @@ SELECT currency, first_price, current_price, ts FROM quotes"""
 
 def lookback_filter(spark: SparkSession, base: str, minutes: int = 1) -> DataFrame:
     """Store ticks within N minutes before the newest store tick of any symbol."""
-    return Q.in_window(_store_ticks(spark, base), minutes).select("id", "currency", "price", "ts", "event_time")
+    return Q.store_window(_store(spark, base), minutes).select("id", "currency", "price", "ts", "event_time")
 
 
 LOOKBACK_FILTER_SQL = f"""
@@ -135,7 +135,7 @@ WHERE r = 1"""
 
 
 def _quotes_with_raw(spark: SparkSession, base: str, minutes: int = 1) -> DataFrame:
-    return Q.with_change(Q.current_quote(_store_ticks(spark, base), minutes), keep_raw=True)
+    return Q.with_change(Q.quotes_of(Q.store_window(_store(spark, base), minutes)), keep_raw=True)
 
 
 def change_pct(spark: SparkSession, base: str) -> DataFrame:
@@ -173,7 +173,7 @@ SELECT currency, change_raw, {S.DIRECTION.format(x='change_raw')} AS direction F
 
 def quote_age(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """How stale each one-minute quote is at ``as_of``, in ms and as a label."""
-    quotes = Q.current_quote(_store_ticks(spark, base), 1)
+    quotes = Q.quotes_of(Q.store_window(_store(spark, base), 1))
     return Q.with_age(quotes, as_of).select("currency", "ts", "age_ms", "age_label")
 
 
@@ -250,7 +250,7 @@ FROM last, anchor WHERE epoch_ms(last_time) // 1000 < anchor.a - 60"""
 
 def top_movers(spark: SparkSession, base: str, minutes: int = 60, k: int = 10) -> DataFrame:
     """The k symbols with the largest absolute change over the last N minutes."""
-    quotes = Q.with_change(Q.current_quote(_store_ticks(spark, base), minutes), keep_raw=True)
+    quotes = Q.with_change(Q.quotes_of(Q.store_window(_store(spark, base), minutes)), keep_raw=True)
     ranked = (quotes.where(F.col("change_raw").isNotNull())
               .orderBy(F.abs("change_raw").desc(), F.col("currency").asc())
               .limit(k))
