@@ -138,6 +138,14 @@ def minute_summaries(ticks: DataFrame, max_minutes: int, order: str = "id", anch
     return window.groupBy("currency", back.alias("back")).agg(first, last)
 
 
+def store_minute_summaries(store: DataFrame, max_minutes: int, order: str = "id") -> DataFrame:
+    """:func:`minute_summaries` of a stored table, reading only the widest window's rows."""
+    anchor_s = store_anchor_seconds(store)
+    window = store_window(store, max_minutes, anchor_s=anchor_s)
+    anchor_time = F.timestamp_seconds(F.lit(anchor_s if anchor_s is not None else 0))
+    return minute_summaries(window, max_minutes, order, anchor_time)
+
+
 def quotes_from_summaries(summaries: DataFrame, lookbacks: DataFrame) -> DataFrame:
     """Merge minute summaries into quotes for each (currency, minutes) in ``lookbacks``.
 
@@ -208,7 +216,13 @@ def _minute_text(epoch_s: int) -> str:
     return f"{t.year:04d}-{t.month:02d}-{t.day:02d}T{t.hour:02d}:{t.minute:02d}"
 
 
-def store_window(store: DataFrame, minutes: int = 1, currency: str | None = None) -> DataFrame:
+def store_anchor_seconds(store: DataFrame) -> int | None:
+    """Whole epoch seconds of the newest valid tick of a stored table of time texts."""
+    return store_ticks(store).agg(F.unix_seconds(F.max("event_time"))).collect()[0][0]
+
+
+def store_window(store: DataFrame, minutes: int = 1, currency: str | None = None,
+                 anchor_s: int | None = None) -> DataFrame:
     """Store ticks within N minutes of the anchor, for a stored table of time texts.
 
     The anchor is fetched first as one number. The window then becomes literal
@@ -217,7 +231,7 @@ def store_window(store: DataFrame, minutes: int = 1, currency: str | None = None
     or after it, so this only keeps a superset) and, if given, the symbol.
     The exact bound is applied after the time texts are validated.
     """
-    anchor_s = store_ticks(store).agg(F.unix_seconds(F.max("event_time"))).collect()[0][0]
+    anchor_s = store_anchor_seconds(store) if anchor_s is None else anchor_s
     if anchor_s is None:
         return store_ticks(store).where(F.lit(False))
     lower_s = anchor_s - 60 * minutes

@@ -31,9 +31,8 @@ def clamp_requests(requests: DataFrame) -> DataFrame:
                            M.clamp_minutes("minutes", 1, 1, MAX_LOOKBACK).alias("minutes"))
 
 
-def answer(ticks: DataFrame, requests: DataFrame) -> DataFrame:
-    """Quotes for clamped requests; a request without window ticks gets no row."""
-    summaries = Q.minute_summaries(ticks, MAX_LOOKBACK)
+def answer(summaries: DataFrame, requests: DataFrame) -> DataFrame:
+    """Quotes for clamped requests from minute summaries; a request without window ticks gets no row."""
     pairs = requests.select("currency", "minutes").distinct()
     answers = Q.with_change(Q.quotes_from_summaries(summaries, pairs))
     return requests.join(answers, ["currency", "minutes"]).select(
@@ -56,8 +55,8 @@ LOOKBACK_CLAMP_SQL = f"WITH {CLAMPED_SQL} SELECT * FROM clamped"
 
 def answer_requests(spark: SparkSession, base: str) -> DataFrame:
     """Each request's quote against the store, at most one row per request."""
-    ticks = Q.store_ticks(read_table(spark, base, "tick_store"))
-    return answer(ticks, clamp_requests(read_table(spark, base, "quote_requests")))
+    summaries = Q.store_minute_summaries(read_table(spark, base, "tick_store"), MAX_LOOKBACK)
+    return answer(summaries, clamp_requests(read_table(spark, base, "quote_requests")))
 
 
 ANSWERS_SQL = f"""{S.STORE_TICKS},{CLAMPED_SQL},
@@ -83,8 +82,8 @@ ANSWER_REQUESTS_SQL = f"WITH {ANSWERS_SQL} SELECT * FROM answers"
 def request_outcomes(spark: SparkSession, base: str) -> DataFrame:
     """Per requested symbol text: requests, answered requests and their share."""
     requests = clamp_requests(read_table(spark, base, "quote_requests"))
-    ticks = Q.store_ticks(read_table(spark, base, "tick_store"))
-    answered = answer(ticks, requests).select("request_id", F.lit(1).alias("hit"))
+    summaries = Q.store_minute_summaries(read_table(spark, base, "tick_store"), MAX_LOOKBACK)
+    answered = answer(summaries, requests).select("request_id", F.lit(1).alias("hit"))
     joined = requests.join(answered, "request_id", "left")
     counts = joined.groupBy("currency").agg(F.count(F.lit(1)).alias("requests"), F.count("hit").alias("answered"))
     return counts.withColumn("share", F.col("answered") / F.col("requests"))

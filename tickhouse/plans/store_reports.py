@@ -207,7 +207,7 @@ def quote_multi_lookback(spark: SparkSession, base: str, lookbacks: tuple[int, .
     One pass over the widest window builds per-minute summaries; each
     lookback merges the summaries it covers.
     """
-    summaries = Q.minute_summaries(_store_ticks(spark, base), max(lookbacks))
+    summaries = Q.store_minute_summaries(_store(spark, base), max(lookbacks))
     boards = spark.createDataFrame([(int(m),) for m in lookbacks], "minutes int")
     quotes = Q.quotes_from_summaries(summaries, boards)
     return Q.with_change(quotes).select("minutes", "currency", "first_price", "current_price", "ts", "change_pct", "direction")
