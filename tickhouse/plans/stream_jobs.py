@@ -15,7 +15,7 @@ from tickhouse import schemas
 from tickhouse.plans import sql_parts as S
 from tickhouse.plans.feed_reports import FEED_TO_TOPIC_SQL
 from tickhouse.session import work_path
-from tickhouse.sources.topic import path_exists
+from tickhouse.storage import path_exists
 from tickhouse.sources.tables import read_table, stream_table
 from tickhouse.streaming import jobs as J
 

@@ -14,18 +14,11 @@ from pyspark.sql import functions as F
 
 from tickhouse import schemas
 from tickhouse.session import configure
+from tickhouse.streaming import sinks
 
 RECORD_COLUMNS = ("seq", "key", "value", "record_ts")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on the cluster's file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def _from_kafka(frame: DataFrame) -> DataFrame:
     return frame.select(F.col("offset").alias("seq"), F.col("key").cast("string").alias("key"),
                         F.col("value").cast("string").alias("value"), F.col("timestamp").alias("record_ts"))
@@ -81,6 +74,5 @@ def append_new(spark: SparkSession, records: DataFrame, path: str) -> None:
     A rerun of a producer job over the same input therefore adds nothing.
     Only the seq column of the days the records carry is read.
     """
-    from tickhouse.streaming.sinks import append_new as append_new_rows
     rows = records.select(*RECORD_COLUMNS, F.to_date("record_ts").alias("day"))
-    append_new_rows(spark, rows, path, key="seq", part="day", prune="record_ts")
+    sinks.append_new(spark, rows, path, key="seq", part="day", prune="record_ts")

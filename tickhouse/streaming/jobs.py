@@ -19,7 +19,7 @@ from tickhouse.operators import ingest as I
 from tickhouse.operators import keyed as K
 from tickhouse.operators import quotes as Q
 from tickhouse.sources import topic as TP
-from tickhouse.sources.topic import path_exists
+from tickhouse.storage import path_exists
 from tickhouse.streaming import sinks
 
 ONE_SECOND = {"processingTime": "1 second"}

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickhouse.sources.topic import path_exists
+from tickhouse.storage import path_exists, remove_path
 
 
 def batch_days(batch: DataFrame, part: str) -> list:
@@ -23,13 +23,6 @@ def batch_days(batch: DataFrame, part: str) -> list:
 HOUR_US = 3_600_000_000
 
 
-def remove_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process wrote earlier in the same run."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-
-
 def hour_ranges(batch: DataFrame, column: str) -> list[tuple[int, int]]:
     """The hours (as merged [start, end) microsecond ranges) that ``column`` spans in a batch.
 
