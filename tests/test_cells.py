@@ -77,10 +77,17 @@ def test_import_takes_newest_version_and_ignores_other_families(spark):
     assert issues == {("k_1", "missing_datetime"), ("k_1", "old_versions")}
 
 
+def test_first_keys_with_a_hot_key(spark):
+    rows = [("a", "price", "price", v, b"v") for v in range(50)] + [("b", "price", "price", 1, b"v"), ("c", "price", "price", 1, b"v")]
+    cells = spark.createDataFrame(rows, "row_key string, family string, qualifier string, version bigint, value binary")
+    assert C.first_keys(cells, 3, rows_per_pass=4) == ["a", "b", "c"]
+
+
 def test_key_scan_counts_keys_not_cells(spark):
     rows = [(f"{k}_{i}", "price", q, 1, b"v") for k in ("b", "a", "C", "c") for i in range(3)
             for q in ("currency", "datetime", "price")]
     cells = spark.createDataFrame(rows, "row_key string, family string, qualifier string, version bigint, value binary")
-    assert C.first_keys(cells, 4, start_rows=2) == ["C_0", "C_1", "C_2", "a_0"]
+    assert C.first_keys(cells, 4, rows_per_pass=2) == ["C_0", "C_1", "C_2", "a_0"]
+    assert C.first_keys(cells, 100) == sorted({r[0] for r in rows}, key=lambda k: k.encode("utf-8"))
     scanned = C.key_scan(cells, 2)
     assert scanned.count() == 6 and {r[0] for r in scanned.select("row_key").collect()} == {"C_0", "C_1"}

@@ -78,23 +78,29 @@ def validate_cells(cells: DataFrame) -> DataFrame:
     return listed.where(F.col("issue").isNotNull())
 
 
-def first_keys(cells: DataFrame, n: int, start_rows: int | None = None) -> list[str]:
+def first_keys(cells: DataFrame, n: int, rows_per_pass: int | None = None) -> list[str]:
     """The n smallest distinct row keys (UTF-8 byte order), without a shuffle of all keys.
 
-    Each pass takes the m smallest row keys with a per-partition top-m and a
-    merge of at most m rows per partition; if they hold fewer than n distinct
-    keys and the table has more rows, m doubles. The result is exact.
+    Each pass takes the m smallest row keys after the last key found (a
+    per-partition top-m and a merge of at most m rows per partition), so the
+    driver never receives more than m keys at once, even when one row key has
+    a huge number of cells. Every pass finds at least one new key; usually one
+    pass finds all n. The result is exact.
     """
     if n <= 0:
         return []
     keys = cells.select("row_key").where(F.col("row_key").isNotNull())
-    m = start_rows or max(8 * n, 64)
-    while True:
-        smallest = [r[0] for r in keys.orderBy("row_key").limit(m).collect()]
-        distinct = sorted(set(smallest), key=lambda k: k.encode("utf-8"))
-        if len(distinct) >= n or len(smallest) < m:
-            return distinct[:n]
-        m *= 2
+    m = rows_per_pass or max(8 * n, 64)
+    found: list[str] = []
+    while len(found) < n:
+        remaining = keys if not found else keys.where(F.col("row_key") > F.lit(found[-1]))
+        smallest = [r[0] for r in remaining.orderBy("row_key").limit(m).collect()]
+        for key in smallest:
+            if not found or key != found[-1]:
+                found.append(key)
+        if len(smallest) < m:
+            break
+    return found[:n]
 
 
 def key_scan(cells: DataFrame, n: int = 10) -> DataFrame:
