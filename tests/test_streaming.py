@@ -122,3 +122,18 @@ def test_quote_state_keeps_only_recent_versions(spark):
     J.quote(stream, 1, f"{root}/quotes", f"{root}/state", f"{root}/cp", DRAIN).awaitTermination()
     versions = sorted(int(p.rsplit("=", 1)[1]) for p in os.listdir(f"{root}/state".replace("file:", "")) if p.startswith("version="))
     assert len(versions) <= 2 and versions[-1] >= 1
+
+
+def test_compaction_keeps_rows_and_reduces_files(spark):
+    from tickhouse.streaming import sinks
+    root = work_path(spark, "compact")
+    for stream in _stream_in_parts(spark, parts=4):
+        J.ingest(stream, f"{root}/ticks", f"{root}/rejects", f"{root}/cp", DRAIN).awaitTermination()
+    log = spark.read.parquet(f"{root}/ticks")
+    before = _rows(log, J.TICK_LOG_COLUMNS)
+    days = [r[0] for r in log.select("dt").distinct().collect()]
+    files_before = len(spark.read.parquet(f"{root}/ticks").inputFiles())
+    sinks.compact(spark, f"{root}/ticks", log.schema, days)
+    after = spark.read.parquet(f"{root}/ticks")
+    assert _rows(after, J.TICK_LOG_COLUMNS) == before
+    assert len(after.inputFiles()) == len(days) < files_before
