@@ -61,3 +61,16 @@ def test_union_keeps_duplicates(spark):
     rows = [("m1", f"{PREFIX}btc:usd", "1", T0, 1), ("m1", f"{PREFIX}btc:usd", "1", T0, 1)]
     a, b = _messages(spark, rows), _messages(spark, rows[:1])
     assert FD.union_feeds(a, b).count() == 3
+
+
+def test_producer_rerun_adds_nothing(spark):
+    from tickhouse.session import work_path
+    from tickhouse.sources import topic as TP
+    rows = [(f"m{i}", f"{PREFIX}btc:usd", str(i), T0 + dt.timedelta(hours=i), i) for i in range(30)]
+    lines = FD.to_wire_lines(_messages(spark, rows), _channels(spark))
+    target = work_path(spark, "topic")
+    TP.append_new(spark, lines.where("seq < 20"), target)
+    TP.append_new(spark, lines, target)
+    TP.append_new(spark, lines, target)
+    got = TP.read_topic(spark, target)
+    assert got.count() == 30 and got.select("seq").distinct().count() == 30

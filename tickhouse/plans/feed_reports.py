@@ -67,13 +67,12 @@ WIRE_ENCODE_SQL = f"WITH {LINES_SQL} SELECT seq, value FROM lines"
 def feed_to_topic(spark: SparkSession, base: str) -> DataFrame:
     """Producer job: append the kept, stamped lines to a topic folder, keyed by symbol.
 
-    The job runs twice into the same folder to show that a rerun adds
-    nothing; the topic is then read back.
+    Lines already in the topic (same seq) are not appended again, so a rerun
+    adds nothing. The topic is read back.
     """
     target = work_path(spark, "price-topic")
-    for _ in range(2):
-        lines = FD.to_wire_lines(_messages(spark, base), _channels(spark, base))
-        TP.append_new(spark, lines, target)
+    lines = FD.to_wire_lines(_messages(spark, base), _channels(spark, base))
+    TP.append_new(spark, lines, target)
     return TP.read_topic(spark, target).select("seq", "key", "value")
 
 

@@ -136,14 +136,9 @@ def store_rows_with_day(store: DataFrame) -> DataFrame:
 
 
 def table_create(spark: SparkSession, base: str) -> DataFrame:
-    """Drop and create the tick table partitioned by dt, loaded with the stored rows.
-
-    Created twice from the same rows, it holds them once.
-    """
+    """Drop and create the tick table partitioned by dt, loaded with the stored rows."""
     name = f"{fresh_database(spark)}.ticks"
-    rows = store_rows_with_day(_store(spark, base))
-    T.create_table(spark, name, rows)
-    return T.create_table(spark, name, rows)
+    return T.create_table(spark, name, store_rows_with_day(_store(spark, base)))
 
 
 TABLE_CREATE_SQL = f"SELECT id, currency, price, ts, ({S.time_of('ts')})::DATE AS dt FROM tick_store"
@@ -180,19 +175,18 @@ def topic_batch(records: DataFrame) -> DataFrame:
 
 
 def table_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """Upsert the topic's resolved ticks into a copy of the stored table, twice.
+    """Upsert the topic's resolved ticks into a copy of the stored table.
 
     The stored table is laid out by the day encoded in its row key, so only
-    the days a batch touches are rewritten. The second, identical upsert
-    leaves the table unchanged.
+    the days a batch touches are rewritten; repeating the upsert changes
+    nothing.
     """
     name = f"{fresh_database(spark)}.tick_store"
     store = _store(spark, base).select(*STORE_COLUMNS, T.key_day().alias("key_day"))
     T.create_table(spark, name, store, partition_by="key_day")
     batch = topic_batch(read_table(spark, base, "wire_records")).select(*STORE_COLUMNS)
     batch = batch.withColumn("key_day", T.key_day())
-    for _ in range(2):
-        T.upsert_by_id(spark, name, batch)
+    T.upsert_by_id(spark, name, batch)
     return spark.table(name).select(*STORE_COLUMNS)
 
 
@@ -227,14 +221,13 @@ def consume_topic(spark: SparkSession, records: DataFrame, table: str, quarantin
 
 
 def topic_to_store(spark: SparkSession, base: str) -> DataFrame:
-    """Run the consumer job twice over the topic into a fresh keyed table; return the table."""
+    """Run the consumer job over the topic into a fresh keyed table; return the table."""
     database = fresh_database(spark)
     table, quarantine = f"{database}.ticks", f"{database}.tick_rejects"
     create_keyed_table(spark, table)
     create_quarantine(spark, quarantine)
     records = spark.read.schema(schemas.WIRE_RECORDS).parquet(table_path(base, "wire_records"))
-    for _ in range(2):
-        consume_topic(spark, records, table, quarantine)
+    consume_topic(spark, records, table, quarantine)
     return spark.table(table)
 
 
