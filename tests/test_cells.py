@@ -25,9 +25,11 @@ def test_encode_matches_ieee_bytes(spark):
     assert _encode(spark, EDGE) == [struct.pack(">d", v) for v in EDGE]
 
 
-def test_sample_cell_decodes():
-    # The sample's price cell: 40D264D666666666 is 18835.35.
-    assert struct.unpack(">d", bytes.fromhex("40D264D666666666"))[0] == 18835.35
+def test_sample_cell_decodes(spark):
+    # A stored price cell: 40D264D666666666 is 18835.35.
+    df = spark.createDataFrame([(bytes.fromhex("40D264D666666666"),)], "b binary")
+    assert df.select(B.bytes_to_double("b")).collect()[0][0] == 18835.35
+    assert _encode(spark, [18835.35]) == [bytes.fromhex("40D264D666666666")]
 
 
 def test_decode_rejects_wrong_length_nan_and_infinity(spark):
