@@ -137,3 +137,16 @@ def test_compaction_keeps_rows_and_reduces_files(spark):
     after = spark.read.parquet(f"{root}/ticks")
     assert _rows(after, J.TICK_LOG_COLUMNS) == before
     assert len(after.inputFiles()) == len(days) < files_before
+
+
+def test_quote_stream_survives_batches_without_ticks(spark):
+    import datetime as dt
+    root, source = work_path(spark, "quiet"), work_path(spark, "quiet-topic")
+    t = dt.datetime(2025, 3, 4, 10, 0, 5)
+    batches = [[(1, 0, None, "zzz btc 1", t)], [(2, 0, None, "2025-03-04T10:00:01 btc 5", t)], [(3, 0, None, None, t)]]
+    for rows in batches:
+        spark.createDataFrame(rows, schemas.WIRE_RECORDS).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(schemas.WIRE_RECORDS).parquet(source)
+        J.quote(stream, 1, f"{root}/quotes", f"{root}/state", f"{root}/cp", DRAIN).awaitTermination()
+    got = [tuple(r) for r in spark.read.parquet(f"{root}/quotes").select("currency", "first_price", "current_price").collect()]
+    assert got == [("btc", 5.0, 5.0)]

@@ -21,6 +21,15 @@ from tickhouse.streaming import jobs as J
 
 DRAIN = {"availableNow": True}
 RECORDS_DDL = "seq bigint, value string, record_ts timestamp, day date"
+QUOTES_DDL = ("currency string, first_price double, current_price double, ts string, "
+              "change_pct double, direction string")
+
+
+def _read(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A sink's rows, or no rows when the job never wrote to it."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def _run(query) -> None:
@@ -37,21 +46,21 @@ def stream_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Topic records to a tick log partitioned by dt (plus a reject log)."""
     root = work_path(spark, "stream-ingest")
     _run(J.ingest(_records(spark, base), f"{root}/ticks", f"{root}/rejects", f"{root}/checkpoint", DRAIN))
-    return spark.read.parquet(f"{root}/ticks").select(*J.TICK_LOG_COLUMNS)
+    return _read(spark, f"{root}/ticks", schemas.TICK_LOG).select(*J.TICK_LOG_COLUMNS)
 
 
 def stream_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Topic records upserted into the keyed tick table, batch by batch."""
     root = work_path(spark, "stream-upsert")
     _run(J.upsert(_records(spark, base), f"{root}/table", f"{root}/checkpoint", DRAIN))
-    return spark.read.schema(schemas.KEYED_TICKS).parquet(f"{root}/table")
+    return _read(spark, f"{root}/table", schemas.KEYED_TICKS)
 
 
 def stream_quote(spark: SparkSession, base: str, minutes: int = 1) -> DataFrame:
     """Every symbol's live quote over the last N minutes after the topic is consumed."""
     root = work_path(spark, "stream-quote")
     _run(J.quote(_records(spark, base), minutes, f"{root}/quotes", f"{root}/state", f"{root}/checkpoint", DRAIN))
-    return spark.read.parquet(f"{root}/quotes").select(
+    return _read(spark, f"{root}/quotes", QUOTES_DDL).select(
         "currency", "first_price", "current_price", "ts", "change_pct", "direction")
 
 
@@ -82,21 +91,22 @@ def stream_feed_publish(spark: SparkSession, base: str) -> DataFrame:
     messages = stream_table(spark, base, "feed_messages")
     channels = read_table(spark, base, "channels")
     _run(J.publish_feed(messages, channels, f"{root}/topic", f"{root}/checkpoint", DRAIN))
-    return spark.read.schema(schemas.TOPIC).parquet(f"{root}/topic").select("seq", "key", "value")
+    return _read(spark, f"{root}/topic", schemas.TOPIC).select("seq", "key", "value")
 
 
 def stream_reject_counts(spark: SparkSession, base: str) -> DataFrame:
     """Running reject counts per (arrival day, reason) after the topic is consumed."""
     root = work_path(spark, "stream-rejects")
     _run(J.count_rejects(_records(spark, base), f"{root}/rejects", f"{root}/counts", f"{root}/checkpoint", DRAIN))
-    return spark.read.parquet(f"{root}/counts").select("day", "reason", "n")
+    return _read(spark, f"{root}/counts", "reason string, n bigint, day date").select("day", "reason", "n")
 
 
 def stream_table_count(spark: SparkSession, base: str) -> DataFrame:
     """The keyed table's row count kept by a stream, after the topic is consumed."""
     root = work_path(spark, "stream-count")
     _run(J.count_keys(_records(spark, base), f"{root}/keys", f"{root}/counts", f"{root}/checkpoint", DRAIN))
-    return spark.read.parquet(f"{root}/counts").agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n"))
+    counts = _read(spark, f"{root}/counts", "n bigint, dt date")
+    return counts.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n"))
 
 
 def topic_stream(spark: SparkSession, base: str, starting: str = "latest") -> DataFrame:
@@ -107,9 +117,7 @@ def topic_stream(spark: SparkSession, base: str, starting: str = "latest") -> Da
         start_after = read_table(spark, base, "wire_records").agg(F.max("seq")).collect()[0][0]
     records = _records(spark, base)
     _run(J.subscribe(spark, records, f"{root}/records", f"{root}/checkpoint", starting, start_after, DRAIN))
-    if not path_exists(spark, f"{root}/records"):
-        return spark.createDataFrame([], RECORDS_DDL).select("seq", "value", "record_ts")
-    return spark.read.schema(RECORDS_DDL).parquet(f"{root}/records").select("seq", "value", "record_ts")
+    return _read(spark, f"{root}/records", RECORDS_DDL).select("seq", "value", "record_ts")
 
 
 TOPIC_STREAM_SQL = "SELECT seq, value, record_ts FROM wire_records WHERE false"

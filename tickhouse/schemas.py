@@ -84,6 +84,27 @@ KEYED_TICKS = StructType([
     StructField("dt", DateType()),
 ])
 
+# The append-only tick log written by the streaming ingest job.
+TICK_LOG = StructType([
+    StructField("seq", LongType()),
+    StructField("id", StringType()),
+    StructField("currency", StringType()),
+    StructField("price", DoubleType()),
+    StructField("ts", StringType()),
+    StructField("event_time", TimestampType()),
+    StructField("record_ts", TimestampType()),
+    StructField("dt", DateType()),
+])
+
+# Rejected topic lines with their reason, by arrival day.
+REJECT_LOG = StructType([
+    StructField("seq", LongType()),
+    StructField("value", StringType()),
+    StructField("reason", StringType()),
+    StructField("record_ts", TimestampType()),
+    StructField("day", DateType()),
+])
+
 TABLES = {
     "channels": CHANNELS,
     "feed_messages": FEED_MESSAGES,

@@ -104,13 +104,13 @@ def quote(records: DataFrame, minutes: int, quote_path: str, state_path: str, ch
         fresh = _second_summaries(I.project_ticks_all_copies(batch))
         previous = f"{state_path}/version={batch_id - 1}"
         if batch_id > 0 and path_exists(spark, previous):
-            fresh = fresh.unionByName(spark.read.parquet(previous))
+            fresh = fresh.unionByName(spark.read.schema(fresh.schema).parquet(previous))
         merged = fresh.groupBy("currency", "sec").agg(F.min("first").alias("first"), F.max("last").alias("last"))
         anchor_s = F.unix_seconds(merged.agg(F.max("last.event_time")).scalar())
         kept = merged.where(F.col("sec") >= anchor_s - F.lit(60 * minutes))
         current = f"{state_path}/version={batch_id}"
         kept.write.mode("overwrite").parquet(current)
-        state = spark.read.parquet(current)
+        state = spark.read.schema(kept.schema).parquet(current)
         quotes = state.groupBy("currency").agg(F.min("first").alias("first"), F.max("last").alias("last")).select(
             "currency", F.col("first.price").alias("first_price"), F.col("last.price").alias("current_price"),
             P.render_time("last.event_time").alias("ts"))
@@ -148,7 +148,7 @@ def count_rejects(records: DataFrame, reject_log: str, counts_path: str, checkpo
         days = sinks.batch_days(rejects, "day")
         sinks.append_new(spark, rejects, reject_log, key="seq", part="day", prune="record_ts")
         if days:
-            log = spark.read.parquet(reject_log).where(F.col("day").isin(days))
+            log = spark.read.schema(rejects.schema).parquet(reject_log).where(F.col("day").isin(days))
             counts = log.groupBy("day", "reason").agg(F.count(F.lit(1)).alias("n"))
             counts.select("reason", "n", "day").write.mode("overwrite").partitionBy("day").parquet(counts_path)
         rejects.unpersist()
@@ -169,7 +169,7 @@ def count_keys(records: DataFrame, keys_path: str, counts_path: str, checkpoint:
         days = sinks.batch_days(keys, "dt")
         sinks.append_new(spark, keys, keys_path, key=("currency", "event_time"), part="dt", prune="event_time")
         if days:
-            known = spark.read.parquet(keys_path).where(F.col("dt").isin([d for d in days if d is not None]))
+            known = spark.read.schema(keys.schema).parquet(keys_path).where(F.col("dt").isin([d for d in days if d is not None]))
             counts = known.groupBy("dt").agg(F.count(F.lit(1)).alias("n"))
             counts.select("n", "dt").write.mode("overwrite").partitionBy("dt").parquet(counts_path)
         keys.unpersist()
