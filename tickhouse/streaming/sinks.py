@@ -23,14 +23,24 @@ def batch_days(batch: DataFrame, part: str) -> list:
 HOUR_US = 3_600_000_000
 
 
+def days_and_hours(batch: DataFrame, part: str, column: str) -> tuple[list, list[tuple[int, int]]]:
+    """The batch's partition values and the hours ``column`` spans, in one pass."""
+    rows = batch.select(part, F.unix_micros(F.date_trunc("hour", column)).alias("h")).distinct().collect()
+    days = sorted({r[0] for r in rows}, key=lambda d: (d is None, d))
+    return days, merge_hours(r[1] for r in rows)
+
+
 def hour_ranges(batch: DataFrame, column: str) -> list[tuple[int, int]]:
     """The hours (as merged [start, end) microsecond ranges) that ``column`` spans in a batch.
 
     A micro-batch spans a few hours at most, so the list is short; copies
     landed late add their own hours and nothing in between.
     """
-    hours = sorted(r[0] for r in batch.select(F.unix_micros(F.date_trunc("hour", column))).distinct().collect()
-                   if r[0] is not None)
+    return merge_hours(r[0] for r in batch.select(F.unix_micros(F.date_trunc("hour", column))).distinct().collect())
+
+
+def merge_hours(starts) -> list[tuple[int, int]]:
+    hours = sorted({h for h in starts if h is not None})
     merged: list[tuple[int, int]] = []
     for h in hours:
         if merged and merged[-1][1] == h:
@@ -76,8 +86,10 @@ def append_new(spark: SparkSession, batch: DataFrame, path: str, key="seq", part
     """
     keys = [key] if isinstance(key, str) else list(key)
     deduped = batch.dropDuplicates([part, *keys]).persist()
-    days = batch_days(deduped, part)
-    ranges = hour_ranges(deduped, prune) if prune is not None else None
+    if prune is not None:
+        days, ranges = days_and_hours(deduped, part, prune)
+    else:
+        days, ranges = batch_days(deduped, part), None
     stored = _existing(spark, path, part, days, deduped.schema, prune, ranges)
     fresh = deduped if stored is None else deduped.join(stored.select(part, *keys), [part, *keys], "left_anti")
     fresh.write.mode("append").partitionBy(part).parquet(path)
