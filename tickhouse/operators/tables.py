@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tickhouse.functions import parsing as P
 from tickhouse.operators.keyed import keyed_rows
 from tickhouse.session import configure
+from tickhouse.storage import rebalanced
 
 
 def key_day(id_col: str = "id"):
@@ -32,6 +33,8 @@ def create_table(spark: SparkSession, name: str, rows: DataFrame, partition_by:
     """Drop ``name`` with its data and create it afresh from ``rows``."""
     configure(spark)
     drop_table(spark, name)
+    if partition_by:
+        rows = rebalanced(rows, partition_by)
     writer = rows.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -70,7 +73,7 @@ def upsert_by_seq(spark: SparkSession, name: str, batch: DataFrame, part: str =
     existing = spark.table(name)
     ticks = ["currency", "event_time", "price", "seq"]
     merged = _touched(existing, batch, part).select(*ticks).unionByName(batch.select(*ticks))
-    keyed_rows(merged).select(*existing.columns).write.mode("overwrite").insertInto(name)
+    rebalanced(keyed_rows(merged).select(*existing.columns), part).write.mode("overwrite").insertInto(name)
 
 
 def upsert_by_id(spark: SparkSession, name: str, batch: DataFrame, part: str = "key_day") -> None:
@@ -78,7 +81,8 @@ def upsert_by_id(spark: SparkSession, name: str, batch: DataFrame, part: str = "
     existing = spark.table(name)
     batch = batch.select(*existing.columns)
     kept = _touched(existing, batch, part).join(batch.select("id"), "id", "left_anti")
-    kept.unionByName(batch).select(*existing.columns).write.mode("overwrite").insertInto(name)
+    rows = kept.unionByName(batch).select(*existing.columns)
+    rebalanced(rows, part).write.mode("overwrite").insertInto(name)
 
 
 def append_new_by(spark: SparkSession, name: str, rows: DataFrame, key: str = "seq") -> None:

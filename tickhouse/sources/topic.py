@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickhouse import schemas
 from tickhouse.session import configure
+from tickhouse.storage import rebalanced
 from tickhouse.streaming import sinks
 
 RECORD_COLUMNS = ("seq", "key", "value", "record_ts")
@@ -64,7 +65,8 @@ def publish(records: DataFrame, path: str, fmt: str = "parquet", **options) -> N
         ordered = records.repartition("key").sortWithinPartitions("seq")
         ordered.select("key", "value").write.format("kafka").options(**options).save()
         return
-    ordered = records.select(*RECORD_COLUMNS, F.to_date("record_ts").alias("day")).sortWithinPartitions("key", "seq")
+    rows = records.select(*RECORD_COLUMNS, F.to_date("record_ts").alias("day"))
+    ordered = rebalanced(rows, "day").sortWithinPartitions("key", "seq")
     ordered.write.mode("append").partitionBy("day").parquet(path)
 
 

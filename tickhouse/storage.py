@@ -21,3 +21,14 @@ def remove_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this process wrote earlier in the same run."""
     fs, hpath = _fs_path(spark, path)
     fs.delete(hpath, True)
+
+
+def rebalanced(frame, *columns: str):
+    """Cluster rows by the partition columns of a write, in files of a sensible size.
+
+    Without it every upstream task writes a file for each partition value it
+    holds, which at scale means tasks x days small files. The REBALANCE hint
+    lets adaptive execution size the output and split a large day across
+    several tasks.
+    """
+    return frame.hint("rebalance", *columns)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickhouse.storage import path_exists, remove_path
+from tickhouse.storage import path_exists, rebalanced, remove_path
 
 
 def batch_days(batch: DataFrame, part: str) -> list:
@@ -92,7 +92,7 @@ def append_new(spark: SparkSession, batch: DataFrame, path: str, key="seq", part
         days, ranges = batch_days(deduped, part), None
     stored = _existing(spark, path, part, days, deduped.schema, prune, ranges)
     fresh = deduped if stored is None else deduped.join(stored.select(part, *keys), [part, *keys], "left_anti")
-    fresh.write.mode("append").partitionBy(part).parquet(path)
+    rebalanced(fresh, part).write.mode("append").partitionBy(part).parquet(path)
     deduped.unpersist()
 
 
@@ -107,7 +107,7 @@ def merge_partitions(spark: SparkSession, batch: DataFrame, path: str, merge, pa
     stored = _existing(spark, path, part, days, batch.schema)
     combined = batch if stored is None else stored.unionByName(batch)
     merged = merge(combined).select(*batch.columns)
-    merged.write.mode("overwrite").partitionBy(part).parquet(path)
+    rebalanced(merged, part).write.mode("overwrite").partitionBy(part).parquet(path)
 
 
 def compact(spark: SparkSession, path: str, schema, days: list, part: str = "dt", files_per_day: int = 1) -> None:
