@@ -13,6 +13,11 @@ BASE = "sf0.001"
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
 
 
+def _formatted(df) -> str:
+    mode = df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    return df._jdf.queryExecution().explainString(mode)
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -25,9 +30,13 @@ def test_no_python_in_report_plans(spark):
         assert not any(node in plan for node in PYTHON_NODES), plan
 
 
-def test_quote_scans_only_needed_columns(spark):
-    plan = _plan(R.current_quote(spark, oracle.data_dir(BASE)))
-    assert "ReadSchema: struct<id:string,currency:string,price:double,ts:string>" in plan or "ReadSchema" not in plan
+def test_scans_read_only_needed_columns(spark):
+    base = oracle.data_dir(BASE)
+    assert "ReadSchema: struct<id:string,ts:string>" in _formatted(R.epoch_seconds(spark, base))
+    tick_scan = _formatted(T.tick_project(spark, base))
+    assert "ReadSchema: struct<seq:bigint,value:string>" in tick_scan and "record_ts" not in tick_scan
+    delay_scan = _formatted(T.ingest_delay_stats(spark, base))
+    assert "ReadSchema: struct<seq:bigint,value:string,record_ts:timestamp>" in delay_scan
 
 
 def test_quote_aggregates_partially_before_shuffle(spark):
@@ -106,11 +115,6 @@ def test_no_cartesian_products_or_unbounded_global_windows(spark):
     assert "top_movers" in global_windows and global_windows <= BOUNDED_GLOBAL_WINDOWS
 
 
-def _formatted(df) -> str:
-    mode = df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
-    return df._jdf.queryExecution().explainString(mode)
-
-
 def test_store_quote_pushes_time_text_and_symbol(spark):
     plan = _formatted(RQ.dashboard_quote(spark, oracle.data_dir(BASE)))
     assert "GreaterThanOrEqual(ts," in plan and "EqualTo(currency,btc)" in plan
