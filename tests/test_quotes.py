@@ -95,3 +95,25 @@ def test_multi_lookback_laws(spark):
         assert set(by_minutes[small]) <= set(by_minutes[large])
         for c, r in by_minutes[small].items():
             assert (r.current_price, r.ts) == (by_minutes[large][c].current_price, by_minutes[large][c].ts)
+
+
+def test_sample_lines_resolve_and_quote(spark):
+    lines = ["2022-09-23T17:38:38.667 btc 18678.5", "2022-09-23T17:38:38.668 btc 18678.35",
+             "2022-09-23T17:38:38.671 btc 18677.36", "2022-09-23T17:38:38.671 btc 18677.37"]
+    records = spark.createDataFrame(list(enumerate(lines)), "seq bigint, value string")
+    resolved = {r.ts: r.price for r in K.last_write_wins(I.project_ticks_all_copies(records)).collect()}
+    assert resolved == {"2022-09-23T17:38:38.667": 18678.5, "2022-09-23T17:38:38.668": 18678.35,
+                        "2022-09-23T17:38:38.671": 18677.37}
+    got = _quotes(spark, lines)["btc"]
+    assert (got.first_price, got.current_price, got.ts) == (18678.5, 18677.37, "2022-09-23T17:38:38.671")
+    assert got.change_pct == -0.0060 and got.direction == "down"
+
+
+def test_sample_rows_survive_the_cell_round_trip(spark):
+    from tickhouse.operators import cells as C
+    rows = [("btc_2022-09-23T17:16:47.818", "btc", 18835.35, "2022-09-23T17:16:47.818"),
+            ("btc_2022-09-23T17:16:48.789", "btc", 18837.38, "2022-09-23T17:16:48.789")]
+    store = spark.createDataFrame(rows, "id string, currency string, price double, ts string")
+    cells = C.export_cells(store, version=1663953498565)
+    assert cells.count() == 6
+    assert sorted(tuple(r) for r in C.import_cells(cells).collect()) == rows
