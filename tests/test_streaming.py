@@ -150,3 +150,18 @@ def test_quote_stream_survives_batches_without_ticks(spark):
         J.quote(stream, 1, f"{root}/quotes", f"{root}/state", f"{root}/cp", DRAIN).awaitTermination()
     got = [tuple(r) for r in spark.read.parquet(f"{root}/quotes").select("currency", "first_price", "current_price").collect()]
     assert got == [("btc", 5.0, 5.0)]
+
+
+def test_compaction_into_several_files_per_day(spark):
+    from tickhouse.streaming import sinks
+    path = work_path(spark, "compact-many")
+    rows = read_table(spark, _base(), "wire_records").select("seq", "value", F.to_date("record_ts").alias("day"))
+    for part in _land(rows, 6):
+        part.write.mode("append").partitionBy("day").parquet(path)
+    stored = spark.read.parquet(path)
+    days = [r[0] for r in stored.select("day").distinct().collect()]
+    before = _rows(stored, ["seq", "value", "day"])
+    sinks.compact(spark, path, stored.schema, days, part="day", files_per_day=3)
+    after = spark.read.parquet(path)
+    assert _rows(after, ["seq", "value", "day"]) == before
+    assert len(after.inputFiles()) <= 3 * len(days)
