@@ -240,15 +240,15 @@ SELECT seq, sum(n)::BIGINT AS copies, count(*) = 1 AS identical FROM variants GR
 
 def late_ticks(spark: SparkSession, base: str, late_seconds: int = 60) -> DataFrame:
     """Ticks that arrived more than L seconds after a newer tick of the same symbol."""
-    # Exact copies of a record share seq and event_time, so both copies get the
-    # same result; they are removed from the (small) output instead of the input.
-    ticks = _ticks_with_copies(spark, base).select("seq", "currency", "event_time")
-    offsets = _records(spark, base).agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"),
-                                        F.count(F.lit(1)).alias("n"))
-    scanned = A.prior_max(ticks, bounds=offsets)
+    # Copies are removed first (combined map-side), so even a huge group of
+    # copies of one record cannot fill one scan task. Range boundaries come
+    # from the narrow offset column of the topic.
+    ticks = _ticks(spark, base).select("seq", "currency", "event_time")
+    splits = A.range_splits(_records(spark, base).select("seq"))
+    scanned = A.prior_max(ticks, splits=splits)
     lag = F.unix_millis("prior_max") - F.unix_millis("event_time")
     late = scanned.where((F.unix_micros("prior_max") - F.unix_micros("event_time")) > F.lit(late_seconds * 1_000_000))
-    return late.select("seq", "currency", "event_time", "prior_max", lag.alias("lag_ms")).dropDuplicates(["seq"])
+    return late.select("seq", "currency", "event_time", "prior_max", lag.alias("lag_ms"))
 
 
 LATE_TICKS_SQL = f"""
