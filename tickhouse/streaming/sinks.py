@@ -110,15 +110,22 @@ def merge_partitions(spark: SparkSession, batch: DataFrame, path: str, merge, pa
     rebalanced(merged, part).write.mode("overwrite").partitionBy(part).parquet(path)
 
 
-def compact(spark: SparkSession, path: str, schema, days: list, part: str = "dt", files_per_day: int = 1) -> None:
-    """Rewrite closed day partitions of a sink into ``files_per_day`` files each.
-
-    One-second micro-batches leave many small files per day. Compact only
-    days that no running stream still writes to (older than the longest
-    accepted lateness); the rewrite replaces just those partitions.
+def compact(spark: SparkSession, path: str, schema, days: list, part: str = "dt",
+            files_per_day: int | None = None) -> None:
+    """Rewrite closed day partitions of a sink into fewer, larger files.
+
+    One-second micro-batches leave many small files per day. By default the
+    rewrite is rebalanced, so adaptive execution sizes the files and splits a
+    large day across several tasks; ``files_per_day`` asks for a fixed count.
+    Compact only days that no running stream still writes to (older than the
+    longest accepted lateness); the rewrite replaces just those partitions.
     """
     if not days:
         return
     stored = spark.read.schema(schema).parquet(path).where(F.col(part).isin(days))
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in schema.fieldNames() if c != part]), F.lit(files_per_day))
-    stored.repartition(len(days) * files_per_day, F.col(part), salt).write.mode("overwrite").partitionBy(part).parquet(path)
+    if files_per_day is None:
+        rows = rebalanced(stored, part)
+    else:
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in schema.fieldNames() if c != part]), F.lit(files_per_day))
+        rows = stored.repartition(len(days) * files_per_day, F.col(part), salt)
+    rows.write.mode("overwrite").partitionBy(part).parquet(path)
