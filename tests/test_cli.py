@@ -19,3 +19,17 @@ def test_runner_writes_the_report(spark):
     counted = work_path(spark, "cli-count")
     main(["topic_reports.table_count", base, counted, "--format", "json"])
     assert spark.read.json(counted).collect()[0].n == T.table_count(spark, base).collect()[0].n
+
+
+def test_streaming_runner_drains_a_topic_folder(spark):
+    from tickhouse.sources import topic as TP
+    from tickhouse.sources.tables import read_table
+    from tickhouse.streaming.__main__ import main as stream_main
+
+    base = oracle.data_dir("sf0.001")
+    topic = work_path(spark, "cli-topic")
+    TP.append_new(spark, read_table(spark, base, "wire_records").select("seq", "key", "value", "record_ts"), topic)
+    root = work_path(spark, "cli-stream")
+    stream_main(["ingest", "--topic", topic, "--ticks", f"{root}/ticks", "--rejects", f"{root}/rejects",
+                 "--checkpoint", f"{root}/cp", "--available-now"])
+    assert spark.read.parquet(f"{root}/ticks").count() == T.tick_project(spark, base).count()
