@@ -33,3 +33,19 @@ def test_streaming_runner_drains_a_topic_folder(spark):
     stream_main(["ingest", "--topic", topic, "--ticks", f"{root}/ticks", "--rejects", f"{root}/rejects",
                  "--checkpoint", f"{root}/cp", "--available-now"])
     assert spark.read.parquet(f"{root}/ticks").count() == T.tick_project(spark, base).count()
+
+
+def test_streaming_runner_publishes_the_feed(spark):
+    from tickhouse.operators import feed as FD
+    from tickhouse.sources import topic as TP
+    from tickhouse.sources.tables import read_table, table_path
+    from tickhouse.streaming.__main__ import main as stream_main
+
+    base = oracle.data_dir("sf0.001")
+    feed = work_path(spark, "cli-feed")
+    read_table(spark, base, "feed_messages").write.parquet(feed)
+    root = work_path(spark, "cli-publish")
+    stream_main(["publish", "--feed", feed, "--channels", table_path(base, "channels"), "--topic", f"{root}/topic",
+                 "--checkpoint", f"{root}/cp", "--available-now"])
+    want = FD.to_wire_lines(read_table(spark, base, "feed_messages"), read_table(spark, base, "channels"))
+    assert TP.read_topic(spark, f"{root}/topic").count() == want.count()

@@ -15,6 +15,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
+from tickhouse import schemas
 from tickhouse.session import configure
 from tickhouse.sources import topic as TP
 from tickhouse.streaming import jobs as J
@@ -30,6 +31,12 @@ def _parser() -> argparse.ArgumentParser:
         "reject-counts": ("rejects", "counts"),
         "key-count": ("keys", "counts"),
     }
+    publish = jobs.add_parser("publish", help="stamp and encode landed feed messages onto the topic")
+    publish.add_argument("--feed", required=True, help="folder where feed_messages files land")
+    publish.add_argument("--channels", required=True, help="the channels table (Parquet)")
+    publish.add_argument("--topic", required=True, help="topic folder to append to")
+    publish.add_argument("--checkpoint", required=True)
+    publish.add_argument("--available-now", action="store_true")
     for name, sinks in specs.items():
         job = jobs.add_parser(name)
         job.add_argument("--topic", required=True)
@@ -48,12 +55,17 @@ def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     builder = SparkSession.builder.appName(f"tickhouse {args.job}").config("spark.ui.enabled", "false")
     spark = configure(builder.getOrCreate())
+    trigger = {"availableNow": True} if args.available_now else None
+    if args.job == "publish":
+        messages = spark.readStream.schema(schemas.FEED_MESSAGES).parquet(args.feed)
+        channels = spark.read.schema(schemas.CHANNELS).parquet(args.channels)
+        J.publish_feed(messages, channels, args.topic, args.checkpoint, trigger).awaitTermination()
+        return
     if args.kafka:
         options = dict(o.split("=", 1) for o in args.kafka)
         records = TP.stream_topic(spark, None, fmt="kafka", starting=args.starting, subscribe=args.topic, **options)
     else:
         records = TP.stream_topic(spark, args.topic)
-    trigger = {"availableNow": True} if args.available_now else None
     if args.job == "ingest":
         query = J.ingest(records, args.ticks, args.rejects, args.checkpoint, trigger)
     elif args.job == "upsert":
