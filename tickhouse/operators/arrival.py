@@ -13,7 +13,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MIN_SEQ_RANGES = 4096
+MIN_SEQ_RANGES = 64
 ROWS_PER_RANGE = 1_000_000
 
 
