@@ -139,7 +139,9 @@ def count_rejects(records: DataFrame, reject_log: str, counts_path: str, checkpo
     """Running count of rejected lines per (arrival day, reason).
 
     Rejects are appended once per seq; the counts of the days a batch
-    touches are recomputed from the log and replaced.
+    touches are recomputed from the log and replaced, so they always equal
+    the log, also after a retried batch. The recount reads a day's rejects,
+    so the default trigger is one minute.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -152,7 +154,7 @@ def count_rejects(records: DataFrame, reject_log: str, counts_path: str, checkpo
             counts = log.groupBy("day", "reason").agg(F.count(F.lit(1)).alias("n"))
             counts.select("reason", "n", "day").write.mode("overwrite").partitionBy("day").parquet(counts_path)
         rejects.unpersist()
-    return _start(records, handle, checkpoint, trigger)
+    return _start(records, handle, checkpoint, trigger or ONE_MINUTE)
 
 
 def count_keys(records: DataFrame, keys_path: str, counts_path: str, checkpoint: str,
@@ -160,7 +162,9 @@ def count_keys(records: DataFrame, keys_path: str, counts_path: str, checkpoint:
     """Keep the number of distinct (currency, event_time) keys current.
 
     New keys are appended to a key set partitioned by dt; the per-day counts
-    of touched days are recomputed and replaced. The table count is their sum.
+    of touched days are recomputed from it and replaced, so they always equal
+    the key set, also after a retried batch. The table count is their sum.
+    The recount reads a day's keys, so the default trigger is one minute.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -173,7 +177,7 @@ def count_keys(records: DataFrame, keys_path: str, counts_path: str, checkpoint:
             counts = known.groupBy("dt").agg(F.count(F.lit(1)).alias("n"))
             counts.select("n", "dt").write.mode("overwrite").partitionBy("dt").parquet(counts_path)
         keys.unpersist()
-    return _start(records, handle, checkpoint, trigger)
+    return _start(records, handle, checkpoint, trigger or ONE_MINUTE)
 
 
 def subscribe(spark: SparkSession, records: DataFrame, sink_path: str, checkpoint: str, starting: str = "latest",
