@@ -67,7 +67,7 @@ def test_upsert_quote_and_counts_equal_batch(spark):
     records = read_table(spark, _base(), "wire_records")
     resolved = K.keyed_rows(I.project_ticks(records))
     cols = ["id", "currency", "price", "ts", "event_time", "seq", "dt"]
-    assert _rows(spark.read.schema(schemas.KEYED_TICKS).parquet(f"{root}/table"), cols) == _rows(resolved, cols)
+    assert _rows(spark.read.parquet(f"{root}/table"), cols) == _rows(resolved, cols)
 
     batch_quotes = Q.with_change(Q.current_quote(resolved, 1, order="seq"))
     qcols = ["currency", "first_price", "current_price", "ts", "change_pct", "direction"]

@@ -53,7 +53,8 @@ def stream_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Topic records upserted into the keyed tick table, batch by batch."""
     root = work_path(spark, "stream-upsert")
     _run(J.upsert(_records(spark, base), f"{root}/table", f"{root}/checkpoint", DRAIN))
-    return _read(spark, f"{root}/table", schemas.KEYED_TICKS)
+    stored = _read(spark, f"{root}/table", schemas.KEYED_TICK_HOURS)
+    return stored.select(*schemas.KEYED_TICKS.fieldNames())
 
 
 def stream_quote(spark: SparkSession, base: str, minutes: int = 1) -> DataFrame:

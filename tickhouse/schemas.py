@@ -84,6 +84,9 @@ KEYED_TICKS = StructType([
     StructField("dt", DateType()),
 ])
 
+# The keyed tick table kept by the streaming upsert: also partitioned by hour.
+KEYED_TICK_HOURS = StructType([*KEYED_TICKS.fields, StructField("h", LongType())])
+
 # The append-only tick log written by the streaming ingest job.
 TICK_LOG = StructType([
     StructField("seq", LongType()),

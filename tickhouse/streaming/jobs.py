@@ -57,18 +57,30 @@ def ingest(records: DataFrame, tick_log: str, reject_log: str, checkpoint: str,
     return _start(records, handle, checkpoint, trigger)
 
 
+HOUR_COLUMN = "h"
+
+
+def _with_hour(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(HOUR_COLUMN, F.floor(F.unix_seconds("event_time") / F.lit(3600)))
+
+
+def _resolve_hours(rows: DataFrame) -> DataFrame:
+    return _with_hour(K.keyed_rows(rows))
+
+
 def upsert(records: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep the keyed tick table current: per (currency, event_time) the highest seq wins.
 
-    Only the dt partitions a batch touches are rewritten; replaying a batch
-    leaves the table unchanged, and late ticks land in their own day. A
-    rewrite costs a day's partition, so this runs on a slower trigger (one
-    minute by default) than the one-second tick log, which readers needing
-    the newest ticks resolve with last-write-wins.
+    The table is partitioned by the hour of event_time (column ``h``, beside
+    ``dt``), and only the hours a batch touches are rewritten: usually the
+    last one or two, plus the hours of late ticks. Replaying a batch leaves
+    the table unchanged. A rewrite still costs whole hours, so this runs on a
+    slower trigger (one minute by default) than the one-second tick log,
+    which readers needing the newest ticks resolve with last-write-wins.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        keyed = K.keyed_rows(I.project_ticks_all_copies(batch))
-        sinks.merge_partitions(batch.sparkSession, keyed, table_path, K.keyed_rows, part="dt")
+        keyed = _with_hour(K.keyed_rows(I.project_ticks_all_copies(batch)))
+        sinks.merge_partitions(batch.sparkSession, keyed, table_path, _resolve_hours, part=HOUR_COLUMN)
     return _start(records, handle, checkpoint, trigger or ONE_MINUTE)
 
 
