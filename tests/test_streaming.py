@@ -77,7 +77,8 @@ def test_upsert_quote_and_counts_equal_batch(spark):
     assert total == resolved.count()
 
     rejects = I.reject_lines(records, keep=("record_ts",)).groupBy(F.to_date("record_ts").alias("day"), "reason").count()
-    assert _rows(spark.read.parquet(f"{root}/rej-counts"), ["day", "reason", "n"]) == _rows(rejects, ["day", "reason", "count"])
+    stream_counts = spark.read.parquet(f"{root}/rej-counts").groupBy("day", "reason").agg(F.sum("n").alias("n"))
+    assert _rows(stream_counts, ["day", "reason", "n"]) == _rows(rejects, ["day", "reason", "count"])
 
 
 def test_feed_publish_equals_batch_producer(spark):

@@ -146,25 +146,30 @@ def publish_feed(messages: DataFrame, channels: DataFrame, topic_path: str, chec
     return _start(messages, handle, checkpoint, trigger)
 
 
+def _hour_of(column: str):
+    return F.floor(F.unix_seconds(column) / F.lit(3600))
+
+
 def count_rejects(records: DataFrame, reject_log: str, counts_path: str, checkpoint: str,
                   trigger: dict | None = None) -> StreamingQuery:
     """Running count of rejected lines per (arrival day, reason).
 
-    Rejects are appended once per seq; the counts of the days a batch
-    touches are recomputed from the log and replaced, so they always equal
-    the log, also after a retried batch. The recount reads a day's rejects,
-    so the default trigger is one minute.
+    Rejects are appended once per seq to a log partitioned by hour of
+    arrival (``h``); the counts of the hours a batch touches are recounted
+    from the log and replaced, so they always equal the log, also after a
+    retried batch, and a batch reads only its own hours. Counts are kept per
+    (h, day, reason); readers sum them per (day, reason).
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         _, rejects = split_batch(batch.select("seq", "value", "record_ts"))
-        rejects = rejects.persist()
-        days = sinks.batch_days(rejects, "day")
-        sinks.append_new(spark, rejects, reject_log, key="seq", part="day", prune="record_ts")
-        if days:
-            log = spark.read.schema(rejects.schema).parquet(reject_log).where(F.col("day").isin(days))
-            counts = log.groupBy("day", "reason").agg(F.count(F.lit(1)).alias("n"))
-            counts.select("reason", "n", "day").write.mode("overwrite").partitionBy("day").parquet(counts_path)
+        rejects = rejects.withColumn(HOUR_COLUMN, _hour_of("record_ts")).persist()
+        hours = sinks.batch_partitions(rejects, HOUR_COLUMN)
+        sinks.append_new(spark, rejects, reject_log, key="seq", part=HOUR_COLUMN, prune="record_ts")
+        if hours:
+            log = spark.read.schema(rejects.schema).parquet(reject_log).where(F.col(HOUR_COLUMN).isin(hours))
+            counts = log.groupBy(HOUR_COLUMN, "day", "reason").agg(F.count(F.lit(1)).alias("n"))
+            counts.select("day", "reason", "n", HOUR_COLUMN).write.mode("overwrite").partitionBy(HOUR_COLUMN).parquet(counts_path)
         rejects.unpersist()
     return _start(records, handle, checkpoint, trigger or ONE_MINUTE)
 
@@ -173,21 +178,21 @@ def count_keys(records: DataFrame, keys_path: str, counts_path: str, checkpoint:
                trigger: dict | None = None) -> StreamingQuery:
     """Keep the number of distinct (currency, event_time) keys current.
 
-    New keys are appended to a key set partitioned by dt; the per-day counts
-    of touched days are recomputed from it and replaced, so they always equal
-    the key set, also after a retried batch. The table count is their sum.
-    The recount reads a day's keys, so the default trigger is one minute.
+    New keys are appended to a key set partitioned by hour of event_time
+    (``h``); the counts of the hours a batch touches are recounted from it and
+    replaced, so they always equal the key set, also after a retried batch,
+    and a batch reads only its own hours. The table count is their sum.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        keys = I.project_ticks_all_copies(batch).select("currency", "event_time", F.to_date("event_time").alias("dt"))
+        keys = I.project_ticks_all_copies(batch).select("currency", "event_time", _hour_of("event_time").alias(HOUR_COLUMN))
         keys = keys.distinct().persist()
-        days = sinks.batch_days(keys, "dt")
-        sinks.append_new(spark, keys, keys_path, key=("currency", "event_time"), part="dt", prune="event_time")
-        if days:
-            known = spark.read.schema(keys.schema).parquet(keys_path).where(F.col("dt").isin([d for d in days if d is not None]))
-            counts = known.groupBy("dt").agg(F.count(F.lit(1)).alias("n"))
-            counts.select("n", "dt").write.mode("overwrite").partitionBy("dt").parquet(counts_path)
+        hours = sinks.batch_partitions(keys, HOUR_COLUMN)
+        sinks.append_new(spark, keys, keys_path, key=("currency", "event_time"), part=HOUR_COLUMN, prune="event_time")
+        if hours:
+            known = spark.read.schema(keys.schema).parquet(keys_path).where(F.col(HOUR_COLUMN).isin(hours))
+            counts = known.groupBy(HOUR_COLUMN).agg(F.count(F.lit(1)).alias("n"))
+            counts.select("n", HOUR_COLUMN).write.mode("overwrite").partitionBy(HOUR_COLUMN).parquet(counts_path)
         keys.unpersist()
     return _start(records, handle, checkpoint, trigger or ONE_MINUTE)
 

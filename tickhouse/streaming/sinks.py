@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tickhouse.storage import path_exists, rebalanced, remove_path
 
 
-def batch_days(batch: DataFrame, part: str) -> list:
-    """The distinct partition values of one micro-batch (a handful of days)."""
+def batch_partitions(batch: DataFrame, part: str) -> list:
+    """The distinct partition values (days or hours) of one micro-batch; a handful."""
     return [r[0] for r in batch.select(part).distinct().collect()]
 
 
@@ -89,7 +89,7 @@ def append_new(spark: SparkSession, batch: DataFrame, path: str, key="seq", part
     if prune is not None:
         days, ranges = days_and_hours(deduped, part, prune)
     else:
-        days, ranges = batch_days(deduped, part), None
+        days, ranges = batch_partitions(deduped, part), None
     stored = _existing(spark, path, part, days, deduped.schema, prune, ranges)
     fresh = deduped if stored is None else deduped.join(stored.select(part, *keys), [part, *keys], "left_anti")
     rebalanced(fresh, part).write.mode("append").partitionBy(part).parquet(path)
@@ -103,7 +103,7 @@ def merge_partitions(spark: SparkSession, batch: DataFrame, path: str, merge, pa
     a batch leaves the sink unchanged. Dynamic partition overwrite stages the
     new files and swaps in only the partitions the batch carries.
     """
-    days = batch_days(batch, part)
+    days = batch_partitions(batch, part)
     stored = _existing(spark, path, part, days, batch.schema)
     combined = batch if stored is None else stored.unionByName(batch)
     merged = merge(combined).select(*batch.columns)
