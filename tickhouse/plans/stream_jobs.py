@@ -99,7 +99,7 @@ def stream_reject_counts(spark: SparkSession, base: str) -> DataFrame:
     """Running reject counts per (arrival day, reason) after the topic is consumed."""
     root = work_path(spark, "stream-rejects")
     _run(J.count_rejects(_records(spark, base), f"{root}/rejects", f"{root}/counts", f"{root}/checkpoint", DRAIN))
-    counts = _read(spark, f"{root}/counts", "day date, reason string, n bigint, h bigint")
+    counts = _read(spark, f"{root}/counts", "reason string, h bigint, n bigint, day date")
     return counts.groupBy("day", "reason").agg(F.sum("n").cast("bigint").alias("n"))
 
 
@@ -107,7 +107,7 @@ def stream_table_count(spark: SparkSession, base: str) -> DataFrame:
     """The keyed table's row count kept by a stream, after the topic is consumed."""
     root = work_path(spark, "stream-count")
     _run(J.count_keys(_records(spark, base), f"{root}/keys", f"{root}/counts", f"{root}/checkpoint", DRAIN))
-    counts = _read(spark, f"{root}/counts", "n bigint, h bigint")
+    counts = _read(spark, f"{root}/counts", "h bigint, n bigint, dt date")
     return counts.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n"))
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from tickhouse.functions import parsing as P
 from tickhouse.operators import feed as FD
@@ -19,7 +20,7 @@ from tickhouse.operators import ingest as I
 from tickhouse.operators import keyed as K
 from tickhouse.operators import quotes as Q
 from tickhouse.sources import topic as TP
-from tickhouse.storage import path_exists
+from tickhouse.storage import path_exists, rebalanced
 from tickhouse.streaming import sinks
 
 ONE_SECOND = {"processingTime": "1 second"}
@@ -150,26 +151,52 @@ def _hour_of(column: str):
     return F.floor(F.unix_seconds(column) / F.lit(3600))
 
 
+def _recount(spark: SparkSession, log_path: str, log_schema, counts_path: str, counts_schema, day: str,
+             time_column: str, days: list, ranges: list, keys: tuple[str, ...]) -> None:
+    """Replace the counts of the batch's hours with a recount of those hours from the log.
+
+    The log is read only for the batch's days and hours (partition filter and
+    pushed time ranges), and the counts of other hours of those days carry
+    over, so a batch reads about its own size and the counts always equal the
+    log, also after a retried batch.
+    """
+    window = sinks.existing_rows(spark, log_path, day, days, log_schema, time_column, ranges)
+    if window is None:
+        return
+    fresh = window.groupBy(day, HOUR_COLUMN, *keys).agg(F.count(F.lit(1)).alias("n"))
+    kept = sinks.existing_rows(spark, counts_path, day, days, counts_schema)
+    if kept is not None:
+        starts = [lo // 3_600_000_000 + i for lo, hi in ranges for i in range((hi - lo) // 3_600_000_000)]
+        fresh = kept.where(~F.col(HOUR_COLUMN).isin(starts)).unionByName(fresh)
+    counts = fresh.select(*counts_schema.fieldNames())
+    counts.persist()
+    counts.count()
+    rebalanced(counts, day).write.mode("overwrite").partitionBy(day).parquet(counts_path)
+    counts.unpersist()
+
+
 def count_rejects(records: DataFrame, reject_log: str, counts_path: str, checkpoint: str,
                   trigger: dict | None = None) -> StreamingQuery:
     """Running count of rejected lines per (arrival day, reason).
 
-    Rejects are appended once per seq to a log partitioned by hour of
-    arrival (``h``); the counts of the hours a batch touches are recounted
-    from the log and replaced, so they always equal the log, also after a
-    retried batch, and a batch reads only its own hours. Counts are kept per
-    (h, day, reason); readers sum them per (day, reason).
+    Rejects are appended once per seq to a log partitioned by arrival day.
+    The counts of the hours a batch touches are recounted from the log (only
+    those hours are read) and replaced; counts are kept per (day, hour,
+    reason) and readers sum them per (day, reason). They always equal the
+    log, also after a retried batch.
     """
+    counts_schema = StructType([StructField("reason", StringType()), StructField(HOUR_COLUMN, LongType()),
+                                StructField("n", LongType()), StructField("day", DateType())])
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         _, rejects = split_batch(batch.select("seq", "value", "record_ts"))
         rejects = rejects.withColumn(HOUR_COLUMN, _hour_of("record_ts")).persist()
-        hours = sinks.batch_partitions(rejects, HOUR_COLUMN)
-        sinks.append_new(spark, rejects, reject_log, key="seq", part=HOUR_COLUMN, prune="record_ts")
-        if hours:
-            log = spark.read.schema(rejects.schema).parquet(reject_log).where(F.col(HOUR_COLUMN).isin(hours))
-            counts = log.groupBy(HOUR_COLUMN, "day", "reason").agg(F.count(F.lit(1)).alias("n"))
-            counts.select("day", "reason", "n", HOUR_COLUMN).write.mode("overwrite").partitionBy(HOUR_COLUMN).parquet(counts_path)
+        days, ranges = sinks.days_and_hours(rejects, "day", "record_ts")
+        sinks.append_new(spark, rejects, reject_log, key="seq", part="day", prune="record_ts")
+        if days:
+            _recount(spark, reject_log, rejects.schema, counts_path, counts_schema, "day", "record_ts",
+                     days, ranges, ("reason",))
         rejects.unpersist()
     return _start(records, handle, checkpoint, trigger or ONE_MINUTE)
 
@@ -178,21 +205,24 @@ def count_keys(records: DataFrame, keys_path: str, counts_path: str, checkpoint:
                trigger: dict | None = None) -> StreamingQuery:
     """Keep the number of distinct (currency, event_time) keys current.
 
-    New keys are appended to a key set partitioned by hour of event_time
-    (``h``); the counts of the hours a batch touches are recounted from it and
-    replaced, so they always equal the key set, also after a retried batch,
-    and a batch reads only its own hours. The table count is their sum.
+    New keys are appended to a key set partitioned by dt. The counts of the
+    hours a batch touches are recounted from it (only those hours are read)
+    and replaced; the table count is the sum of all counts, which always
+    equals the key set, also after a retried batch.
     """
+    counts_schema = StructType([StructField(HOUR_COLUMN, LongType()), StructField("n", LongType()),
+                                StructField("dt", DateType())])
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        keys = I.project_ticks_all_copies(batch).select("currency", "event_time", _hour_of("event_time").alias(HOUR_COLUMN))
+        keys = I.project_ticks_all_copies(batch).select(
+            "currency", "event_time", _hour_of("event_time").alias(HOUR_COLUMN), F.to_date("event_time").alias("dt"))
         keys = keys.distinct().persist()
-        hours = sinks.batch_partitions(keys, HOUR_COLUMN)
-        sinks.append_new(spark, keys, keys_path, key=("currency", "event_time"), part=HOUR_COLUMN, prune="event_time")
-        if hours:
-            known = spark.read.schema(keys.schema).parquet(keys_path).where(F.col(HOUR_COLUMN).isin(hours))
-            counts = known.groupBy(HOUR_COLUMN).agg(F.count(F.lit(1)).alias("n"))
-            counts.select("n", HOUR_COLUMN).write.mode("overwrite").partitionBy(HOUR_COLUMN).parquet(counts_path)
+        days, ranges = sinks.days_and_hours(keys, "dt", "event_time")
+        sinks.append_new(spark, keys, keys_path, key=("currency", "event_time"), part="dt", prune="event_time")
+        if days:
+            _recount(spark, keys_path, keys.schema, counts_path, counts_schema, "dt", "event_time",
+                     days, ranges, ())
         keys.unpersist()
     return _start(records, handle, checkpoint, trigger or ONE_MINUTE)
 

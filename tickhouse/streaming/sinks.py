@@ -58,8 +58,9 @@ def _in_ranges(column: str, ranges: list[tuple[int, int]]):
     return cond
 
 
-def _existing(spark: SparkSession, path: str, part: str, days: list, schema,
-              prune: str | None = None, ranges: list | None = None) -> DataFrame | None:
+def existing_rows(spark: SparkSession, path: str, part: str, days: list, schema,
+                  prune: str | None = None, ranges: list | None = None) -> DataFrame | None:
+    """Stored rows of the given partitions (and, with ``prune``, of the given time ranges); None if no sink yet."""
     if not path_exists(spark, path):
         return None
     stored = spark.read.schema(schema).parquet(path)
@@ -90,7 +91,7 @@ def append_new(spark: SparkSession, batch: DataFrame, path: str, key="seq", part
         days, ranges = days_and_hours(deduped, part, prune)
     else:
         days, ranges = batch_partitions(deduped, part), None
-    stored = _existing(spark, path, part, days, deduped.schema, prune, ranges)
+    stored = existing_rows(spark, path, part, days, deduped.schema, prune, ranges)
     fresh = deduped if stored is None else deduped.join(stored.select(part, *keys), [part, *keys], "left_anti")
     rebalanced(fresh, part).write.mode("append").partitionBy(part).parquet(path)
     deduped.unpersist()
@@ -104,7 +105,7 @@ def merge_partitions(spark: SparkSession, batch: DataFrame, path: str, merge, pa
     new files and swaps in only the partitions the batch carries.
     """
     days = batch_partitions(batch, part)
-    stored = _existing(spark, path, part, days, batch.schema)
+    stored = existing_rows(spark, path, part, days, batch.schema)
     combined = batch if stored is None else stored.unionByName(batch)
     merged = merge(combined).select(*batch.columns)
     rebalanced(merged, part).write.mode("overwrite").partitionBy(part).parquet(path)
