@@ -41,6 +41,8 @@ def union_feeds(*feeds: DataFrame) -> DataFrame:
     not build (and re-analyse) one ever-deeper chain of unions.
     """
     level = list(feeds)
+    if not level:
+        raise ValueError("union_feeds needs at least one feed")
     while len(level) > 1:
         pairs = [level[i:i + 2] for i in range(0, len(level), 2)]
         level = [reduce(lambda a, b: a.unionByName(b), pair) for pair in pairs]
