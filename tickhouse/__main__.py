@@ -26,6 +26,7 @@ def _value(text: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, run the named report or job, and write its rows."""
     parser = argparse.ArgumentParser(prog="tickhouse", description="Run one tickhouse report or job.")
     parser.add_argument("query", help="module.function under tickhouse.plans, e.g. store_reports.current_quote")
     parser.add_argument("base", help="folder holding the landed tables as <name>.parquet")

@@ -36,8 +36,10 @@ def bytes_to_double(value) -> Column:
 
 
 def text_to_bytes(text) -> Column:
+    """UTF-8 bytes of a text."""
     return F.encode(_col(text), "UTF-8")
 
 
 def bytes_to_text(value) -> Column:
+    """Text of UTF-8 bytes."""
     return F.decode(_col(value), "UTF-8")

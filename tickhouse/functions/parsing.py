@@ -43,6 +43,7 @@ def split_line(value, limit: int = -1) -> Column:
 
 
 def is_finite(x) -> Column:
+    """True for a number that is neither NaN nor infinite (NULL stays NULL)."""
     x = _col(x)
     return ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
 
@@ -54,6 +55,7 @@ def decimal_value(text) -> Column:
 
 
 def finite_or_null(x) -> Column:
+    """The value when finite, else NULL."""
     x = _col(x)
     return F.when(is_finite(x), x)
 

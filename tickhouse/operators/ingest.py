@@ -95,4 +95,5 @@ def with_row_key(ticks: DataFrame) -> DataFrame:
 
 
 def with_day(ticks: DataFrame, column: str = "event_time", name: str = "dt") -> DataFrame:
+    """Add the UTC date of a time column."""
     return ticks.withColumn(name, F.to_date(F.col(column)))

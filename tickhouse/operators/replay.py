@@ -23,6 +23,7 @@ MAX_POLLS = 1_000_000
 
 
 def poll_count(start: dt.datetime, end: dt.datetime, every_minutes: int) -> int:
+    """The number of polls between start (excluded) and end (included)."""
     return int((end - start).total_seconds() // (every_minutes * 60))
 
 

@@ -19,14 +19,17 @@ RENDER = r"regexp_replace(strftime({e}, '%Y-%m-%dT%H:%M:%S.%g'), '(:00)?\.000$',
 
 
 def time_of(t: str) -> str:
+    """SQL for the millisecond timestamp of a valid time text, else NULL."""
     return TIME_OF.format(t=t)
 
 
 def price_of(p: str) -> str:
+    """SQL for the finite double of a decimal text, else NULL."""
     return PRICE_OF.format(p=p)
 
 
 def render(e: str) -> str:
+    """SQL for the shortest ISO text of a millisecond timestamp."""
     return RENDER.format(e=e)
 
 
@@ -88,5 +91,6 @@ DIRECTION = "CASE WHEN {x} > 0 THEN 'up' WHEN {x} <= 0 THEN 'down' END"
 
 
 def change_cols(first: str = "first_price", current: str = "current_price") -> str:
+    """SQL select items for change_pct and direction of a quote."""
     raw = CHANGE_RAW.format(f=first, c=current)
     return f"{ROUND4.format(x=raw)} AS change_pct, {DIRECTION.format(x=raw)} AS direction"

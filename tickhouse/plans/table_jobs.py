@@ -205,6 +205,7 @@ def create_keyed_table(spark: SparkSession, name: str) -> None:
 
 
 def create_quarantine(spark: SparkSession, name: str) -> None:
+    """An empty quarantine table for rejected topic lines: seq, value, reason."""
     empty = spark.createDataFrame([], "seq bigint, value string, reason string")
     empty.write.mode("overwrite").format("parquet").saveAsTable(name)
 

@@ -60,6 +60,7 @@ TICK_PROJECT_SQL = f"WITH {S.TOPIC_TICKS} SELECT seq, currency, price, ts, event
 
 
 def tick_rejects_frame(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected records with their reason, one per seq (not yet written)."""
     return I.reject_lines(_records(spark, base))
 
 
@@ -262,6 +263,7 @@ FROM scanned WHERE epoch_us(prior_max) - epoch_us(event_time) > 60000000"""
 
 
 def reject_summary_frame(spark: SparkSession, base: str) -> DataFrame:
+    """Rejects counted per arrival day and reason, with the first example (not yet written)."""
     rejects = I.reject_lines(_records(spark, base), keep=("record_ts",))
     return rejects.groupBy(F.to_date("record_ts").alias("day"), "reason").agg(
         F.count(F.lit(1)).alias("n"), F.min("seq").alias("example_seq"), F.min_by("value", "seq").alias("example"))

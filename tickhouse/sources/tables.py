@@ -9,6 +9,7 @@ from tickhouse.session import configure
 
 
 def table_path(base: str, name: str) -> str:
+    """The file or folder of a landed table under ``base``."""
     return f"{base.rstrip('/')}/{name}.parquet"
 
 

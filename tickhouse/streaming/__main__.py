@@ -52,6 +52,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, start the named streaming job, and wait for it."""
     args = _parser().parse_args(argv)
     builder = SparkSession.builder.appName(f"tickhouse {args.job}").config("spark.ui.enabled", "false")
     spark = configure(builder.getOrCreate())

@@ -40,6 +40,7 @@ def hour_ranges(batch: DataFrame, column: str) -> list[tuple[int, int]]:
 
 
 def merge_hours(starts) -> list[tuple[int, int]]:
+    """Merge hour start times (microseconds) into [start, end) ranges of consecutive hours."""
     hours = sorted({h for h in starts if h is not None})
     merged: list[tuple[int, int]] = []
     for h in hours:
