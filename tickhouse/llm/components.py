@@ -36,7 +36,8 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     checkpoint_root(links.sparkSession)
     edges = (links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
              .where(F.col(left).isNotNull() & F.col(right).isNotNull() & (F.col("high") > F.col("low")))
-             .distinct().checkpoint())
+             .distinct())
+    edges = _small_star(edges).checkpoint()
     state = None
     while True:
         mark = edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(20,0)"))).first()

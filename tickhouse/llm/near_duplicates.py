@@ -184,14 +184,16 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     # Pairs that a star leaves open: texts unlike the hub with each other, and
     # with those alike to it if they are near enough to the hub themselves.
-    open_buckets = members.join(stars, ["hub", "other"])
-    apart = open_buckets.where(F.col("similarity") < SIMILARITY).select(
-        "key", F.col("other").alias("a"), F.col("similarity").alias("sa"))
-    rest = open_buckets.select("key", F.col("other").alias("b"), F.col("similarity").alias("sb"))
+    # Texts that other stars have connected need no further comparison.
+    alike = F.col("similarity") >= SIMILARITY
+    joined = stored(connected_components(stars.where(alike), "hub", "other"), "star-groups").withColumnRenamed("node", "other")
+    buckets = members.join(stars, ["hub", "other"]).join(joined, "other", "left").withColumn("component", F.coalesce("component", "other"))
+    apart = buckets.where(~alike).select("key", F.col("other").alias("a"), F.col("similarity").alias("sa"), F.col("component").alias("ca"))
+    rest = buckets.select("key", F.col("other").alias("b"), F.col("similarity").alias("sb"), F.col("component").alias("cb"))
     could = F.when(F.col("sb") >= SIMILARITY, F.col("sa") >= F.col("sb") - (1 - SIMILARITY)).otherwise(F.col("a") < F.col("b"))
-    across = apart.join(rest, "key").where(could).select(
+    across = apart.join(rest, "key").where("ca != cb").where(could).select(
         F.least("a", "b").alias("hub"), F.greatest("a", "b").alias("other")).distinct()
-    links = stars.unionByName(_verified(across, texts)).where(F.col("similarity") >= SIMILARITY)
+    links = stars.unionByName(_verified(across, texts)).where(alike)
 
     copies = sketched.join(distinct.select("text_key", "first"), "text_key").select("id", "first")
     groups = connected_components(links.select("hub", "other").union(copies), "hub", "other")
