@@ -10,7 +10,7 @@ by a banded alignment of the two label sequences:
     similarity = aligned / (shingles of both - aligned)
 
 One minus this similarity is a metric. That lets a bucket of texts with equal
-sketches be compared with its first text only: texts that are alike to it form
+sketches be compared with one of its texts only, the hub: texts alike to it form
 a star, and the triangle inequality shows which other pairs could still be
 similar. Thousands of copies therefore cost one comparison each.
 """
@@ -175,8 +175,13 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     distinct = stored(sketched.where("text_key IS NOT NULL AND id IS NOT NULL").groupBy("text_key")
                       .agg(F.min("id").alias("first"), F.any_value("keys").alias("keys")), "distinct-texts")
     placed = distinct.select(F.col("first").alias("other"), F.explode("keys").alias("key"))
-    hubs = placed.groupBy("key").agg(F.min("other").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = stored(placed.join(hubs, "key").where("other != hub"), "buckets")
+    sizes = placed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    shared = stored(placed.join(sizes, "key"), "buckets")
+    # The text that copies were made from agrees with more of them than they do
+    # with each other, so the text that meets most others is a bucket's hub.
+    ranked = shared.join(shared.groupBy("other").agg(F.sum("n").alias("met")), "other")
+    hubs = ranked.groupBy("key").agg(F.max_by("other", F.struct("met", -F.col("other"))).alias("hub"))
+    members = stored(shared.select("key", "other").join(hubs, "key").where("other != hub"), "stars")
 
     involved = members.select("other").union(members.select("hub")).distinct().withColumnRenamed("other", "id")
     texts = stored(lookup_join(rows.where("text IS NOT NULL"), involved, "id"), "candidate-texts")
