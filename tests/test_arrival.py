@@ -7,7 +7,7 @@ import datetime as dt
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tickhouse.operators.arrival import prior_max, range_splits
+from tickhouse.operators.arrival import prior_max
 
 BASE = dt.datetime(2025, 3, 4)
 
@@ -25,20 +25,10 @@ def _brute(rows):
 
 
 @settings(max_examples=20, deadline=None)
-@given(rows_strategy, st.sampled_from([1, 3, 4096]))
-def test_prior_max_matches_brute_force(spark, rows, ranges):
+@given(rows_strategy, st.sampled_from([1, 30, 4096]))
+def test_prior_max_matches_brute_force(spark, rows, width):
     frame = spark.createDataFrame(
         [(seq * 7 + 100, c, BASE + dt.timedelta(seconds=t)) for seq, (c, t) in enumerate(rows)],
         "seq bigint, currency string, event_time timestamp")
-    splits = range_splits(frame.select("seq"), min_ranges=ranges, rows_per_range=5)
-    got = {(r.seq - 100) // 7: r.prior_max for r in prior_max(frame, splits=splits).collect()}
+    got = {(r.seq - 100) // 7: r.prior_max for r in prior_max(frame, width=width).collect()}
     assert got == _brute(rows)
-
-
-def test_ranges_hold_about_equal_rows_under_a_burst(spark):
-    # Offsets made up for the test: a third of them in one narrow burst.
-    seqs = list(range(0, 2_000_000, 1000)) + list(range(5_000_000, 5_001_000))
-    frame = spark.createDataFrame([(s,) for s in seqs], "seq bigint")
-    splits = range_splits(frame, min_ranges=10)
-    counts = [sum(1 for s in seqs if lo <= s < hi) for lo, hi in zip(splits, splits[1:])]
-    assert len(counts) >= 9 and max(counts) <= 2 * len(seqs) / 10

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -12,7 +15,9 @@ from tickhouse.operators import feed as FD
 from tickhouse.operators import ingest as I
 from tickhouse.operators import keyed as K
 from tickhouse.operators import quotes as Q
+from tickhouse.plans import stream_jobs
 from tickhouse.session import work_path
+from tickhouse.sources import topic as TP
 from tickhouse.sources.tables import read_table
 from tickhouse.streaming import jobs as J
 
@@ -96,21 +101,60 @@ def test_feed_publish_equals_batch_producer(spark):
     assert _rows(got, ["seq", "key", "value"]) == _rows(want, ["seq", "key", "value"])
 
 
-def test_subscribe_latest_skips_present_records(spark):
-    records = read_table(spark, _base(), "wire_records")
+def test_latest_skips_what_was_there_first_even_after_a_failed_start(spark):
     source, root = work_path(spark, "topic-latest"), work_path(spark, "sub")
-    middle = int(records.approxQuantile("seq", [0.5], 0.0)[0])
-    present = records.where(F.col("seq") <= middle)
-    later = records.where(F.col("seq") > middle)
-    present.write.parquet(source)
-    stream = spark.readStream.schema(schemas.WIRE_RECORDS).parquet(source)
-    J.subscribe(spark, stream, f"{root}/out", f"{root}/cp", "latest", middle, DRAIN).awaitTermination()
-    later.write.mode("append").parquet(source)
-    stream = spark.readStream.schema(schemas.WIRE_RECORDS).parquet(source)
-    J.subscribe(spark, stream, f"{root}/out", f"{root}/cp", "latest", None, DRAIN).awaitTermination()
-    got = spark.read.parquet(f"{root}/out").select("seq")
-    assert got.count() == later.select("seq").distinct().count() > 0
-    assert got.where(F.col("seq") <= middle).count() == 0
+    row = "seq bigint, topic_partition int, key string, value string, record_ts timestamp"
+    at = dt.datetime(2025, 3, 4)
+
+    def land(*seqs):
+        spark.createDataFrame([(s, 0, "btc", "x", at) for s in seqs], row).write.mode("append").parquet(source)
+
+    def stream():
+        records = spark.readStream.schema(schemas.WIRE_RECORDS).parquet(source)
+        return TP.skip_present(records, spark.read.schema(schemas.WIRE_RECORDS).parquet(source), f"{root}/cp")
+
+    land(10, 11)
+    stream()  # started, but stopped before its first batch
+    land(3, 12)  # one of them with a smaller seq than what was there
+    J.subscribe(stream(), f"{root}/out", f"{root}/cp", DRAIN).awaitTermination()
+    land(4)
+    J.subscribe(stream(), f"{root}/out", f"{root}/cp", DRAIN).awaitTermination()
+    assert sorted(r.seq for r in spark.read.parquet(f"{root}/out").collect()) == [3, 4, 12]
+
+
+def test_a_table_landed_as_a_folder_streams_whole(spark):
+    base = work_path(spark, "landed-folder")
+    records = read_table(spark, _base(), "wire_records")
+    records.repartition(3).write.parquet(f"{base}/wire_records.parquet")
+    assert stream_jobs.stream_ingest(spark, base).count() == stream_jobs.stream_ingest(spark, _base()).count() > 0
+    assert stream_jobs.topic_stream(spark, base, "earliest").count() == records.select("seq").distinct().count()
+
+
+def test_upsert_keeps_other_hours_in_a_session_with_static_overwrite(spark):
+    source, root = work_path(spark, "three-days"), work_path(spark, "upsert")
+    row = "seq bigint, topic_partition int, key string, value string, record_ts timestamp"
+    fresh = spark.newSession()
+    for day in (4, 5, 6):
+        line = f"2025-03-0{day}T10:00:00.000 btc {day}"
+        fresh.createDataFrame([(day, 0, "btc", line, dt.datetime(2025, 3, day))], row).coalesce(1).write.mode("append").parquet(source)
+        records = fresh.readStream.schema(schemas.WIRE_RECORDS).parquet(source)
+        fresh.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+        J.upsert(records, f"{root}/table", f"{root}/cp", DRAIN).awaitTermination()
+    assert sorted(r.price for r in fresh.read.parquet(f"{root}/table").collect()) == [4.0, 5.0, 6.0]
+
+
+def test_a_missing_quote_state_stops_the_stream(spark):
+    source, root = work_path(spark, "lost-state-topic"), work_path(spark, "lost-state")
+    read_table(spark, _base(), "wire_records").limit(50).coalesce(1).write.parquet(source)
+
+    def run(state):
+        stream = spark.readStream.schema(schemas.WIRE_RECORDS).parquet(source)
+        J.quote(stream, 1, f"{root}/quotes", state, f"{root}/cp", DRAIN).awaitTermination()
+
+    run(f"{root}/state")
+    read_table(spark, _base(), "wire_records").limit(60).coalesce(1).write.mode("append").parquet(source)
+    with pytest.raises(StreamingQueryException, match="state of the batch before is missing"):
+        run(f"{root}/elsewhere")
 
 
 def test_quote_state_keeps_only_recent_versions(spark):

@@ -16,7 +16,7 @@ def test_kafka_records_map_to_topic_records(spark):
     frame = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset bigint, "
                                         "timestamp timestamp, timestampType int")
     got = [tuple(r) for r in TP._from_kafka(frame).collect()]
-    assert got == [(7, "btc", "2025-03-04T10:00:01 btc 5", T0), (8, None, None, T0)]
+    assert got == [(7 << 16, "btc", "2025-03-04T10:00:01 btc 5", T0), ((8 << 16) + 1, None, None, T0)]
 
 
 def test_folder_topic_keeps_every_record_once(spark):

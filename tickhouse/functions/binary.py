@@ -41,5 +41,5 @@ def text_to_bytes(text) -> Column:
 
 
 def bytes_to_text(value) -> Column:
-    """Text of UTF-8 bytes."""
-    return F.decode(_col(value), "UTF-8")
+    """Text of UTF-8 bytes; NULL if they are no valid UTF-8."""
+    return F.try_validate_utf8(_col(value).cast("string"))

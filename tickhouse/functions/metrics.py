@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickhouse.functions.parsing import finite_or_null
+
 # Smallest double step above 1, added before rounding so that halves round
 # towards plus infinity even after a tiny representation error.
 EPSILON = 2.220446049250313e-16
@@ -24,18 +26,17 @@ def _col(c) -> Column:
 
 
 def change_raw(first_price, current_price) -> Column:
-    """(current - first) / first * 100; NULL when the first price is zero."""
+    """(current - first) / first * 100; NULL when the first price is zero or the result is no finite number."""
     first, current = _col(first_price), _col(current_price)
-    return F.try_divide(current - first, first) * F.lit(100.0)
+    return finite_or_null(F.try_divide(current - first, first) * F.lit(100.0))
 
 
 def round_half_up(x, places: int = 4) -> Column:
     """Round to ``places`` decimals with halves going towards plus infinity."""
     scale = float(10 ** places)
     scaled = (_col(x) + F.lit(EPSILON)) * F.lit(scale) + F.lit(0.5)
-    # Doubles this large are whole numbers already; floor would overflow a long.
-    floored = F.when(F.abs(scaled) < F.lit(1e15), F.floor(scaled).cast("double")).otherwise(scaled)
-    return floored / F.lit(scale)
+    # Doubles this large have no more decimals; floor would overflow a long.
+    return F.when(F.abs(scaled) < F.lit(1e15), F.floor(scaled).cast("double") / F.lit(scale)).otherwise(_col(x))
 
 
 def direction(raw) -> Column:

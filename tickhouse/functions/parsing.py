@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 # A time token: date, 'T', hours and minutes, then optional seconds with an
 # optional 1-9 digit fraction. Zones and other separators are not accepted.
-TIME_TEXT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?$"
+TIME_TEXT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?\z"
 
 # A price token: a number in decimal notation with optional sign, point and
 # exponent. Words such as NaN or Infinity, grouping commas and hex fail.
-DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+# Both end in \z, because $ also matches before a final line break.
+DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 # Rendered tick times: milliseconds, with a zero fraction dropped and then
 # zero seconds dropped, as ISO local date-time text prints them.

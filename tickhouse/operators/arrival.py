@@ -2,51 +2,28 @@
 
 A window partitioned by symbol alone would move all of a hot symbol's ticks
 into one task. The running maximum here is a segmented scan instead: seq is
-cut into ranges holding about the same number of rows (quantile boundaries),
-each (symbol, range) is scanned in its own task, and the maxima of earlier
+cut into ranges of a fixed width, which bounds their rows because no seq
+repeats, each (symbol, range) is scanned in its own task, and the maxima of earlier
 ranges come from a small per-(symbol, range) summary.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MIN_SEQ_RANGES = 64
-ROWS_PER_RANGE = 1_000_000
-
-
-def range_splits(offsets: DataFrame, column: str = "seq", min_ranges: int = MIN_SEQ_RANGES,
-                 rows_per_range: int = ROWS_PER_RANGE) -> list[float]:
-    """Strictly increasing boundaries that cut ``column`` into ranges of about equal row counts.
-
-    The number of ranges grows with the row count (at least ``min_ranges``), so
-    a range holds about ``rows_per_range`` rows whatever the input size, and a
-    burst of offsets cannot pile up in one range. Only the boundaries (one
-    number per range) reach the driver.
-    """
-    n = offsets.count()
-    ranges = max(min_ranges, -(-n // rows_per_range))
-    probabilities = [i / ranges for i in range(1, ranges)]
-    cuts = offsets.approxQuantile(column, probabilities, 1.0 / (4 * ranges)) if n and probabilities else []
-    # The bucketizer needs one finite boundary at least; any boundary keeps results exact.
-    finite = sorted({float(c) for c in cuts}) or [0.0]
-    return [float("-inf"), *finite, float("inf")]
+RANGE_WIDTH = 1_000_000
 
 
 def prior_max(ticks: DataFrame, value: str = "event_time", order: str = "seq", by: str = "currency",
-              splits: list[float] | None = None) -> DataFrame:
+              width: int = RANGE_WIDTH) -> DataFrame:
     """Add ``prior_max``: the largest ``value`` among rows of the same ``by`` with a smaller ``order``.
 
-    ``order`` should be unique per row (remove copies first); rows without an
-    earlier row get NULL. ``splits`` are range boundaries from
-    :func:`range_splits`, computed on ``ticks`` when not given; any
-    boundaries keep the result exact, balanced ones keep the tasks even.
+    ``order`` is a whole number that no two rows share (remove copies first), so
+    a range of ``width`` numbers holds at most that many rows. Rows without an
+    earlier row get NULL.
     """
-    splits = range_splits(ticks.select(order), order) if splits is None else splits
-    bucketizer = Bucketizer(splits=splits, inputCol="_order", outputCol="_range")
-    ranged = bucketizer.transform(ticks.withColumn("_order", F.col(order).cast("double"))).drop("_order")
+    ranged = ticks.withColumn("_range", F.floor(F.col(order) / F.lit(width)))
 
     # Per (symbol, range) maxima combine map-side, so this shuffle is small.
     summary = ranged.groupBy(by, "_range").agg(F.max(value).alias("_range_max"))

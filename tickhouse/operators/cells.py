@@ -57,12 +57,14 @@ def validate_cells(cells: DataFrame) -> DataFrame:
 
     Issues: missing_currency, missing_datetime, missing_price, bad_price_bytes
     (newest price not 8 bytes), old_versions (a qualifier with more than one
-    version) and key_mismatch (row key differs from currency + '_' + datetime).
+    version) and key_mismatch (row key differs from currency + '_' + datetime,
+    or one of them is no valid UTF-8).
     """
     price_cells = cells.where(F.col("family") == FAMILY)
     versions = price_cells.groupBy("row_key", "qualifier").agg(F.count_distinct("version").alias("n"))
     multi = versions.groupBy("row_key").agg(F.max("n").alias("max_versions"))
-    newest = newest_cells(price_cells).join(multi, "row_key")
+    # A key whose cells all have other qualifiers lacks all three.
+    newest = multi.join(newest_cells(price_cells), "row_key", "left")
     currency = B.bytes_to_text("currency.value")
     datetime = B.bytes_to_text("datetime.value")
     issues = F.array(
@@ -72,7 +74,7 @@ def validate_cells(cells: DataFrame) -> DataFrame:
         F.when(F.col("price").isNotNull() & (F.octet_length("price.value") != 8), F.lit("bad_price_bytes")),
         F.when(F.col("max_versions") > 1, F.lit("old_versions")),
         F.when(F.col("currency").isNotNull() & F.col("datetime").isNotNull()
-               & (F.col("row_key") != F.concat(currency, F.lit("_"), datetime)), F.lit("key_mismatch")),
+               & ~F.col("row_key").eqNullSafe(F.concat(currency, F.lit("_"), datetime)), F.lit("key_mismatch")),
     )
     listed = newest.select("row_key", F.explode(issues).alias("issue"))
     return listed.where(F.col("issue").isNotNull())

@@ -25,6 +25,9 @@ from tickhouse.functions import metrics as M
 from tickhouse.functions import parsing as P
 from tickhouse.functions.bind import bind
 
+# The start of year 1. A window that reaches further back holds every tick.
+EARLIEST_S = -62_135_596_800
+
 LOOKBACK_BOARD = (1, 5, 15, 30, 60)
 
 
@@ -172,6 +175,12 @@ def symbol_ends(ticks: DataFrame, order: str = "id") -> DataFrame:
     return quotes_of(ticks, order).select("currency", "first_price", "current_price")
 
 
+def opening_prices(ticks: DataFrame) -> DataFrame:
+    """Per currency: the price of its earliest tick; of several at that time, the one with the largest id."""
+    earliest = F.max(F.struct((-F.unix_micros("event_time")).alias("before"), "id", "price")).alias("tick")
+    return ticks.groupBy("currency").agg(earliest).select("currency", F.col("tick.price").alias("first_price"))
+
+
 def latest_ticks(ticks: DataFrame, order: str = "id") -> DataFrame:
     """Each currency's newest tick (ties: the larger ``order`` value)."""
     cols = [c for c in ticks.columns if c not in ("currency", "event_time", order)]
@@ -179,36 +188,42 @@ def latest_ticks(ticks: DataFrame, order: str = "id") -> DataFrame:
     return newest.select("currency", "t.*")
 
 
-def stored_anchor_seconds(table: DataFrame) -> int | None:
-    """Whole epoch seconds of the newest tick of a keyed table partitioned by ``dt``.
+def stored_anchor_seconds(table: DataFrame, part: str = "dt") -> int | None:
+    """Whole epoch seconds of the newest tick of a keyed table partitioned by day or hour.
 
-    The newest day holds the newest tick, so only that partition's
-    ``event_time`` column is read. Two single-value actions run on the driver.
+    The newest partition holds the newest tick, so only its ``event_time``
+    column is read. Two single-value actions run on the driver.
     """
-    newest_day = table.agg(F.max("dt")).collect()[0][0]
-    if newest_day is None:
+    newest_part = table.agg(F.max(part)).collect()[0][0]
+    if newest_part is None:
         return None
-    newest = table.where(F.col("dt") == F.lit(newest_day)).agg(F.unix_seconds(F.max("event_time")))
+    newest = table.where(F.col(part) == F.lit(newest_part)).agg(F.unix_seconds(F.max("event_time")))
     return newest.collect()[0][0]
 
 
-def stored_window(table: DataFrame, minutes: int = 1) -> DataFrame:
+def stored_window(table: DataFrame, minutes: int = 1, currency: str | None = None, part: str = "dt") -> DataFrame:
     """Ticks of a stored keyed table within N minutes of its anchor, with literal bounds.
 
-    ``dt >= day(lower)`` prunes partitions and ``event_time >= lower`` is
+    ``part`` is the partition column: the day ``dt``, or the hour since the epoch
+    that the streaming upsert writes. Its lower bound prunes partitions and ``event_time >= lower`` is
     pushed to the Parquet scan, so a quote reads the last day or two, not
     the whole history.
     """
-    anchor_s = stored_anchor_seconds(table)
+    anchor_s = stored_anchor_seconds(table, part)
     if anchor_s is None:
         return table.where(F.lit(False))
-    lower = F.timestamp_seconds(F.lit(anchor_s - 60 * minutes))
-    return table.where((F.col("dt") >= F.to_date(lower)) & (F.col("event_time") >= lower))
+    window = table if currency is None else table.where(F.col("currency") == F.lit(currency))
+    lower_s = anchor_s - 60 * minutes
+    if lower_s < EARLIEST_S:
+        return window
+    lower = F.timestamp_seconds(F.lit(lower_s))
+    first_part = F.to_date(lower) if part == "dt" else F.lit(lower_s // 3600)
+    return window.where((F.col(part) >= first_part) & (F.col("event_time") >= lower))
 
 
-def stored_quote(table: DataFrame, minutes: int = 1) -> DataFrame:
-    """Each symbol's quote over a stored keyed table (one row per key, seq kept)."""
-    return quotes_of(stored_window(table, minutes), order="seq")
+def stored_quote(table: DataFrame, minutes: int = 1, currency: str | None = None, part: str = "dt") -> DataFrame:
+    """Each symbol's quote (or only ``currency``'s) over a stored keyed table (one row per key, seq kept)."""
+    return quotes_of(stored_window(table, minutes, currency, part), order="seq")
 
 
 def _minute_text(epoch_s: int) -> str:
@@ -235,7 +250,8 @@ def store_window(store: DataFrame, minutes: int = 1, currency: str | None = None
     if anchor_s is None:
         return store_ticks(store).where(F.lit(False))
     lower_s = anchor_s - 60 * minutes
-    narrowed = store.where(F.col("ts") >= F.lit(_minute_text(lower_s)))
-    if currency is not None:
-        narrowed = narrowed.where(F.col("currency") == F.lit(currency))
+    narrowed = store if currency is None else store.where(F.col("currency") == F.lit(currency))
+    if lower_s < EARLIEST_S:
+        return store_ticks(narrowed)
+    narrowed = narrowed.where(F.col("ts") >= F.lit(_minute_text(lower_s)))
     return store_ticks(narrowed).where(F.col("event_time") >= F.timestamp_seconds(F.lit(lower_s)))

@@ -59,18 +59,19 @@ def register_external(spark: SparkSession, name: str, path: str, schema_ddl: str
 
 
 def _touched(existing: DataFrame, batch: DataFrame, part: str) -> DataFrame:
-    days = batch.select(part).distinct()
-    return existing.join(days, existing[part].eqNullSafe(days[part]), "left_semi")
+    """Stored rows of the batch's days, as literal values that prune the other partitions."""
+    days = [r[0] for r in batch.select(part).distinct().collect()]
+    return existing.where(F.col(part).isin([d for d in days if d is not None]) | (F.col(part).isNull() & F.lit(None in days)))
 
 
 def upsert_by_seq(spark: SparkSession, name: str, batch: DataFrame, part: str = "dt") -> None:
-    """Merge a batch of keyed ticks into ``name``: per (currency, event_time) the highest seq wins.
+    """Merge a batch of ticks, keys resolved or not, into ``name``: per (currency, event_time) the highest seq wins.
 
     id, ts and dt derive from the key, so the merge is the hash-aggregated
     last-write-wins over the stored rows of the touched days plus the batch.
     Replaying a batch, or an older one, leaves the table unchanged.
     """
-    existing = spark.table(name)
+    existing = configure(spark).table(name)
     ticks = ["currency", "event_time", "price", "seq"]
     merged = _touched(existing, batch, part).select(*ticks).unionByName(batch.select(*ticks))
     rebalanced(keyed_rows(merged).select(*existing.columns), part).write.mode("overwrite").insertInto(name)
@@ -78,7 +79,7 @@ def upsert_by_seq(spark: SparkSession, name: str, batch: DataFrame, part: str =
 
 def upsert_by_id(spark: SparkSession, name: str, batch: DataFrame, part: str = "key_day") -> None:
     """Merge rows into ``name`` by ``id``: a batch row replaces the stored row of its id."""
-    existing = spark.table(name)
+    existing = configure(spark).table(name)
     batch = batch.select(*existing.columns)
     kept = _touched(existing, batch, part).join(batch.select("id"), "id", "left_anti")
     rows = kept.unionByName(batch).select(*existing.columns)

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickhouse.functions.parsing import parse_time
+from tickhouse.operators import arrival as A
 from tickhouse.operators import quotes as Q
+from tickhouse.operators.joins import lookup_join
 from tickhouse.plans import sql_parts as S
 from tickhouse.sources.tables import read_table
 
@@ -94,14 +96,13 @@ SYMBOL_FILTER_SQL = "SELECT id, currency, price, ts FROM tick_store WHERE curren
 def first_price(spark: SparkSession, base: str) -> DataFrame:
     """Every store tick with the price of its symbol's earliest tick."""
     ticks = _store_ticks(spark, base)
-    ends = Q.symbol_ends(ticks).select("currency", "first_price")
-    return ticks.join(ends, "currency").select("id", "currency", "price", "ts", "first_price")
+    return lookup_join(ticks, Q.opening_prices(ticks).persist(), "currency").select("id", "currency", "price", "ts", "first_price")
 
 
 FIRST_PRICE_SQL = f"""
 WITH {S.STORE_TICKS}
 SELECT id, currency, price, ts,
-       first_value(price) OVER (PARTITION BY currency ORDER BY event_time, id) AS first_price
+       first_value(price) OVER (PARTITION BY currency ORDER BY event_time, id DESC) AS first_price
 FROM store_ticks"""
 
 
@@ -109,7 +110,7 @@ def last_price(spark: SparkSession, base: str) -> DataFrame:
     """Every store tick with the price of its symbol's latest tick."""
     ticks = _store_ticks(spark, base)
     ends = Q.symbol_ends(ticks).select("currency", "current_price")
-    return ticks.join(ends, "currency").select("id", "currency", "price", "ts", "current_price")
+    return lookup_join(ticks, ends.persist(), "currency").select("id", "currency", "price", "ts", "current_price")
 
 
 LAST_PRICE_SQL = f"""
@@ -276,3 +277,54 @@ def table_preview(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
 
 
 TABLE_PREVIEW_SQL = "SELECT id, currency, price, ts FROM tick_store ORDER BY id LIMIT 20"
+
+
+SPAN_START, SPAN_END = "2025-03-03 00:00:00", "2025-03-17 00:00:00"
+_HOUR_MICROS = 3_600_000_000
+
+
+def quote_gaps(spark: SparkSession, base: str, k: int = 3, start: str = SPAN_START, end: str = SPAN_END) -> DataFrame:
+    """Each symbol's k longest stretches without a tick between ``start`` and ``end`` (UTC, both included).
+
+    The stretches before the first tick and after the last one count. Ticks are
+    scanned hour by hour, so a busy symbol is spread over many tasks.
+    """
+    first, last = (F.lit(t).cast("timestamp") for t in (start, end))
+    marks = _store_ticks(spark, base).where(F.col("event_time").between(first, last)).select("currency", "event_time").distinct()
+    ends = marks.select("currency").distinct().select("currency", F.explode(F.array(first, last)).alias("event_time"))
+    marks = marks.union(ends).distinct().withColumn("at", F.unix_micros("event_time"))
+    gaps = A.prior_max(marks, order="at", width=_HOUR_MICROS).where(F.col("prior_max").isNotNull()).select(
+        "currency", F.col("prior_max").alias("gap_start"), F.col("event_time").alias("gap_end"),
+        (F.unix_seconds("event_time") - F.unix_seconds("prior_max")).alias("gap_s"))
+    rank = F.row_number().over(Window.partitionBy("currency").orderBy(F.desc("gap_s"), "gap_start"))
+    return gaps.withColumn("rank", rank).where(F.col("rank") <= k).select("currency", "rank", "gap_start", "gap_end", "gap_s")
+
+
+QUOTE_GAPS_SQL = f"""
+WITH {S.STORE_TICKS},
+inside AS (SELECT DISTINCT currency, event_time FROM store_ticks
+           WHERE event_time BETWEEN TIMESTAMP '{SPAN_START}' AND TIMESTAMP '{SPAN_END}'),
+marks AS (SELECT * FROM inside UNION SELECT currency, TIMESTAMP '{SPAN_START}' FROM inside
+          UNION SELECT currency, TIMESTAMP '{SPAN_END}' FROM inside),
+gaps AS (SELECT currency, lag(event_time) OVER (PARTITION BY currency ORDER BY event_time) AS gap_start, event_time AS gap_end FROM marks),
+sized AS (SELECT *, epoch_ms(gap_end) // 1000 - epoch_ms(gap_start) // 1000 AS gap_s FROM gaps WHERE gap_start IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY currency ORDER BY gap_s DESC, gap_start) AS rank FROM sized)
+SELECT currency, rank::INT AS rank, gap_start, gap_end, gap_s FROM ranked WHERE rank <= 3"""
+
+
+def symbol_case_variants(spark: SparkSession, base: str) -> DataFrame:
+    """Symbols stored under several texts that differ in the case of A-Z or in white space at the ends."""
+    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    symbol = F.translate(F.btrim("currency", F.lit("\t\n\x0b\f\r ")), upper, lower)
+    counts = _store_ticks(spark, base).groupBy("currency").agg(F.count("*").alias("ticks")).withColumn("symbol", symbol)
+    variants = F.count("*").over(Window.partitionBy("symbol"))
+    return counts.withColumn("variants", variants).where("variants > 1").select("symbol", "currency", "ticks")
+
+
+SYMBOL_CASE_VARIANTS_SQL = f"""
+WITH {S.STORE_TICKS},
+counts AS (SELECT currency, count(*) AS ticks,
+                  translate(trim(currency, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' '),
+                            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS symbol
+           FROM store_ticks GROUP BY currency)
+SELECT symbol, currency, ticks FROM counts QUALIFY count(*) OVER (PARTITION BY symbol) > 1"""

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from tickhouse import schemas
 from tickhouse.plans import sql_parts as S
 from tickhouse.plans.feed_reports import FEED_TO_TOPIC_SQL
+from tickhouse.operators import quotes as Q
 from tickhouse.session import work_path
+from tickhouse.sources import topic as TP
 from tickhouse.storage import path_exists
 from tickhouse.sources.tables import read_table, stream_table
 from tickhouse.streaming import jobs as J
@@ -114,12 +116,26 @@ def stream_table_count(spark: SparkSession, base: str) -> DataFrame:
 def topic_stream(spark: SparkSession, base: str, starting: str = "latest") -> DataFrame:
     """Subscribe to the topic; with 'latest', records present at the start are skipped."""
     root = work_path(spark, "topic-stream")
-    start_after = None
-    if starting == "latest":
-        start_after = read_table(spark, base, "wire_records").agg(F.max("seq")).collect()[0][0]
     records = _records(spark, base)
-    _run(J.subscribe(spark, records, f"{root}/records", f"{root}/checkpoint", starting, start_after, DRAIN))
+    if starting == "latest":
+        records = TP.skip_present(records, read_table(spark, base, "wire_records"), f"{root}/checkpoint")
+    _run(J.subscribe(records, f"{root}/records", f"{root}/checkpoint", DRAIN))
     return _read(spark, f"{root}/records", RECORDS_DDL).select("seq", "value", "record_ts")
 
 
 TOPIC_STREAM_SQL = "SELECT seq, value, record_ts FROM wire_records WHERE false"
+
+
+def live_table_quote(spark: SparkSession, base: str, currency: str = "btc", minutes: int = 1) -> DataFrame:
+    """One symbol's quote from the keyed table that a stream keeps current from the topic.
+
+    The quote reads only the hours of its window and the symbol's row groups.
+    """
+    root = work_path(spark, "live-table")
+    _run(J.upsert(_records(spark, base), f"{root}/table", f"{root}/checkpoint", DRAIN))
+    table = _read(spark, f"{root}/table", schemas.KEYED_TICK_HOURS)
+    quotes = Q.with_change(Q.stored_quote(table, minutes, currency, part=J.HOUR_COLUMN))
+    return quotes.select("currency", "first_price", "current_price", "ts", "change_pct", "direction")
+
+
+LIVE_TABLE_QUOTE_SQL = f"SELECT * FROM ({STREAM_QUOTE_SQL}) WHERE currency = 'btc'"

@@ -217,7 +217,7 @@ def consume_topic(spark: SparkSession, records: DataFrame, table: str, quarantin
     """
     parsed = I.parse_narrow(records.select("seq", "value")).persist()
     T.append_new_by(spark, quarantine, I.rejects_of(parsed).dropDuplicates(["seq"]))
-    T.upsert_by_seq(spark, table, K.keyed_rows(I.ticks_of(parsed)))
+    T.upsert_by_seq(spark, table, I.ticks_of(parsed).withColumn("dt", F.to_date("event_time")))
     parsed.unpersist()
 
 
@@ -250,18 +250,9 @@ def backfill(spark: SparkSession, records: DataFrame, table: str, quarantine: st
 
 
 def topic_backfill(spark: SparkSession, base: str) -> DataFrame:
-    """Replay the whole topic from its first record into a freshly created tick table.
-
-    The table first holds rows from an earlier load (the stored table's
-    ticks); none of them survive the backfill.
-    """
+    """Replay the whole topic from its first record into a freshly created tick table."""
     database = fresh_database(spark)
     table, quarantine = f"{database}.ticks", f"{database}.tick_rejects"
-    create_keyed_table(spark, table)
-    earlier = Q.store_ticks(_store(spark, base)).select(
-        "id", "currency", "price", "ts", "event_time", F.lit(-1).cast("bigint").alias("seq"),
-        F.to_date("event_time").alias("dt"))
-    earlier.write.mode("append").insertInto(table)
     records = TP.read_topic(spark, table_path(base, "wire_records"))
     return backfill(spark, records, table, quarantine)
 

@@ -175,7 +175,7 @@ SELECT currency, date_trunc('hour', record_ts) AS hour, count(*) AS n, min(delay
 FROM delays GROUP BY 1, 2"""
 
 
-def ingest_delay_quantiles(spark: SparkSession, base: str, accuracy: int = 10000) -> DataFrame:
+def ingest_delay_quantiles(spark: SparkSession, base: str, accuracy: int = 1000) -> DataFrame:
     """Approximate median, 90th and 99th percentile delay per symbol (rank error 1/accuracy)."""
     q = F.percentile_approx("delay_ms", [0.5, 0.9, 0.99], accuracy)
     agg = _delays(spark, base).groupBy("currency").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
@@ -242,11 +242,9 @@ SELECT seq, sum(n)::BIGINT AS copies, count(*) = 1 AS identical FROM variants GR
 def late_ticks(spark: SparkSession, base: str, late_seconds: int = 60) -> DataFrame:
     """Ticks that arrived more than L seconds after a newer tick of the same symbol."""
     # Copies are removed first (combined map-side), so even a huge group of
-    # copies of one record cannot fill one scan task. Range boundaries come
-    # from the narrow offset column of the topic.
+    # copies of one record cannot fill one scan task.
     ticks = _ticks(spark, base).select("seq", "currency", "event_time")
-    splits = A.range_splits(_records(spark, base).select("seq"))
-    scanned = A.prior_max(ticks, splits=splits)
+    scanned = A.prior_max(ticks)
     lag = F.unix_millis("prior_max") - F.unix_millis("event_time")
     late = scanned.where((F.unix_micros("prior_max") - F.unix_micros("event_time")) > F.lit(late_seconds * 1_000_000))
     return late.select("seq", "currency", "event_time", "prior_max", lag.alias("lag_ms"))
@@ -364,3 +362,27 @@ SYMBOL_HEAVY_HITTERS_SQL = f"""
 WITH {S.TOPIC_TICKS},
 counts AS (SELECT currency, count(*) AS approx_ticks FROM ticks GROUP BY currency)
 SELECT * FROM counts WHERE approx_ticks >= 0.01 * (SELECT sum(approx_ticks) FROM counts)"""
+
+
+def price_candles(spark: SparkSession, base: str, lengths: tuple[int, ...] = (1, 60, 1440)) -> DataFrame:
+    """Opening, highest, lowest and closing price per symbol and candle, for each length in minutes.
+
+    Candles start at midnight UTC, so each length must divide a day. Late ticks
+    count in the candle of their own time.
+    """
+    if any(n <= 0 or 1440 % n for n in lengths):
+        raise ValueError(f"candle lengths must divide a day: {lengths}")
+    ticks = K.last_write_wins(_ticks_with_copies(spark, base)).select(
+        "currency", "event_time", "price", F.explode(F.array(*[F.lit(n) for n in lengths])).alias("minutes"))
+    width = F.col("minutes").cast("bigint") * 60
+    start = F.timestamp_seconds(F.floor(F.unix_seconds("event_time") / width) * width)
+    return ticks.groupBy("minutes", "currency", start.alias("start")).agg(
+        F.min_by("price", "event_time").alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
+        F.max_by("price", "event_time").alias("close"), F.count("*").alias("ticks"))
+
+
+PRICE_CANDLES_SQL = f"""
+WITH {S.RESOLVED}
+SELECT n::INT AS minutes, currency, time_bucket(to_minutes(n::INT), event_time, TIMESTAMP '2000-01-01') AS start,
+       arg_min(price, event_time) AS open, max(price) AS high, min(price) AS low, arg_max(price, event_time) AS close, count(*) AS ticks
+FROM resolved, (VALUES (1), (60), (1440)) lengths(n) GROUP BY ALL"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickhouse import schemas
 from tickhouse.session import configure
+from tickhouse.storage import is_folder
 
 
 def table_path(base: str, name: str) -> str:
@@ -22,13 +23,15 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one landed table as an unbounded stream of its files.
 
-    ``base`` may hold the table as one file or as a folder of files named
-    ``<name>.parquet``; new files that land later are picked up by the stream.
+    A table landed as a folder is streamed file by file, and files that land in
+    it later are picked up. A table landed as one file is a stream of that file,
+    which Spark reads through the folder around it.
     """
     configure(spark)
-    reader = (spark.readStream.schema(schemas.TABLES[name])
-              .option("pathGlobFilter", f"{name}.parquet")
-              .option("recursiveFileLookup", "true"))
+    reader = spark.readStream.schema(schemas.TABLES[name]).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(base)
+    path = table_path(base, name)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)

@@ -14,14 +14,20 @@ from pyspark.sql import functions as F
 
 from tickhouse import schemas
 from tickhouse.session import configure
-from tickhouse.storage import rebalanced
+from tickhouse.storage import path_exists, rebalanced
 from tickhouse.streaming import sinks
 
 RECORD_COLUMNS = ("seq", "key", "value", "record_ts")
 
 
+# A broker numbers up to this many partitions of one topic.
+PARTITION_BITS = 16
+
+
 def _from_kafka(frame: DataFrame) -> DataFrame:
-    return frame.select(F.col("offset").alias("seq"), F.col("key").cast("string").alias("key"),
+    """Records with a seq that keeps each partition's order and never repeats between partitions."""
+    seq = F.shiftleft(F.col("offset").cast("bigint"), PARTITION_BITS) + F.col("partition")
+    return frame.select(seq.alias("seq"), F.col("key").cast("string").alias("key"),
                         F.col("value").cast("string").alias("value"), F.col("timestamp").alias("record_ts"))
 
 
@@ -40,7 +46,7 @@ def stream_topic(spark: SparkSession, path: str, fmt: str = "parquet", starting:
 
     For Kafka, ``starting`` ('earliest' or 'latest') applies only when the
     query has no stored progress. A folder stream always lists every file;
-    :func:`tickhouse.streaming.jobs.subscribe` applies 'latest' to it.
+    :func:`skip_present` applies 'latest' to it.
     """
     configure(spark)
     if fmt == "kafka":
@@ -52,6 +58,22 @@ def stream_topic(spark: SparkSession, path: str, fmt: str = "parquet", starting:
     return reader.parquet(path).select(*RECORD_COLUMNS)
 
 
+def skip_present(records: DataFrame, topic: DataFrame, checkpoint: str) -> DataFrame:
+    """A folder stream without the files that ``topic`` holds when the consumer first starts.
+
+    The names of those files are kept beside the query's progress in
+    ``checkpoint`` before anything is read. A restart uses the same names, even
+    if the first batch never finished, so nothing that lands later is skipped,
+    whatever its seq.
+    """
+    spark, start = records.sparkSession, f"{checkpoint.rstrip('/')}/start"
+    if not path_exists(spark, f"{start}/_SUCCESS"):
+        topic.select(F.col("_metadata.file_path").alias("present")).distinct().write.mode("overwrite").parquet(start)
+    present = spark.read.schema("present string").parquet(start)
+    marked = records.withColumn("_file", F.col("_metadata.file_path"))
+    return marked.join(present, F.col("_file") == F.col("present"), "left_anti").drop("_file")
+
+
 def publish(records: DataFrame, path: str, fmt: str = "parquet", **options) -> None:
     """Append records (seq, key, value, record_ts) to the topic.
 

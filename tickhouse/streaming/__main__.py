@@ -67,6 +67,8 @@ def main(argv: list[str] | None = None) -> None:
         records = TP.stream_topic(spark, None, fmt="kafka", starting=args.starting, subscribe=args.topic, **options)
     else:
         records = TP.stream_topic(spark, args.topic)
+        if args.starting == "latest":
+            records = TP.skip_present(records, TP.read_topic(spark, args.topic), args.checkpoint)
     if args.job == "ingest":
         query = J.ingest(records, args.ticks, args.rejects, args.checkpoint, trigger)
     elif args.job == "upsert":

@@ -116,7 +116,9 @@ def quote(records: DataFrame, minutes: int, quote_path: str, state_path: str, ch
         spark = batch.sparkSession
         fresh = _second_summaries(I.project_ticks_all_copies(batch))
         previous = f"{state_path}/version={batch_id - 1}"
-        if batch_id > 0 and path_exists(spark, previous):
+        if batch_id > 0:
+            if not path_exists(spark, previous):
+                raise RuntimeError(f"the quote state of the batch before is missing: {previous}")
             fresh = fresh.unionByName(spark.read.schema(fresh.schema).parquet(previous))
         merged = fresh.groupBy("currency", "sec").agg(F.min("first").alias("first"), F.max("last").alias("last"))
         anchor_s = F.unix_seconds(merged.agg(F.max("last.event_time")).scalar())
@@ -171,7 +173,7 @@ def _recount(spark: SparkSession, log_path: str, log_schema, counts_path: str, c
     counts = fresh.select(*counts_schema.fieldNames())
     counts.persist()
     counts.count()
-    rebalanced(counts, day).write.mode("overwrite").partitionBy(day).parquet(counts_path)
+    rebalanced(counts, day).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day).parquet(counts_path)
     counts.unpersist()
 
 
@@ -227,18 +229,8 @@ def count_keys(records: DataFrame, keys_path: str, counts_path: str, checkpoint:
     return _start(records, handle, checkpoint, trigger or ONE_MINUTE)
 
 
-def subscribe(spark: SparkSession, records: DataFrame, sink_path: str, checkpoint: str, starting: str = "latest",
-              start_after: int | None = None, trigger: dict | None = None) -> StreamingQuery:
-    """Copy the topic's records (seq, value, record_ts) to a sink as they arrive, each seq once.
-
-    With ``starting='latest'`` and no stored progress, records already present
-    (seq up to ``start_after``) are skipped. Once progress is stored, the
-    checkpoint alone decides where reading resumes.
-    """
-    has_progress = path_exists(spark, f"{checkpoint}/offsets")
-    if starting == "latest" and not has_progress and start_after is not None:
-        records = records.where(F.col("seq") > F.lit(start_after))
-
+def subscribe(records: DataFrame, sink_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Copy the topic's records (seq, value, record_ts) to a sink as they arrive, each seq once."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("seq", "value", "record_ts", F.to_date("record_ts").alias("day"))
         sinks.append_new(batch.sparkSession, rows, sink_path, key="seq", part="day", prune="record_ts")

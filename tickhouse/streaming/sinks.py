@@ -109,7 +109,7 @@ def merge_partitions(spark: SparkSession, batch: DataFrame, path: str, merge, pa
     stored = existing_rows(spark, path, part, days, batch.schema)
     combined = batch if stored is None else stored.unionByName(batch)
     merged = merge(combined).select(*batch.columns)
-    rebalanced(merged, part).write.mode("overwrite").partitionBy(part).parquet(path)
+    rebalanced(merged, part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path)
 
 
 def compact(spark: SparkSession, path: str, schema, days: list, part: str = "dt",
@@ -130,4 +130,4 @@ def compact(spark: SparkSession, path: str, schema, days: list, part: str = "dt"
     else:
         salt = F.pmod(F.xxhash64(*[F.col(c) for c in schema.fieldNames() if c != part]), F.lit(files_per_day))
         rows = stored.repartition(len(days) * files_per_day, F.col(part), salt)
-    rows.write.mode("overwrite").partitionBy(part).parquet(path)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path)
