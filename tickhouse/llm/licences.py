@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 from tickhouse.llm.frames import stored
 
 SIMILARITY = 0.7
-# A file whose words are at least this share notice is a licence file.
+# Without names, a file is a licence file if a notice takes this share of its text.
 LICENCE_FILE_SHARE = 0.5
 LICENCE_FILE_NAME = r"(?i)^(licen[cs]e|copying|notice)([.-].*)?$"
 
 # Notices and titles as authors write them, by SPDX identifier.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("Apache-2.0", "Apache License, Version 2.0"),
+    ("Apache-2.0", "Version 2.0, January 2004"),
     ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
     ("MIT", "Released under the MIT License"),
     ("MIT", "The MIT License (MIT)"),
@@ -32,10 +33,12 @@ TEMPLATES = (
     ("BSD-3-Clause", "BSD 3-Clause License"),
     ("BSD-3-Clause", "SPDX-License-Identifier: BSD-3-Clause"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("GPL-3.0", "GNU General Public License, Version 3"),
+    ("GPL-3.0", "Version 3, 29 June 2007"),
     ("GPL-3.0", "SPDX-License-Identifier: GPL-3.0"),
     ("GPL-2.0", "This program is licensed under the GNU General Public License, version 2"),
-    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-2.0", "GNU General Public License, Version 2"),
+    ("GPL-2.0", "Version 2, June 1991"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-4.0", "Creative Commons Attribution 4.0 International License"),
@@ -92,7 +95,7 @@ def scan_licences(files: DataFrame, file_id: str = "file_id", directory: str = "
     """``(file_id, licence, score, licensed_by)``: one row per file.
 
     ``directory`` is a path with ``/`` between its parts. A file is a licence
-    file if its name says so or if it is mostly notice. ``licensed_by`` is
+    file if its name says so, or without names if it is mostly notice. ``licensed_by`` is
     ``file`` for a notice of its own and the path of the directory that a
     licence is inherited from; without either, the three columns are null. Of
     several licence files in a directory the one most like its template counts,
@@ -100,10 +103,10 @@ def scan_licences(files: DataFrame, file_id: str = "file_id", directory: str = "
     directory is the root. Ids must be unique; other columns are ignored.
     """
     places = files.select(F.col(file_id).alias("file"), F.coalesce(directory, F.lit("")).alias("directory"),
-                          (F.col(name).rlike(LICENCE_FILE_NAME) if name else F.lit(False)).alias("named"))
+                          (F.col(name).rlike(LICENCE_FILE_NAME) if name else F.lit(None).cast("boolean")).alias("named"))
     own = stored(notices(files.select(F.col(file_id).alias("file"), F.col(text).alias("text")), "file"), "notices")
     marked = places.join(own, "file", "left")
-    holders = (marked.where(F.col("licence").isNotNull() & (F.coalesce("named", F.lit(False)) | (F.col("share") >= LICENCE_FILE_SHARE)))
+    holders = (marked.where(F.col("licence").isNotNull() & (F.col("named") if name else F.col("share") >= LICENCE_FILE_SHARE))
                .groupBy("directory").agg(F.max_by(F.struct("licence", "score"), F.struct("score", F.col("licence"))).alias("held")))
     # Directories, not files, look for their ancestors, so a full directory costs no more than an empty one.
     parts = F.split("directory", "/")
