@@ -13,6 +13,11 @@ One minus this similarity is a metric. That lets a bucket of texts with equal
 sketches be compared with one of its texts only, the hub: texts alike to it form
 a star, and the triangle inequality shows which other pairs could still be
 similar. Thousands of copies therefore cost one comparison each.
+
+Pairs that a star leaves open are compared only if they share a rare shingle: of
+two similar texts so many shingles agree that, with both in one common order,
+the first few of each must meet. Rarest first, a large family of texts that are
+alike, but not alike enough, has its own shingles there and meets nothing.
 """
 
 from __future__ import annotations
@@ -38,6 +43,9 @@ SIMILARITY = 0.8
 SKETCHES = ((1, 40, 16, 2), (32, None, 32, 7))
 # Hash values held at once for one text.
 _CELLS = 4_000_000
+# Counters that shingles are hashed to, to tell rare ones from common ones.
+# Shingles may share one: that costs comparisons, never a link.
+COUNTERS = 1 << 20
 
 _SKETCH = T.StructType([T.StructField("text_key", T.BinaryType()), T.StructField("keys", T.ArrayType(T.LongType()))])
 _WORD = re.compile(r"\w+")
@@ -160,6 +168,59 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                   .select("hub", "other", _pair_similarity("hub_text", "other_text").alias("similarity")), "verified")
 
 
+def _shingle_counts(texts: DataFrame) -> np.ndarray:
+    """How often the shingles of each counter occur in ``texts``."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                np.add.at(counts, _labels(_WORD.findall(text.lower())) % np.uint64(COUNTERS), 1)
+        slots = np.flatnonzero(counts)
+        yield pd.DataFrame({"slot": slots, "n": counts[slots]})
+
+    found = (texts.select("text").mapInPandas(count, "slot long, n long")
+             .groupBy("slot").agg(F.sum("n").alias("n")).toArrow())
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def _rare_shingles(texts: DataFrame) -> DataFrame:
+    """``texts`` with a row for each shingle by which a similar text can be found.
+
+    With the shingles of two texts in one common order, rarest first, a pair of
+    similarity 0.8 or more shares one whose ``place`` in either text leaves at
+    least as many shingles, itself included, as such a pair has in common.
+    Shingles that occur once find nothing and are left out.
+    """
+    counts = _shingle_counts(texts)
+
+    @F.pandas_udf("struct<size: int, places: array<int>, shingles: array<long>>")
+    def rare(column: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text in column:
+            labels = _labels(_WORD.findall(text.lower()))
+            often = counts[labels % np.uint64(COUNTERS)]
+            first = np.lexsort((labels, often))[:len(labels) - int(np.ceil(SIMILARITY * len(labels) - 1e-6)) + 1]
+            places = np.flatnonzero(often[first] > 1)
+            rows.append((len(labels), places, labels[first[places]].view(np.int64)))
+        return pd.DataFrame(rows, columns=["size", "places", "shingles"])
+
+    return (texts.withColumn("rare", rare("text")).drop("text")
+            .select("*", "rare.size", F.explode(F.arrays_zip("rare.places", "rare.shingles")).alias("s"))
+            .select("*", F.col("s.places").alias("place"), F.col("s.shingles").alias("shingle")).drop("rare", "s"))
+
+
+def _pairs_left_open(texts: DataFrame) -> DataFrame:
+    """Pairs ``(hub, other)`` of ``texts`` that may be similar, where one is apart and their components differ."""
+    rare = stored(_rare_shingles(texts), "rare-shingles")
+    a, b = rare.where("apart").alias("a"), rare.alias("b")
+    common = (F.col("a.size") + F.col("b.size")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
+    return (a.join(b, F.expr("a.shingle = b.shingle AND a.component != b.component AND (a.id < b.id OR NOT b.apart)")
+                   & (F.col("a.size") - F.col("a.place") >= common) & (F.col("b.size") - F.col("b.place") >= common))
+            .select(F.least("a.id", "b.id").alias("hub"), F.greatest("a.id", "b.id").alias("other")).distinct())
+
+
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``(doc_id, group_id, kept)``: one row per document.
 
@@ -187,17 +248,18 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     texts = stored(lookup_join(rows.where("text IS NOT NULL"), involved, "id"), "candidate-texts")
     stars = _verified(members.select("hub", "other").distinct(), texts)
 
-    # Pairs that a star leaves open: texts unlike the hub with each other, and
-    # with those alike to it if they are near enough to the hub themselves.
-    # Texts that other stars have connected need no further comparison.
+    # A star leaves open how the texts unlike its hub relate to each other and to
+    # the rest of the bucket. Those that other stars have connected need no
+    # further comparison.
     alike = F.col("similarity") >= SIMILARITY
-    joined = stored(connected_components(stars.where(alike), "hub", "other"), "star-groups").withColumnRenamed("node", "other")
-    buckets = members.join(stars, ["hub", "other"]).join(joined, "other", "left").withColumn("component", F.coalesce("component", "other"))
-    apart = buckets.where(~alike).select("key", F.col("other").alias("a"), F.col("similarity").alias("sa"), F.col("component").alias("ca"))
-    rest = buckets.select("key", F.col("other").alias("b"), F.col("similarity").alias("sb"), F.col("component").alias("cb"))
-    could = F.when(F.col("sb") >= SIMILARITY, F.col("sa") >= F.col("sb") - (1 - SIMILARITY)).otherwise(F.col("a") < F.col("b"))
-    across = apart.join(rest, "key").where("ca != cb").where(could).select(
-        F.least("a", "b").alias("hub"), F.greatest("a", "b").alias("other")).distinct()
+    joined = stored(connected_components(stars.where(alike), "hub", "other"), "star-groups")
+    buckets = members.join(stars, ["hub", "other"])
+    apart = buckets.where(~alike)
+    left_open = (buckets.join(apart.select("key").distinct(), "key", "left_semi")
+                 .groupBy(F.col("other").alias("id")).agg(F.bool_or(~alike).alias("apart"))
+                 .join(joined.withColumnRenamed("node", "id"), "id", "left")
+                 .withColumn("component", F.coalesce("component", "id")))
+    across = _pairs_left_open(texts.join(left_open, "id"))
     links = stars.unionByName(_verified(across, texts)).where(alike)
 
     copies = sketched.join(distinct.select("text_key", "first"), "text_key").select("id", "first")
