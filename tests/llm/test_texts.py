@@ -71,6 +71,18 @@ def test_near_duplicates_match_all_pairs(spark):
     assert kept.columns[0] == "doc_id" and {r.doc_id for r in kept.collect()} == {i for i, g in group.items() if i == g}
 
 
+def test_rare_shingles_find_every_similar_pair(spark):
+    rng = random.Random(12)
+    base = _text(rng, 120).split()
+    texts = [" ".join(rng.choice(WORDS) if rng.random() < rate else w for w in base[:rng.choice((100, 120))])
+             for rate in (0.01, 0.02, 0.03, 0.05) for _ in range(20)]
+    similar = {(a, b) for a, s in enumerate(texts) for b, t in enumerate(texts) if a < b and near_duplicates.similarity(s, t) >= 0.8}
+    rows = [(i, t, True, i) for i, t in enumerate(texts)]
+    found = {tuple(r) for r in near_duplicates._pairs_left_open(
+        spark.createDataFrame(rows, "id long, text string, apart boolean, component long")).collect()}
+    assert similar and similar <= found and len(found) < len(texts) * (len(texts) - 1) // 4
+
+
 def test_similarity_follows_order():
     first, second = _text(random.Random(3), 100), _text(random.Random(4), 100)
     assert near_duplicates.similarity(first, first) == 1.0
