@@ -197,6 +197,24 @@ def test_licences_of_headers_and_inherited_ones(spark):
                    "f": ("MIT", ""), "g": ("GPL-3.0", "third")}
 
 
+def test_licences_of_wrapped_headers_and_whole_texts(spark):
+    """The files are made up around standard licence texts."""
+    rng = random.Random(11)
+    folder = licences.TEXTS
+    headers = {p.stem: p.read_text() for p in (folder / "headers").glob("*.txt")}
+    files = {f"header {k}": ("/* Copyright 2020 Ann Example. All rights reserved.\n * " + v.replace("\n", "\n * ") + "*/\n" + _text(rng, 700), k)
+             for k, v in headers.items()}
+    files |= {f"whole {p.stem}": ("Copyright 2021 Ann Example\n" + p.read_text(), p.stem) for p in folder.glob("*.txt")}
+    files |= {
+        "in a sentence": (_text(rng, 400) + " this file is licensed under the Apache License, Version 2.0 and " + _text(rng, 90), "Apache-2.0"),
+        "wrapped": (_text(rng, 300) + "\n# Licensed under the Apache\n# License, Version 2.0\n" + _text(rng, 9), "Apache-2.0"),
+        "lesser": ("GNU Lesser General Public License, Version 3", "LGPL-3.0"), "line": (_text(rng, 9) + "\nMIT License\n" + _text(rng, 9), "MIT"),
+        "other": ("Released under the Example License", None), "none": (_text(rng, 2000), None), "empty": ("", None), "null": (None, None)}
+    frame = spark.createDataFrame([(k, t) for k, (t, _) in files.items()], "file_id string, text string")
+    got = {r.file_id: r.licence for r in licences.notices(frame).collect()}
+    assert {k: got.get(k) for k in files} == {k: v for k, (_, v) in files.items()}
+
+
 ODD = ["a  b", "   x    y       z", " ", "", None, "\n\n  \t\t", "日本語 ünïcode 🙂🙂", "a" * 3000, "http://x.y/z?==  ===", "    def f(x):\n        return  x", "ééé\x00",
        "it's  we'll", "<|endoftext|> <s> </s>", "a\x1c! b \x1f\x1f  ?", "trail  "]
 
