@@ -215,6 +215,15 @@ def test_licences_of_wrapped_headers_and_whole_texts(spark):
     assert {k: got.get(k) for k in files} == {k: v for k, (_, v) in files.items()}
 
 
+def test_directories_inherit_from_whole_licences_without_names(spark):
+    """The files are made up around a standard licence text."""
+    rows = [("a", "lib", "Copyright 2021 Ann Example\n" + (licences.TEXTS / "GPL-3.0.txt").read_text()), ("b", "lib/deep", "x = 2"),
+            ("c", "app", "Released under the MIT License\nx = 1"), ("d", "app", "x = 3")]
+    got = {r.file_id: (r.licence, r.licensed_by) for r in licences.scan_licences(
+        spark.createDataFrame(rows, "file_id string, directory string, text string")).collect()}
+    assert got == {"a": ("GPL-3.0", "file"), "b": ("GPL-3.0", "lib"), "c": ("MIT", "file"), "d": (None, None)}
+
+
 ODD = ["a  b", "   x    y       z", " ", "", None, "\n\n  \t\t", "日本語 ünïcode 🙂🙂", "a" * 3000, "http://x.y/z?==  ===", "    def f(x):\n        return  x", "ééé\x00",
        "it's  we'll", "<|endoftext|> <s> </s>", "a\x1c! b \x1f\x1f  ?", "trail  "]
 

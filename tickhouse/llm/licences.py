@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 from tickhouse.llm.frames import stored
 
 SIMILARITY = 0.7
-# Without names, a file is a licence file if a notice takes this share of its text.
-LICENCE_FILE_SHARE = 0.5
 LICENCE_FILE_NAME = r"(?i)^(licen[cs]e|copying|notice)([.-].*)?$"
 
 # Notices and titles as authors write them, by SPDX identifier.
@@ -103,11 +101,12 @@ def _needed(words: list[str], weights: dict[str, float]) -> tuple[float, int, li
 
 
 def notices(files: DataFrame, file_id: str = "file_id", text: str = "text") -> DataFrame:
-    """``(file_id, licence, score, share)`` of each file in which something is like a template.
+    """``(file_id, licence, score, whole)`` of each file in which something is like a template.
 
     Weights are inverse word frequencies over all files; a word of no template
-    weighs as much as the rarest. ``share`` is the part of the file's words that
-    the match takes. Ties go to the earlier match, then the earlier template.
+    weighs as much as the rarest. ``whole`` tells whether the
+    file as a whole is like a whole licence. Ties go to the earlier match, then
+    the earlier template.
     """
     spark = files.sparkSession
     templates = _templates()
@@ -140,7 +139,7 @@ def notices(files: DataFrame, file_id: str = "file_id", text: str = "text") -> D
     passages = F.transform(F.sequence(F.lit(0), F.size("words") - 1, F.lit(STEP)), lambda i: part(PASSAGE, i, F.slice("words", i + 1, 2 * STEP)))
     longest = max(len(words) for rank, _, words in templates if rank <= _NOTICE)
     parts = (read.where(F.arrays_overlap("words", _array(sorted(set().union(*some.values())))))
-             .select("file", F.size("words").alias("size"), F.inline(F.concat(lines, passages, F.array(part(WHOLE, F.lit(0), F.col("words"))))))
+             .select("file", F.inline(F.concat(lines, passages, F.array(part(WHOLE, F.lit(0), F.col("words"))))))
              # A notice in a longer line is found in its passage.
              .where((F.col("kind") != LINE) | (F.size("words") <= longest))
              .where(F.when(F.col("kind") == WHOLE, F.arrays_overlap("words", _array(sorted(some[WHOLE]))))
@@ -153,7 +152,7 @@ def notices(files: DataFrame, file_id: str = "file_id", text: str = "text") -> D
              .withColumn("begin", F.when(F.col("kind") == PASSAGE, begin).otherwise(0))
              .where(F.col("begin").between(0, STEP - 1) & ((F.col("kind") != LINE) | (F.size("words") <= F.col("n"))))
              .withColumn("words", F.when(F.col("kind") == PASSAGE, F.slice("words", F.greatest("begin", F.lit(0)) + 1, F.col("n"))).otherwise(F.col("words")))
-             .withColumn("share", F.size("words") / F.col("size")).withColumn("words", F.array_distinct("words"))
+             .withColumn("words", F.array_distinct("words"))
              .where(F.size(F.array_intersect("words", "wanted")) >= F.col("least"))
              .where((F.col("rank") > _NOTICE) | ~F.arrays_overlap(
                  F.concat(F.array_except("words", "wanted"), F.array_except("wanted", "words")), _array(NAMES)))
@@ -163,16 +162,16 @@ def notices(files: DataFrame, file_id: str = "file_id", text: str = "text") -> D
         return F.aggregate(words, F.lit(0.0), lambda total, w: total + F.coalesce(weight[w], F.lit(rarest)))
 
     score = length(F.array_intersect("words", "wanted")) / F.sqrt(F.col("norm") * length(F.col("words")))
-    best = F.struct("rank", "score", (-F.col("at")).alias("up"), (-F.col("template")).alias("first"), "licence", "share")
+    best = F.struct("rank", "score", (-F.col("at")).alias("up"), (-F.col("template")).alias("first"), "licence", (F.col("kind") == WHOLE).alias("whole"))
     return (found.withColumn("score", F.least(score, F.lit(1.0))).where(F.col("score") >= SIMILARITY)
-            .groupBy("file").agg(F.max(best).alias("b")).select(F.col("file").alias(file_id), "b.licence", "b.score", "b.share"))
+            .groupBy("file").agg(F.max(best).alias("b")).select(F.col("file").alias(file_id), "b.licence", "b.score", "b.whole"))
 
 
 def scan_licences(files: DataFrame, file_id: str = "file_id", directory: str = "directory", name: str | None = None, text: str = "text") -> DataFrame:
     """``(file_id, licence, score, licensed_by)``: one row per file.
 
     ``directory`` is a path with ``/`` between its parts. A file is a licence
-    file if its name says so, or without names if it is mostly notice. ``licensed_by`` is
+    file if its name says so, or without names if it is as a whole like a licence's text. ``licensed_by`` is
     ``file`` for a notice of its own and the path of the directory that a
     licence is inherited from; without either, the three columns are null. Of
     several licence files in a directory the one most like its template counts,
@@ -183,7 +182,7 @@ def scan_licences(files: DataFrame, file_id: str = "file_id", directory: str = "
                           (F.col(name).rlike(LICENCE_FILE_NAME) if name else F.lit(None).cast("boolean")).alias("named"))
     own = stored(notices(files.select(F.col(file_id).alias("file"), F.col(text).alias("text")), "file"), "notices")
     marked = places.join(own, "file", "left")
-    holders = (marked.where(F.col("licence").isNotNull() & (F.col("named") if name else F.col("share") >= LICENCE_FILE_SHARE))
+    holders = (marked.where(F.col("licence").isNotNull() & (F.col("named") if name else F.col("whole")))
                .groupBy("directory").agg(F.max_by(F.struct("licence", "score"), F.struct("score", F.col("licence"))).alias("held")))
     # Directories, not files, look for their ancestors, so a full directory costs no more than an empty one.
     parts = F.split("directory", "/")
