@@ -187,6 +187,14 @@ def test_sparse_sections_lean_on_their_site(spark):
     assert set(unlabelled) == {0.0}
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    rng = random.Random(12)
+    a, b, c = (_text(rng, 60) for _ in range(3))
+    docs = _docs(spark, [(7, a, "s"), (7, a, "s"), (3, a, "s"), (None, b, "s"), (None, b, "s"), (None, a, "s"), (5, c, "s"), (None, None, "s"), (5, b, "s")])
+    got = [(r.doc_id, r.text) for r in near_duplicates.without_near_duplicates(docs).collect()]
+    assert sorted(got, key=str) == sorted([(3, a), (5, b), (5, c), (None, None)], key=str)
+
+
 def test_licences_of_headers_and_inherited_ones(spark):
     rows = [("a", "", "LICENSE", "MIT License\nPermission is granted to use this."), ("b", "lib", "b.py", "# Licensed under the Apache License, Version 2.0.\nx = 1"),
             ("c", "lib/deep", "c.py", "x = 2"), ("d", "third", "COPYING", "GNU GENERAL PUBLIC LICENSE\nGNU General Public License, Version 3"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickhouse.session import configure, work_path
 from tickhouse.sources.tables import table_path
@@ -33,3 +34,8 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     path = work_path(spark, name)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def numbered(frame: DataFrame) -> DataFrame:
+    """``frame``, stored, with a number of its own for each row in ``_row``."""
+    return stored(frame.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickhouse.llm.components import connected_components
-from tickhouse.llm.frames import stored
+from tickhouse.llm.frames import numbered, stored
 from tickhouse.operators.joins import lookup_join
 
 SHINGLE = 5
@@ -272,7 +272,11 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document of each near-duplicate group, all columns kept.
 
-    Rows without an id stay, as do rows whose text has no word.
+    Each row counts as a document, whatever its id. The smallest id of a group
+    stays; rows without an id come last. Rows whose text has no word stay.
     """
-    dropped = near_duplicate_groups(docs, doc_id, text).where("NOT kept").select(doc_id)
-    return docs.join(dropped, doc_id, "left_anti")
+    rows = numbered(docs)
+    first = F.min(F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), "_row")).alias("first")
+    kept = (near_duplicate_groups(rows, "_row", text).join(rows.select("_row", doc_id), "_row")
+            .groupBy("group_id").agg(first).select("first._row"))
+    return rows.join(kept, "_row", "left_semi").drop("_row")
