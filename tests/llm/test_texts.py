@@ -195,6 +195,15 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     assert sorted(got, key=str) == sorted([(3, a), (5, b), (5, c), (None, None)], key=str)
 
 
+def test_mix_takes_rows_without_an_id_as_planned(spark):
+    rng = random.Random(13)
+    docs = _docs(spark, [(None if i % 2 else i // 4, _text(rng, 20 + i % 7), "ab"[i % 3 == 0]) for i in range(300)])
+    want = {r.source_size: r.target for r in mixing.mixing_plan(docs).collect()}
+    sizes = {r.source: r.n for r in docs.groupBy("source").agg(F.sum(mixing.word_count(F.col("text"))).alias("n")).collect()}
+    taken = mixing.mixed(docs).groupBy("source").agg(F.sum(mixing.word_count(F.col("text"))).alias("n")).collect()
+    assert len(taken) == 2 and all(abs(r.n - want[sizes[r.source]]) <= 26 for r in taken)
+
+
 def test_licences_of_headers_and_inherited_ones(spark):
     rows = [("a", "", "LICENSE", "MIT License\nPermission is granted to use this."), ("b", "lib", "b.py", "# Licensed under the Apache License, Version 2.0.\nx = 1"),
             ("c", "lib/deep", "c.py", "x = 2"), ("d", "third", "COPYING", "GNU GENERAL PUBLIC LICENSE\nGNU General Public License, Version 3"),

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickhouse.llm.frames import stored
+from tickhouse.llm.frames import numbered, stored
 
 WEIGHTS = (5, 2, 1)
 # No source is taken more often than this.
@@ -92,7 +92,7 @@ def _land(chance: np.ndarray, size: np.ndarray, open_: list[int]) -> None:
 
 def _settle(last: bool):
     def settle(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["draw", "id"])
+        rows = rows.sort_values(["draw", "key"])
         chance, size = rows.chance.to_numpy(copy=True), rows["size"].to_numpy()
         open_ = _fly(chance, size, rows.draw.to_numpy(), LANDING if last else 2)
         if last and open_:
@@ -111,22 +111,30 @@ def mixing_plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, doc_id: s
     A null text has no words; a source without words is taken zero times. A null
     source is a source of its own. Other columns are ignored.
     """
-    ids = docs.schema[doc_id].dataType
-    sized = stored(docs.select(F.col(doc_id).cast("string").alias("id"), F.col(source).alias("source"),
+    plan = _plan(docs, weights, doc_id, text, source, seed, F.lit(0))
+    return plan.select(F.col("id").cast(docs.schema[doc_id].dataType).alias(doc_id), "size", "source_size", "target", "copies")
+
+
+def _plan(docs: DataFrame, weights: tuple[float, ...], doc_id: str, text: str, source: str, seed: int, row: Column) -> DataFrame:
+    """The plan of ``mixing_plan`` with ``row`` carried along; ids are strings."""
+    name = F.col(doc_id).cast("string")
+    # Rows without an id are drawn by their text.
+    key = F.coalesce(name, F.xxhash64(text).cast("string"))
+    sized = stored(docs.select(name.alias("id"), key.alias("key"), row.cast("long").alias("row"), F.col(source).alias("source"),
                                word_count(F.col(text)).alias("size")), "document-sizes")
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents")), weights)
     targets = stored(targets.withColumnRenamed("source", "of"), "source-targets")
     often = F.coalesce(F.col("target") / F.nullif("source_size", F.lit(0)), F.lit(0.0))
     rows = sized.join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of").select(
-        "id", "source", "size", "source_size", "target", "documents", F.floor(often).alias("certain"),
+        "id", "key", "row", "source", "size", "source_size", "target", "documents", F.floor(often).alias("certain"),
         (often - F.floor(often)).alias("chance"),
-        (F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 11) / float(2**53)).alias("draw"))
+        (F.shiftrightunsigned(F.xxhash64("key", F.lit(seed)), 11) / float(2**53)).alias("draw"))
     most = targets.agg(F.max("documents")).first()[0] or 0
     settled, blocks, width = [], math.ceil(most / BLOCK), 1
     while True:
         # Each block of the round before left two documents at most.
         width *= BLOCK if width == 1 else BLOCK // 2
-        block = F.pmod(F.xxhash64("id", F.lit(seed + width)), F.ceil(F.col("documents") / width))
+        block = F.pmod(F.xxhash64("key", F.lit(seed + width)), F.ceil(F.col("documents") / width))
         flown = stored(rows.withColumn("block", block).groupBy("source", "block").applyInPandas(
             _settle(blocks <= 1), rows.withColumn("block", block).schema).drop("block"), "settled-documents")
         is_open = (F.col("chance") > 0) & (F.col("chance") < 1)
@@ -138,16 +146,15 @@ def mixing_plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, doc_id: s
     plan = settled[0]
     for more in settled[1:]:
         plan = plan.unionByName(more)
-    return plan.select(F.col("id").cast(ids).alias(doc_id), "size", F.col("source_size"), "target",
+    return plan.select("id", "row", "size", "source_size", "target",
                        (F.col("certain") + F.col("chance")).cast("long").alias("copies"))
 
 
-def mixed(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """``docs`` as the mix takes them: each row as often as planned, all columns kept.
-
-    Rows that repeat an id share one decision. Rows without an id are left out.
-    """
-    plan = mixing_plan(docs, weights, doc_id, text, source).where("copies > 0").groupBy(F.col(doc_id).alias("_planned")).agg(
-        F.max("copies").alias("_copies"))
-    return (docs.join(plan, F.col(doc_id) == F.col("_planned"))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).drop("_planned", "_copies", "_copy"))
+def mixed(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, doc_id: str = "doc_id", text: str = "text",
+          source: str = "source", seed: int = 17) -> DataFrame:
+    """``docs`` as the mix takes them: each row as often as planned, all columns kept."""
+    rows = numbered(docs)
+    plan = _plan(rows, weights, doc_id, text, source, seed, F.col("_row")).where("copies > 0").select(
+        F.col("row").alias("_row"), F.col("copies").alias("_copies"))
+    return (rows.join(plan, "_row")
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).drop("_row", "_copies", "_copy"))
