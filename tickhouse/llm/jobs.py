@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickhouse.llm import licences, mixing, near_duplicates, pieces, quality, token_files, toxicity, vector_duplicates, vector_search
+from tickhouse.llm import hidden_markov, licences, mixing, near_duplicates, pieces, quality, token_files, toxicity, vector_duplicates, vector_search
 from tickhouse.llm.frames import read
 from tickhouse.session import work_path
 
@@ -82,3 +82,10 @@ def document_token_files(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """Each embedding with its number of near duplicates and its group."""
     return vector_duplicates.near_duplicate_vectors(read(spark, base, "embeddings"))
+
+
+def document_language(spark: SparkSession, base: str) -> DataFrame:
+    """How likely each document's text is, for a model that learns from six sevenths of all documents."""
+    learns = F.crc32(F.col("doc_id").cast("string")) % 7 != 2
+    return hidden_markov.language_scores(read(spark, base, "documents"), learns).select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
