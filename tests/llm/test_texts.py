@@ -242,7 +242,7 @@ def test_directories_inherit_from_whole_licences_without_names(spark):
 
 
 ODD = ["a  b", "   x    y       z", " ", "", None, "\n\n  \t\t", "日本語 ünïcode 🙂🙂", "a" * 3000, "http://x.y/z?==  ===", "    def f(x):\n        return  x", "ééé\x00",
-       "it's  we'll", "<|endoftext|> <s> </s>", "a\x1c! b \x1f\x1f  ?", "trail  "]
+       "it's  we'll", "<|endoftext|> <s> </s>", "a  <|endoftext|>  b", "a\x1c! b \x1f\x1f  ?", "trail  "]
 
 
 def test_pieces_equal_the_library_and_decode(spark):
@@ -255,15 +255,48 @@ def test_pieces_equal_the_library_and_decode(spark):
     assert [got[i].decoded for i in range(len(texts))] == [t or "" for t in texts]
 
 
-@pytest.mark.parametrize("width", [2, 4])
-def test_token_files_hold_every_document_in_order(spark, width):
+def test_encoding_and_restoring_in_one_step(spark):
+    path = _model("piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    docs = _docs(spark, [(i, t, "s") for i, t in enumerate(ODD + ["already▁marked"])])
+    got = sorted(pieces.encode_and_restore(docs, path).collect(), key=lambda r: r.doc_id)
+    assert [r.piece_ids for r in got] == [library.encode(r.text or "") for r in got] and all(r.restored for r in got)
+
+
+def test_pieces_with_the_best_sum_of_scores():
+    """Scores made up for the test, many of them equal, against every way to cut a word."""
+    model, rng = pieces.PieceModel(_model("piece_bpe_32k.model")), random.Random(9)
+    model.merges, model.byte_ids = False, {}
+    model.ids = {w: i for i, w in enumerate(["a", "b", "c", "ab", "bc", "abc", "ca", "aa", "cab", "bca"], 3)}
+    model._endings = {w[i:] for w in model.ids for i in range(len(w))}
+    model.scores = [0.0] * 3 + [-float(rng.randint(1, 3)) * len(w) for w in model.ids]
+    model.worst = -20.0
+    words = {"".join(rng.choice("abcx") for _ in range(rng.randint(1, 9))) for _ in range(200)}
+
+    def cuts(word):
+        return [[word[:i], *rest] for i in range(1, len(word) + 1) for rest in cuts(word[i:]) if i == 1 or word[:i] in model.ids] if word else [[]]
+
+    def score(cut):
+        return sum(model.scores[model.ids[p]] if p in model.ids else model.worst for p in cut)
+
+    for word, found in model.encode_words(words).items():
+        best = max(map(score, cuts(word)))
+        # Of equal cuts, the one with the longest last piece, then the longest before it.
+        want = max((c for c in cuts(word) if score(c) == best), key=lambda c: [len(p) for p in reversed(c)])
+        assert np.frombuffer(found, np.int32).tolist() == list(model._piece_ids(want)), word
+
+
+@pytest.mark.parametrize(("width", "plain_names"), [(2, False), (4, False), (4, True)])
+def test_token_files_hold_every_document_in_order(spark, monkeypatch, width, plain_names):
+    monkeypatch.setattr(token_files, "FILE_BYTES", 4000)
     path = _model("byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = plain_names
     rng = random.Random(8)
     texts = {rng.randrange(10**9): t for t in ODD + [_text(rng, 60) for _ in range(50)]}
     folder = work_path(spark, "files")
-    token_files.write_token_files(_docs(spark, [(i, t, "s") for i, t in texts.items()]).repartition(4), folder, path, width=width)
+    token_files.write_token_files(_docs(spark, [(i, t, "s") for i, t in texts.items()]).repartition(4), folder, path, width=width,
+                                  plain_names=plain_names)
     at, want = 0, []
     for i in sorted(texts):
         ids = [*tokenizer.encode(texts[i] or "", add_special_tokens=False).ids, 0]

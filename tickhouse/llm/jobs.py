@@ -66,10 +66,8 @@ def document_pieces(spark: SparkSession, base: str) -> DataFrame:
 
 def encoded_documents(docs: DataFrame) -> DataFrame:
     """``(doc_id, piece_ids, n_pieces, restored)`` of each document."""
-    model = _tokenizer("piece_bpe_32k.model")
-    encoded = pieces.decode_pieces(pieces.encode_pieces(docs.select("doc_id", "text"), model), model)
-    return encoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"),
-                          (F.col("decoded") == F.replace(F.coalesce("text", F.lit("")), F.lit(pieces.MARK), F.lit(" "))).alias("restored"))
+    encoded = pieces.encode_and_restore(docs.select("doc_id", "text"), _tokenizer("piece_bpe_32k.model"))
+    return encoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), "restored")
 
 
 def document_token_files(spark: SparkSession, base: str) -> DataFrame:

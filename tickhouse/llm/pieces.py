@@ -18,10 +18,10 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import cache
-from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +29,9 @@ from pyspark.sql import types as T
 
 MARK = "▁"
 _WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-# Encoded words that a task keeps for later texts.
-_KNOWN = 1_000_000
+# Memory for encoded words that a process keeps for later texts, and what a word takes besides its characters and ids.
+_KNOWN_BYTES = 96 << 20
+_WORD_BYTES = 200
 # Pairs of pieces whose fit is kept.
 _PAIRS = 1_000_000
 
@@ -57,6 +58,10 @@ class PieceModel:
         self.whole_texts = any(MARK in name.lstrip(MARK) for name in self.ids)
         self._fits: dict[tuple[str, str], bool] = {}
         self._known: dict[str, bytes] = {}
+        self._known_bytes = 0
+        # What each piece decodes to.
+        self._decoded = np.array([b"" if i in self.control else bytes([self.bytes[i]]) if i in self.bytes else self.names[i].encode()
+                                  for i in size], object)
 
     def _merged(self, text: str) -> list[str]:
         """Merge the best pair of neighbours, the leftmost first, until none is a piece."""
@@ -68,19 +73,21 @@ class PieceModel:
             i = min(found)[1]
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
 
+    def _fit(self, last: str, piece: str) -> bool:
+        """Whether ``piece`` may follow the piece ``last``."""
+        return (piece in self.ids or len(piece) == 1) and self._merged(last + piece) == [p for p in (last, piece) if p]
+
     def _last_merged(self, word: str, end: int, lasts: list[str]) -> str:
         """The last piece of ``word[:end]``: the only one that may follow the last piece before it."""
+        fits = self._fits
         for start in range(end - 1, -1, -1):
             piece = word[start:end]
-            if piece in self.ids or end - start == 1:
-                pair = lasts[start], piece
-                fits = self._fits.get(pair)
-                if fits is None:
-                    fits = self._fits[pair] = self._merged(pair[0] + piece) == [p for p in pair if p]
-                if fits:
-                    return piece
-            elif piece not in self._endings:
-                break
+            pair = lasts[start], piece
+            found = fits.get(pair)
+            if found is None:
+                found = fits[pair] = self._fit(*pair)
+            if found:
+                return piece
         raise ValueError(f"no piece can end {word[:end]!r}")
 
     def _last_scored(self, word: str, end: int, lasts: list[str], scores: list[float]) -> str:
@@ -90,7 +97,7 @@ class PieceModel:
             piece = word[start:end]
             if piece in self.ids or end - start == 1:
                 score = scores[start] + (self.scores[self.ids[piece]] if piece in self.ids else self.worst)
-                if best is None or score > best:
+                if best is None or score >= best:  # of equal ones, the longest last piece
                     best, last = score, piece
             elif piece not in self._endings:
                 break
@@ -116,7 +123,11 @@ class PieceModel:
         # The last piece of each prefix of the word, and the score of its best encoding.
         before, lasts, scores = "", [""], [0.0]
         for word in sorted(words):
-            shared = len(commonprefix((before, word)))
+            shared = 0
+            for a, b in zip(before, word):
+                if a != b:
+                    break
+                shared += 1
             del lasts[shared + 1:], scores[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
                 lasts.append(self._last_merged(word, end, lasts) if self.merges else self._last_scored(word, end, lasts, scores))
@@ -124,7 +135,12 @@ class PieceModel:
             while end:
                 pieces.append(lasts[end])
                 end -= len(lasts[end])
-            encoded[word] = array("i", self._piece_ids(pieces[::-1])).tobytes()
+            pieces.reverse()
+            try:
+                found = [self.ids[p] for p in pieces]
+            except KeyError:
+                found = self._piece_ids(pieces)
+            encoded[word] = array("i", found).tobytes()
             before = word
         return encoded
 
@@ -133,20 +149,19 @@ class PieceModel:
         marked = [self._model.normalize(t) if t else "" for t in texts]
         split = [[t] if self.whole_texts else _WORD.findall(t) for t in marked]
         words = set().union(*split)
-        if len(self._known) + len(words) > _KNOWN:
+        if self._known_bytes > _KNOWN_BYTES:
             self._known.clear()
-        self._known.update(self.encode_words(words - self._known.keys()))
+            self._known_bytes = 0
+        new = self.encode_words(words - self._known.keys())
+        self._known.update(new)
+        self._known_bytes += sum(map(len, new)) + sum(map(len, new.values())) + _WORD_BYTES * len(new)
         return [np.frombuffer(b"".join(map(self._known.__getitem__, s)), np.int32) for s in split]
 
     def decode(self, ids: np.ndarray | None) -> str:
         """The text of ``ids``, without the mark that encoding puts in front."""
         if ids is None:
             return ""
-        if self.bytes.keys().isdisjoint(ids):
-            text = "".join([self.names[i] for i in ids if i not in self.control])
-        else:
-            text = b"".join([bytes([self.bytes[i]]) if i in self.bytes else self.names[i].encode() for i in ids
-                             if i not in self.control]).decode("utf-8", "replace")
+        text = b"".join(self._decoded[ids].tolist()).decode("utf-8", "replace")
         return text.replace(MARK, " ").removeprefix(" ")
 
 
@@ -183,3 +198,27 @@ def decode_pieces(docs: DataFrame, model: str, ids: str = "piece_ids", text: str
             yield pd.Series([piece_model(model).decode(x) for x in lists], dtype=object)
 
     return docs.withColumn(text, decode(F.col(ids)))
+
+
+def encode_and_restore(docs: DataFrame, model: str, text: str = "text", ids: str = "piece_ids", restored: str = "restored") -> DataFrame:
+    """``docs`` with the piece ids of each whole text, and whether decoding them gives the text back.
+
+    Both happen in one step, so that each task loads the model once and ids
+    travel once. ``restored`` is false where the model's normalisation changed
+    the text; a mark character counts as the space that it comes back as.
+    """
+    fields = T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("restored", T.BooleanType())])
+
+    @F.arrow_udf(fields)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pieces = piece_model(model)
+        for batch in batches:
+            texts = batch.to_pylist()
+            found = pieces.encode(texts)
+            same = [pieces.decode(i) == (t or "").replace(MARK, " ") for i, t in zip(found, texts)]
+            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+            lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(found) if found else np.empty(0, np.int32), pa.int32()))
+            yield pa.StructArray.from_arrays([lists, pa.array(same, pa.bool_())], ["ids", "restored"])
+
+    encoded = docs.withColumn("_encoded", encode(F.col(text)))
+    return encoded.withColumn(ids, F.col("_encoded.ids")).withColumn(restored, F.col("_encoded.restored")).drop("_encoded")

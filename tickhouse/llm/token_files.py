@@ -23,6 +23,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,47 +33,71 @@ from tokenizers import Tokenizer
 
 from tickhouse.session import configure
 
-# Encoded words that a task keeps for later texts.
-_KNOWN = 1_000_000
+# Memory for encoded words that a process keeps for later texts, and what a word takes besides its characters and ids.
+_KNOWN_BYTES = 160 << 20
+_WORD_BYTES = 200
+# A pair of files holds about this much text.
+FILE_BYTES = 64 << 20
 # Byte-level tokenizers never join tokens over these borders: one space goes with
 # the word after it, other white space stands alone. Python counts four control
 # characters as white space that the tokenizers do not.
 _WORD = re.compile(r" ?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]+")
 
 
-@cache
-def _encoder(path: str) -> WordEncoder:
-    return WordEncoder(path)
-
-
 class WordEncoder:
-    """A byte-level tokenizer file that encodes each distinct word once."""
+    """A byte-level tokenizer file that encodes each distinct word once.
 
-    def __init__(self, path: str):
+    ``width`` is the number of bytes of an id. With ``plain_names``, names of
+    special tokens in a text are ordinary text; otherwise they give the special
+    token's id, as the library does by default.
+    """
+
+    def __init__(self, path: str, width: int = 4, plain_names: bool = False):
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = plain_names
+        if self._tokenizer.get_vocab_size() > 1 << 8 * width:
+            raise ValueError(f"ids of {path} do not fit into {width} bytes")
+        self._names = [] if plain_names else [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._kind = np.dtype(f"<u{width}")
         self._line_break = self._tokenizer.encode("\n", add_special_tokens=False).ids[0]
         self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text; names of special tokens in a text are ordinary text."""
-        split = [_WORD.findall(t) for t in texts]
-        words = set().union(*split)
-        if len(self._known) + len(words) > _KNOWN:
-            self._known.clear()
-        # A line break is a token of its own, so many new words are encoded as the lines of one text.
-        new = words - self._known.keys()
-        spaces = [w for w in new if w.isspace()]
-        lines = [w for w in new if not w.isspace()]
-        chunks = [spaces[i:i + 1] for i in range(len(spaces))] + [lines[i:i + 500] for i in range(0, len(lines), 500)]
+        self._known_bytes = 0
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words. A line break is a token of its own, so many words are encoded as the lines of one text."""
+        lines = [w for w in words if not w.isspace()]
+        chunks = [lines[i:i + 500] for i in range(0, len(lines), 500)]
+        if len(lines) < len(words):
+            chunks += [[w] for w in words.difference(lines)]
+        width = self._kind.itemsize
         for chunk, found in zip(chunks, self._tokenizer.encode_batch_fast(["\n".join(c) for c in chunks], add_special_tokens=False)):
-            ids = np.array(found.ids, np.uint32)
-            ends = [*np.flatnonzero(ids == self._line_break), len(ids)] if len(chunk) > 1 else [len(ids)]
+            ids = np.array(found.ids, self._kind)
+            data = ids.tobytes()
+            ends = [*(np.flatnonzero(ids == self._line_break) * width).tolist(), len(data)] if len(chunk) > 1 else [len(data)]
             start = 0
             for word, end in zip(chunk, ends):
-                self._known[word] = ids[start:end].tobytes()
-                start = end + 1
-        return [np.frombuffer(b"".join(map(self._known.__getitem__, s)), np.uint32) for s in split]
+                self._known[word] = data[start:end]
+                start = end + width
+            self._known_bytes += len(data) + sum(map(len, chunk)) + _WORD_BYTES * len(chunk)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, as little-endian integers."""
+        special = {i for name in self._names for i, t in enumerate(texts) if name in t}
+        split = [[] if i in special else _WORD.findall(t) for i, t in enumerate(texts)]
+        if self._known_bytes > _KNOWN_BYTES:
+            self._known.clear()
+            self._known_bytes = 0
+        self._learn(set().union(*split) - self._known.keys())
+        known = self._known.__getitem__
+        # A special token also splits the white space around it, so such a text is encoded as a whole.
+        return [np.array(self._tokenizer.encode(t, add_special_tokens=False).ids, self._kind).tobytes() if i in special
+                else b"".join(map(known, s)) for i, (t, s) in enumerate(zip(texts, split))]
+
+
+@cache
+def _encoder(path: str, width: int, plain_names: bool) -> WordEncoder:
+    """The encoder of a tokenizer file, read once in each process."""
+    return WordEncoder(path, width, plain_names)
 
 
 def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
@@ -106,39 +131,43 @@ _WRITTEN = T.StructType([T.StructField("part", T.IntegerType()), T.StructField("
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0, width: int = 4, doc_id: str = "doc_id",
-                      text: str = "text") -> None:
+                      text: str = "text", plain_names: bool = False) -> None:
     """Encode each whole text and write the ids to ``folder``, a new folder that all executors share.
 
     ``tokenizer`` is the path of a byte-level tokenizer file. ``end_id`` closes
     every document, also an empty one, and null counts as empty. ``width`` is
-    the number of bytes of an id: 4, or 2 if no id is above 65,535. Rows without
-    an id are left out; rows that repeat an id are neighbours, ordered by text.
+    the number of bytes of an id: 4, or 2 if no id is above 65,535. The name of a
+    special token in a text gives its id, unless ``plain_names`` makes it ordinary
+    text. Rows without an id are left out; rows that repeat an id are neighbours,
+    ordered by text.
     """
     spark = configure(docs.sparkSession)
     system, path = _open_folder(folder)
     system.create_dir(path, recursive=True)
-    kind = f"<u{width}"
 
-    def write_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = _open_folder(folder)
+        encoder, end = _encoder(tokenizer, width, plain_names), end_id.to_bytes(width, "little")
         part, at, rows = TaskContext.get().partitionId(), 0, []
 
         def write(out) -> None:
             nonlocal at
             for batch in batches:
-                ids = [np.append(x, end_id) for x in _encoder(tokenizer).encode(batch.text.tolist())]
-                sizes = np.array([len(x) for x in ids], np.int64)
-                out.write(np.concatenate(ids).astype(kind).tobytes())
-                rows.append(pd.DataFrame({"part": part, "doc_id": batch.doc_id, "start": at + np.cumsum(sizes) - sizes, "tokens": sizes}))
+                ids = [i + end for i in encoder.encode(batch["text"].to_pylist())]
+                sizes = np.array([len(i) for i in ids], np.int64) // width
+                out.write(b"".join(ids))
+                rows.append(pa.record_batch([np.full(len(ids), part, np.int32), batch["doc_id"], at + np.cumsum(sizes) - sizes, sizes],
+                                            names=_WRITTEN.names))
                 at += int(sizes.sum())
 
         _place(system, f"{path}/tokens-{part:06d}.bin", write)
         yield from rows
 
     texts = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
+    files = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // FILE_BYTES
     written = f"{folder}/written"
-    (texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-     .mapInPandas(write_tokens, _WRITTEN).write.parquet(written))
+    (texts.repartitionByRange(files, "doc_id", "text").sortWithinPartitions("doc_id", "text")
+     .mapInArrow(write_tokens, _WRITTEN).write.parquet(written))
 
     # The first offset of a file is the sum of the files before it.
     rows = spark.read.schema(_WRITTEN).parquet(written)
