@@ -23,8 +23,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 def drop_low_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Leave out documents that are more likely bad than good."""
     weights = quality.fit_style(read(spark, base, "documents"), read(spark, base, "labels"))
-    bad = quality.quality_posteriors(docs, weights).where(F.col("quality") < quality.THRESHOLD).select("doc_id")
-    return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("_document"), "text", "source", "lang")
+    judged = quality.quality_posteriors(rows, weights, doc_id="_document")
+    return judged.where(F.col("quality") >= quality.THRESHOLD).select("_document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
