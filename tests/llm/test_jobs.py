@@ -40,6 +40,16 @@ def test_every_row_has_a_result(spark, job):
     assert sorted(r[0] for r in job(spark, base).select(key).collect()) == sorted(r[0] for r in read(spark, base, table).select(key).collect())
 
 
+def test_documents_are_judged_by_their_own_text_whatever_their_ids(spark):
+    base = _base("sf0.01")
+    docs = read(spark, base, "documents")
+    kept = corpus_pipeline.drop_low_quality(spark, docs, base)
+    for same in (F.lit(7), F.lit(None)):
+        renamed = docs.withColumn("doc_id", same.cast("long"))
+        assert corpus_pipeline.drop_low_quality(spark, renamed, base).select("text").exceptAll(kept.select("text")).isEmpty()
+        assert kept.select("text").exceptAll(corpus_pipeline.drop_low_quality(spark, renamed, base).select("text")).isEmpty()
+
+
 def test_stages_keep_the_columns_and_their_decisions(spark):
     base = _base("sf0.01")
     docs = read(spark, base, "documents")

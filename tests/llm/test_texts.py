@@ -241,6 +241,36 @@ def test_directories_inherit_from_whole_licences_without_names(spark):
     assert got == {"a": ("GPL-3.0", "file"), "b": ("GPL-3.0", "lib"), "c": ("MIT", "file"), "d": (None, None)}
 
 
+def test_posteriors_equal_those_worked_out_by_hand(spark, monkeypatch):
+    """Evidence made up for the test: two sites, one of them with two unlike sections."""
+    given = {("a", "x"): [0.9, 0.8, 0.9], ("a", "y"): [0.2, 0.1, 0.2, 0.3], ("b", "x"): [0.6, 0.7]}
+    monkeypatch.setattr(quality, "_evidence", lambda weights: lambda text: text.cast("double"))
+    monkeypatch.setattr(quality, "PRIOR", (0.01, 1000.0))
+    rows = [(i, str(e), *group) for i, (group, e) in enumerate((g, e) for g, many in given.items() for e in many)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    got = {r.doc_id: r for r in quality.quality_posteriors(docs, []).collect()}
+
+    def strength(groups, means):
+        """``groups`` lists, for each parent, the evidence of its groups."""
+        many = [g for parent in groups for g in parent]
+        n, within = sum(map(len, many)), sum(((np.array(g) - np.mean(g))**2).sum() for g in many) / (sum(map(len, many)) - len(many))
+        between = sum(len(g) * (np.mean(g) - m)**2 for parent, m in zip(groups, means) for g in parent)
+        spread = sum(len(g)**2 / sum(map(len, parent)) for parent in groups for g in parent)
+        variance = (between - (len(many) - len(groups)) * within) / max(n - spread, 1)
+        return float(np.clip(within / variance, 0.01, 1000)) if variance > 0 else 1000.0
+
+    sites = {s: [e for (site, _), many in given.items() if site == s for e in many] for s in "ab"}
+    whole = np.mean(sites["a"] + sites["b"])
+    of_site = strength([list(sites.values())], [whole])
+    of_section = strength([[m for (site, _), m in given.items() if site == s] for s in "ab"], [np.mean(sites[s]) for s in "ab"])
+    for i, e, site, section in rows:
+        e, many = float(e), given[site, section]
+        site_quality = (sum(sites[site]) - e + of_site * whole) / (len(sites[site]) - 1 + of_site)
+        section_quality = (sum(many) - e + of_section * site_quality) / (len(many) - 1 + of_section)
+        odds = e / (1 - e) * section_quality / (1 - section_quality) * (1 - whole) / whole
+        assert np.allclose([got[i].site_quality, got[i].section_quality, got[i].quality], [site_quality, section_quality, odds / (1 + odds)])
+
+
 ODD = ["a  b", "   x    y       z", " ", "", None, "\n\n  \t\t", "日本語 ünïcode 🙂🙂", "a" * 3000, "http://x.y/z?==  ===", "    def f(x):\n        return  x", "ééé\x00",
        "it's  we'll", "<|endoftext|> <s> </s>", "a  <|endoftext|>  b", "a\x1c! b \x1f\x1f  ?", "trail  "]
 

@@ -86,15 +86,18 @@ def _evidence(weights: list[float]):
     return evidence
 
 
-def _strength(groups: DataFrame, overall: float) -> float:
-    """Documents that the prior counts as, from how much more the groups' means differ than chance explains."""
+def _strength(groups: DataFrame, mean: Column, parents: int) -> float:
+    """Documents that the prior counts as, from how much more the groups' means differ than chance explains.
+
+    ``mean`` is the mean of the group that each one belongs to, of which there are ``parents``.
+    """
     row = groups.agg(
-        F.sum(F.col("n") * F.pow(F.col("total") / F.col("n") - overall, 2)).alias("between"), F.count("*").alias("groups"),
-        F.sum("within").alias("within"), F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("nn")).first()
-    if not row["groups"] or row["groups"] < 2 or row["n"] <= row["groups"]:
+        F.sum(F.col("n") * F.pow(F.col("total") / F.col("n") - mean, 2)).alias("between"), F.count("*").alias("groups"),
+        F.sum("within").alias("within"), F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n") / F.col("parent_n")).alias("spread")).first()
+    if row["groups"] <= parents or row["n"] <= row["groups"]:
         return PRIOR[1]
     within = max(row["within"], 0.0) / (row["n"] - row["groups"])
-    variance = (row["between"] - (row["groups"] - 1) * within) / max(row["n"] - row["nn"] / row["n"], 1.0)
+    variance = (row["between"] - (row["groups"] - parents) * within) / max(row["n"] - row["spread"], 1.0)
     return float(np.clip(within / variance, *PRIOR)) if variance > 0 else PRIOR[1]
 
 
@@ -119,9 +122,11 @@ def quality_posteriors(docs: DataFrame, weights: list[float], doc_id: str = "doc
                       .withColumn("within", F.col("squares") - F.col("total") * F.col("total") / F.col("n")), "section-evidence")
     sites = (sections.groupBy("site").agg(*[F.sum(c).alias(c) for c in ("n", "total", "squares")])
              .withColumn("within", F.col("squares") - F.col("total") * F.col("total") / F.col("n")))
-    whole = sites.agg(F.sum("total") / F.sum("n")).first()[0]
-    overall = 0.5 if whole is None else float(whole)
-    site_prior, section_prior = _strength(sites, overall), _strength(sections, overall)
+    whole = sites.agg((F.sum("total") / F.sum("n")).alias("mean"), F.sum("n").alias("n"), F.count("*").alias("sites")).first()
+    overall = 0.5 if whole["mean"] is None else float(whole["mean"])
+    site_prior = _strength(sites.withColumn("parent_n", F.lit(whole["n"])), F.lit(overall), 1)
+    of_site = sites.select(F.col("site").alias("parent"), F.col("n").alias("parent_n"), (F.col("total") / F.col("n")).alias("parent_mean"))
+    section_prior = _strength(sections.join(of_site, F.col("site").eqNullSafe(F.col("parent"))), F.col("parent_mean"), whole["sites"])
     priors = sections.select(F.col("site").alias("s"), F.col("section").alias("t"), "n", "total").join(
         sites.select("site", F.col("n").alias("site_n"), F.col("total").alias("site_total")), F.col("s").eqNullSafe(F.col("site"))).drop("site")
     joined = rows.join(priors, F.col("site").eqNullSafe(F.col("s")) & F.col("section").eqNullSafe(F.col("t")))
