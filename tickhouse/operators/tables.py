@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickhouse.functions import parsing as P
 from tickhouse.operators.keyed import keyed_rows
 from tickhouse.session import configure
-from tickhouse.storage import rebalanced
+from tickhouse.storage import rebalanced, written
 
 
 def key_day(id_col: str = "id"):
@@ -73,20 +73,47 @@ def upsert_by_seq(spark: SparkSession, name: str, batch: DataFrame, part: str =
     """
     existing = configure(spark).table(name)
     ticks = ["currency", "event_time", "price", "seq"]
+    batch = batch.select(*ticks, part).persist()
     merged = _touched(existing, batch, part).select(*ticks).unionByName(batch.select(*ticks))
     rebalanced(keyed_rows(merged).select(*existing.columns), part).write.mode("overwrite").insertInto(name)
+    batch.unpersist()
 
 
 def upsert_by_id(spark: SparkSession, name: str, batch: DataFrame, part: str = "key_day") -> None:
     """Merge rows into ``name`` by ``id``: a batch row replaces the stored row of its id."""
     existing = configure(spark).table(name)
-    batch = batch.select(*existing.columns)
+    batch = batch.select(*existing.columns).persist()
     kept = _touched(existing, batch, part).join(batch.select("id"), "id", "left_anti")
     rows = kept.unionByName(batch).select(*existing.columns)
     rebalanced(rows, part).write.mode("overwrite").insertInto(name)
+    batch.unpersist()
 
 
-def append_new_by(spark: SparkSession, name: str, rows: DataFrame, key: str = "seq") -> None:
-    """Append rows whose ``key`` the table does not hold yet (an idempotent append)."""
-    existing = spark.table(name).select(key)
-    rows.join(existing, key, "left_anti").write.mode("append").insertInto(name)
+def append_new_by(spark: SparkSession, name: str, rows: DataFrame, key: str = "seq", part: str = "day") -> None:
+    """Append rows whose ``key`` the table does not hold yet (an idempotent append).
+
+    ``part``, the table's partition column, is a function of the row, so only the
+    rows' own partitions are read.
+    """
+    existing = spark.table(name)
+    rows = rows.select(*existing.columns).persist()
+    held = _touched(existing, rows, part).select(key)
+    rebalanced(rows.join(held, key, "left_anti").select(*existing.columns), part).write.mode("append").insertInto(name)
+    rows.unpersist()
+
+
+def remove_by(spark: SparkSession, name: str, gone: DataFrame, key: str = "seq", part: str = "day") -> None:
+    """Remove the rows that share ``key`` with a row of ``gone``, which also holds their partition ``part``.
+
+    Partitions that keep other rows are rewritten, and the others are dropped.
+    Repeating it changes nothing.
+    """
+    existing = configure(spark).table(name)
+    touched = _touched(existing, gone, part)
+    kept = written(touched.join(gone.select(key), key, "left_anti").select(*existing.columns), "kept-rows")
+    left = {r[0] for r in kept.select(part).distinct().collect()}
+    rebalanced(kept, part).write.mode("overwrite").insertInto(name)
+    for (value,) in touched.select(part).distinct().collect():
+        if value not in left:
+            spec = "NULL" if value is None else f"'{value}'"
+            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({part} = {spec})")

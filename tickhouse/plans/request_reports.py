@@ -14,11 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickhouse.functions import metrics as M
+from tickhouse.functions import parsing as P
+from tickhouse.operators import ingest as I
 from tickhouse.operators import quotes as Q
+from tickhouse.operators.as_of import quotes_as_of
+from tickhouse.operators.ranges import price_ranges, price_stretches
 from tickhouse.plans import sql_parts as S
 from tickhouse.plans.store_reports import AS_OF_SQL, DEFAULT_AS_OF, _age_label_sql
 from tickhouse.session import work_path
 from tickhouse.sources.tables import read_table
+from tickhouse.storage import written
 
 DEFAULT_CURRENCY = "btc"
 MAX_LOOKBACK = 60
@@ -95,6 +100,58 @@ SELECT c.currency, count(*) AS requests, count(a.request_id) AS answered, count(
 FROM clamped c LEFT JOIN answers a ON c.request_id = a.request_id GROUP BY c.currency"""
 
 
+def requests_as_of(spark: SparkSession, base: str) -> DataFrame:
+    """Each request's quote as the dashboard saw it: from the topic records that had arrived when it was made."""
+    given = read_table(spark, base, "quote_requests")
+    requests = clamp_requests(given).join(given.select("request_id", "requested_at"), "request_id")
+    ticks = written(I.project_ticks_all_copies(read_table(spark, base, "wire_records"), keep=("record_ts",)).drop("ts"), "ticks-with-arrival")
+    quotes = quotes_as_of(requests, ticks).select(
+        "request_id", "currency", "minutes", F.col("first.price").alias("first_price"), F.col("last.price").alias("current_price"),
+        P.render_time("last.event_time").alias("ts"))
+    return Q.with_change(quotes)
+
+
+REQUESTS_AS_OF_SQL = f"""
+WITH {S.TOPIC_TICKS},{CLAMPED_SQL},
+asked AS (SELECT c.*, timezone('UTC', q.requested_at) AS requested_at FROM clamped c JOIN quote_requests q USING (request_id)),
+anchors AS (
+  SELECT a.request_id, epoch_ms(max(t.event_time)) // 1000 AS newest
+  FROM (SELECT request_id, requested_at FROM asked) a JOIN ticks t ON t.record_ts <= a.requested_at GROUP BY a.request_id),
+known AS (
+  SELECT a.request_id, t.event_time, arg_max(t.price, t.seq) AS price
+  FROM asked a JOIN anchors USING (request_id) JOIN ticks t ON t.currency = a.currency AND t.record_ts <= a.requested_at
+  WHERE epoch_ms(t.event_time) // 1000 >= newest - 60 * a.minutes GROUP BY ALL),
+quotes AS (
+  SELECT request_id, arg_min(price, event_time) AS first_price, arg_max(price, event_time) AS current_price, max(event_time) AS event_time
+  FROM known GROUP BY request_id)
+SELECT request_id, currency, minutes, first_price, current_price, {S.render('event_time')} AS ts, {S.change_cols()}
+FROM asked JOIN quotes USING (request_id)"""
+
+
+def price_range_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """Each request's highest and lowest price over its lookback before it was made; lookbacks have no upper limit."""
+    until = F.unix_seconds("requested_at")
+    minutes = F.greatest(F.coalesce("minutes", F.lit(1)), F.lit(1))
+    requests = read_table(spark, base, "quote_requests").select(
+        "request_id", F.coalesce("currency", F.lit(DEFAULT_CURRENCY)).alias("currency"), minutes.alias("minutes"), until.alias("until"),
+        # A lookback beyond the year 1 holds every tick.
+        F.greatest(until - 60 * minutes.cast("bigint"), F.lit(Q.EARLIEST_S)).alias("since"))
+    stretches = price_stretches(Q.store_ticks(read_table(spark, base, "tick_store")))
+    return price_ranges(requests, stretches).select("request_id", "currency", "minutes", "high", "low")
+
+
+PRICE_RANGE_LOOKUP_SQL = f"""
+WITH {S.STORE_TICKS},
+asked AS (
+  SELECT request_id, coalesce(currency, 'btc') AS currency, greatest(coalesce(minutes, 1), 1)::INTEGER AS minutes,
+         epoch_ms(timezone('UTC', requested_at)) // 1000 AS until
+  FROM quote_requests)
+SELECT a.request_id, a.currency, a.minutes, max(t.price) AS high, min(t.price) AS low
+FROM asked a JOIN store_ticks t ON t.currency = a.currency
+WHERE epoch_ms(t.event_time) // 1000 BETWEEN a.until - 60 * a.minutes::BIGINT AND a.until
+GROUP BY a.request_id, a.currency, a.minutes"""
+
+
 def dashboard_quote(spark: SparkSession, base: str, currency: str = DEFAULT_CURRENCY, minutes: int = 1,
                     as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """One dashboard request: the symbol's quote with change, direction, age and JSON."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickhouse import schemas
 from tickhouse.functions import parsing as P
+from tickhouse.operators import arrival as A
 from tickhouse.operators import cells as C
 from tickhouse.operators import ingest as I
 from tickhouse.operators import keyed as K
@@ -21,6 +22,7 @@ from tickhouse.plans import sql_parts as S
 from tickhouse.session import configure, fresh_database
 from tickhouse.sources import topic as TP
 from tickhouse.sources.tables import read_table, table_path
+from tickhouse.storage import written
 
 STORE_COLUMNS = ("id", "currency", "price", "ts")
 STORE_DDL = "id STRING, currency STRING, price DOUBLE, ts STRING"
@@ -205,9 +207,10 @@ def create_keyed_table(spark: SparkSession, name: str) -> None:
 
 
 def create_quarantine(spark: SparkSession, name: str) -> None:
-    """An empty quarantine table for rejected topic lines: seq, value, reason."""
-    empty = spark.createDataFrame([], "seq bigint, value string, reason string")
-    empty.write.mode("overwrite").format("parquet").saveAsTable(name)
+    """An empty quarantine table for rejected topic lines: seq, value, reason, and the day they arrived."""
+    configure(spark)
+    empty = spark.createDataFrame([], "seq bigint, value string, reason string, day date")
+    empty.write.mode("overwrite").format("parquet").partitionBy("day").saveAsTable(name)
 
 
 def consume_topic(spark: SparkSession, records: DataFrame, table: str, quarantine: str) -> None:
@@ -215,8 +218,9 @@ def consume_topic(spark: SparkSession, records: DataFrame, table: str, quarantin
 
     Running it again over the same records leaves both tables unchanged.
     """
-    parsed = I.parse_narrow(records.select("seq", "value")).persist()
-    T.append_new_by(spark, quarantine, I.rejects_of(parsed).dropDuplicates(["seq"]))
+    parsed = I.parse_narrow(records.select("seq", "value", "record_ts"), keep=("record_ts",)).persist()
+    rejects = I.rejects_of(parsed, keep=(F.to_date("record_ts").alias("day"),))
+    T.append_new_by(spark, quarantine, rejects.dropDuplicates(["seq"]))
     T.upsert_by_seq(spark, table, I.ticks_of(parsed).withColumn("dt", F.to_date("event_time")))
     parsed.unpersist()
 
@@ -281,3 +285,87 @@ def keyed_table_quote(spark: SparkSession, base: str, minutes: int = 1) -> DataF
 KEYED_TABLE_QUOTE_SQL = f"""
 WITH {S.RESOLVED},{S.window_quotes('resolved', '1', 'seq')}
 SELECT currency, first_price, current_price, ts, {S.change_cols()} FROM quotes"""
+
+
+def create_recoveries(spark: SparkSession, name: str) -> None:
+    """An empty table of recovered lines, by the day they arrived."""
+    configure(spark)
+    empty = spark.createDataFrame([], "seq bigint, currency string, price double, ts string, event_time timestamp, applied boolean, day date")
+    empty.write.mode("overwrite").format("parquet").partitionBy("day").saveAsTable(name)
+
+
+def recover_rejects(spark: SparkSession, table: str, quarantine: str, recoveries: str) -> None:
+    """Job: store the ticks of quarantined lines that only had too much white space.
+
+    White space at both ends of a line goes, and every other run of it becomes one
+    space. If the line is a tick then, it is upserted into ``table`` (a newer write
+    of its key stays), logged in ``recoveries``, and leaves ``quarantine``, in this
+    order. Each step can be repeated, so a run that stops anywhere is finished by
+    the next one.
+    """
+    held = spark.table(quarantine)
+    trimmed = F.regexp_replace(F.regexp_replace("value", r"^[\t-\r ]+|[\t-\r ]+\z", ""), r"[\t-\r ]+", " ")
+    ticks = written(I.ticks_of(I.parse_lines(held.select("seq", trimmed.alias("value"), "day")), keep=("day",)), "recovered-ticks")
+    T.upsert_by_seq(spark, table, ticks.select("currency", "event_time", "price", "seq", F.to_date("event_time").alias("dt")))
+    stored = spark.table(table).join(ticks.select(F.to_date("event_time").alias("dt")).distinct(), "dt", "left_semi")
+    winners = stored.select("currency", "event_time", F.col("seq").alias("winner"))
+    applied = ticks.join(winners, ["currency", "event_time"]).withColumn("applied", F.col("seq") == F.col("winner"))
+    T.append_new_by(spark, recoveries, applied)
+    T.remove_by(spark, quarantine, ticks)
+
+
+def reject_recovery(spark: SparkSession, base: str) -> DataFrame:
+    """Fill a keyed table and its quarantine from the topic, then recover what only had too much white space."""
+    database = fresh_database(spark)
+    table, quarantine, recoveries = (f"{database}.{name}" for name in ("ticks", "tick_rejects", "recoveries"))
+    create_keyed_table(spark, table)
+    create_quarantine(spark, quarantine)
+    create_recoveries(spark, recoveries)
+    consume_topic(spark, read_table(spark, base, "wire_records"), table, quarantine)
+    recover_rejects(spark, table, quarantine, recoveries)
+    return spark.table(recoveries).drop("day")
+
+
+REJECT_RECOVERY_SQL = f"""
+WITH {S.TOPIC_TICKS},
+trimmed AS (
+  SELECT seq, string_split(regexp_replace(regexp_replace(value, '^[\\t-\\r ]+|[\\t-\\r ]+$', '', 'g'), '[\\t-\\r ]+', ' ', 'g'), ' ') AS tokens
+  FROM parsed WHERE reason IS NOT NULL AND value IS NOT NULL),
+again AS (
+  SELECT seq, tokens[2] AS currency, {S.price_of('tokens[3]')} AS price, {S.time_of('tokens[1]')} AS event_time FROM trimmed WHERE len(tokens) >= 3),
+recovered AS (SELECT * FROM again WHERE price IS NOT NULL AND event_time IS NOT NULL),
+newest AS (
+  SELECT currency, event_time, max(seq) AS newest
+  FROM (SELECT currency, event_time, seq FROM ticks UNION ALL SELECT currency, event_time, seq FROM recovered) GROUP BY currency, event_time)
+SELECT seq, currency, price, {S.render('event_time')} AS ts, event_time, seq = newest AS applied
+FROM recovered JOIN newest USING (currency, event_time)"""
+
+
+def partitioned_topic_to_store(spark: SparkSession, base: str) -> DataFrame:
+    """Job: the keyed tick table of a topic whose partitions each count their own offsets.
+
+    A key's tick with the highest offset of its partition wins; of several
+    partitions' winners, the one appended last.
+    """
+    parsed = I.parse_lines(read_table(spark, base, "wire_records")).select(
+        "seq", "topic_partition", "record_ts", "currency", "event_time", "price", F.col("reason").isNull().alias("valid"))
+    records = written(parsed.dropDuplicates(["seq"]), "partitioned-records")
+    ticks = A.with_position(records, "topic_partition").where("valid")
+    winners = ticks.groupBy("currency", "event_time", "topic_partition").agg(F.max(F.struct("offset", "record_ts", "price")).alias("w"))
+    keyed = winners.groupBy("currency", "event_time").agg(F.max(F.struct("w.record_ts", "topic_partition", "w.price", "w.offset")).alias("w"))
+    name = f"{fresh_database(spark)}.ticks"
+    rows = keyed.select("currency", "event_time", "w.price", P.render_time("event_time").alias("ts"), "w.topic_partition", "w.offset",
+                        F.to_date("event_time").alias("dt"))
+    return T.create_table(spark, name, rows).drop("dt")
+
+
+PARTITIONED_TOPIC_TO_STORE_SQL = f"""
+WITH {S.TOPIC_TICKS},
+numbered AS (SELECT seq, topic_partition, row_number() OVER (PARTITION BY topic_partition ORDER BY seq) - 1 AS "offset" FROM records),
+ranked AS (
+  SELECT t.*, n.topic_partition, n."offset",
+         row_number() OVER (PARTITION BY currency, event_time, topic_partition ORDER BY n."offset" DESC) AS in_partition
+  FROM ticks t JOIN numbered n USING (seq)),
+winners AS (
+  SELECT *, row_number() OVER (PARTITION BY currency, event_time ORDER BY record_ts DESC, topic_partition DESC) AS r FROM ranked WHERE in_partition = 1)
+SELECT currency, event_time, price, ts, topic_partition, "offset" FROM winners WHERE r = 1"""

@@ -386,3 +386,26 @@ WITH {S.RESOLVED}
 SELECT n::INT AS minutes, currency, time_bucket(to_minutes(n::INT), event_time, TIMESTAMP '2000-01-01') AS start,
        arg_min(price, event_time) AS open, max(price) AS high, min(price) AS low, arg_max(price, event_time) AS close, count(*) AS ticks
 FROM resolved, (VALUES (1), (60), (1440)) lengths(n) GROUP BY ALL"""
+
+
+def price_spikes(spark: SparkSession, base: str, percent: float = 50) -> DataFrame:
+    """Misprints: prices above both neighbouring ticks of the symbol, or below both, by more than ``percent`` of each."""
+    ticks = A.with_neighbours(K.last_write_wins(_ticks_with_copies(spark, base)).select("currency", "event_time", "price", "seq"))
+
+    def far(neighbour: str):
+        return F.abs(F.col("price") - F.col(neighbour)) > F.abs(neighbour) * percent / 100
+
+    above = (F.col("price") > F.col("previous")) & (F.col("price") > F.col("following"))
+    below = (F.col("price") < F.col("previous")) & (F.col("price") < F.col("following"))
+    return ticks.where((above | below) & far("previous") & far("following")).select(
+        "currency", "event_time", "price", F.col("previous").alias("prev_price"), F.col("following").alias("next_price"), "seq")
+
+
+PRICE_SPIKES_SQL = f"""
+WITH {S.RESOLVED},
+around AS (
+  SELECT currency, event_time, price, lag(price) OVER w AS prev_price, lead(price) OVER w AS next_price, seq
+  FROM resolved WINDOW w AS (PARTITION BY currency ORDER BY event_time))
+SELECT * FROM around
+WHERE (price > greatest(prev_price, next_price) OR price < least(prev_price, next_price)) AND prev_price IS NOT NULL AND next_price IS NOT NULL
+  AND abs(price - prev_price) > abs(prev_price) * 0.5 AND abs(price - next_price) > abs(next_price) * 0.5"""

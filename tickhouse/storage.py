@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from tickhouse.session import work_path
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -38,3 +40,15 @@ def rebalanced(frame, *columns: str):
     several tasks.
     """
     return frame.hint("rebalance", *columns)
+
+
+def written(frame: DataFrame, name: str) -> DataFrame:
+    """Write ``frame`` once under the shared checkpoint directory and read it back.
+
+    For rows that several steps of a job read: they are computed once, and a lost
+    executor doesn't repeat the work before them.
+    """
+    spark = frame.sparkSession
+    path = work_path(spark, name)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
