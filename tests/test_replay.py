@@ -58,6 +58,12 @@ def test_replay_matches_brute_force(spark):
         frame = spark.createDataFrame(copies, "seq bigint, currency string, price double, event_time timestamp, record_ts timestamp")
         end = START + dt.timedelta(hours=12)
         got = {(r.poll_time, r.currency, r.first_price, r.current_price, r.change_pct)
-               for r in replay_quotes(spark, frame, START, end, every, minutes).collect()}
+               for r in replay_quotes(frame, START, end, every, minutes).collect()}
         want = _brute(rows, START, end, every, minutes)
         assert got == want and len(want) >= 5, (seed, every, minutes, len(want))
+
+
+def test_more_than_a_million_polls(spark):
+    frame = spark.createDataFrame([(1, "btc", 5.0, START, START)], "seq bigint, currency string, price double, event_time timestamp, record_ts timestamp")
+    got = replay_quotes(frame, START, START + dt.timedelta(minutes=1_100_000), 1, 5)
+    assert got.where("first_price = 5 AND current_price = 5").count() == 1_100_000

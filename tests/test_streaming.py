@@ -210,3 +210,36 @@ def test_compaction_into_several_files_per_day(spark):
     after = spark.read.parquet(path)
     assert _rows(after, ["seq", "value", "day"]) == before
     assert len(after.inputFiles()) <= 3 * len(days)
+
+
+def test_a_batch_with_ten_thousand_separate_hours(spark):
+    source, root = work_path(spark, "scattered-topic"), work_path(spark, "scattered")
+    hour = F.lit(dt.datetime(1990, 1, 1)) + F.make_dt_interval(hours=(F.col("id") % 10_000 * 3).cast("int"))
+    line = F.concat(F.date_format(hour, "yyyy-MM-dd'T'HH:mm"), F.lit(" btc "), "id")
+    rows = spark.range(10_100).select(F.col("id").alias("seq"), F.lit(0).alias("topic_partition"), F.lit(None).cast("string").alias("key"),
+                                      line.alias("value"), hour.alias("record_ts"))
+    for part in (rows.where("id < 6000"), rows.where("id >= 5000")):
+        part.write.mode("append").parquet(source)
+        stream = spark.readStream.schema(schemas.WIRE_RECORDS).parquet(source)
+        J.subscribe(stream, f"{root}/records", f"{root}/cp", DRAIN).awaitTermination()
+        J.count_keys(stream, f"{root}/keys", f"{root}/counts", f"{root}/cp-count", DRAIN).awaitTermination()
+    assert spark.read.parquet(f"{root}/records").count() == 10_100
+    assert spark.read.parquet(f"{root}/counts").agg(F.sum("n")).first()[0] == 10_000
+
+
+def test_a_table_landed_as_one_file_streams_only_that_file(spark):
+    base = work_path(spark, "landed-file").removeprefix("file:")
+    os.makedirs(f"{base}/old")
+    records = read_table(spark, _base(), "wire_records").fillna("btc", ["key"]).toPandas()
+    for path, rows in ((f"{base}/wire_records.parquet", records[:20]), (f"{base}/old/wire_records.parquet", records[20:50])):
+        rows.to_parquet(path, index=False, coerce_timestamps="us")
+    assert stream_jobs.topic_stream(spark, base, "earliest").count() == 20
+
+
+def test_each_file_of_a_topic_keeps_the_order_of_a_key(spark):
+    path = work_path(spark, "ordered-topic")
+    records = read_table(spark, _base(), "wire_records").select("seq", "key", "value", "record_ts").orderBy(F.xxhash64("seq"))
+    TP.append_new(spark, records, path)
+    stored = spark.read.parquet(path).select("seq", "key", F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("at"))
+    before = F.lag("seq").over(Window.partitionBy("file", "key").orderBy("at"))
+    assert stored.withColumn("before", before).where("before > seq").isEmpty() and stored.count() > 1000

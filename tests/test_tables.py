@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from tickhouse.operators import tables as T
 from tickhouse.plans import table_jobs as TJ
 from tickhouse.session import fresh_database, work_path
@@ -73,3 +75,31 @@ def test_cells_to_table_replaces_earlier_table(spark):
     first = TJ.cells_to_table(spark, base, name).count()
     assert TJ.cells_to_table(spark, base, name).count() == first
     assert spark.sql(f"SELECT count(*) FROM {name}").collect()[0][0] == first
+
+
+def test_a_recovery_that_stops_halfway_is_finished_by_the_next(spark, monkeypatch):
+    database, day = fresh_database(spark), dt.datetime(2025, 3, 4, 10)
+    table, quarantine, recoveries = f"{database}.ticks", f"{database}.rejects", f"{database}.recoveries"
+    TJ.create_keyed_table(spark, table)
+    TJ.create_quarantine(spark, quarantine)
+    TJ.create_recoveries(spark, recoveries)
+    lines = [(1, "2025-03-04T10:00:01  btc 1", day), (2, "2025-03-04T10:00:01 btc 2", day), (3, " 2025-03-04T10:00:02\tbtc 3\n", day),
+             (4, "zzz  btc 4", day + dt.timedelta(days=1)), (5, "2025-03-04T10:00:03  btc  5", day + dt.timedelta(days=1)),
+             (6, None, None), (7, "  2025-03-04T10:00:04 btc 7", day + dt.timedelta(days=2))]
+    TJ.consume_topic(spark, spark.createDataFrame(lines, "seq bigint, value string, record_ts timestamp"), table, quarantine)
+    assert spark.table(quarantine).count() == 6
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    for step in ("append_new_by", "remove_by"):
+        with monkeypatch.context() as m:
+            m.setattr(T, step, stop)
+            with pytest.raises(RuntimeError, match="stopped"):
+                TJ.recover_rejects(spark, table, quarantine, recoveries)
+    for _ in range(2):
+        TJ.recover_rejects(spark, table, quarantine, recoveries)
+        assert sorted((r.seq, r.price, r.applied) for r in spark.table(recoveries).collect()) == [
+            (1, 1.0, False), (3, 3.0, True), (5, 5.0, True), (7, 7.0, True)]
+        assert sorted(r.seq for r in spark.table(quarantine).collect()) == [4, 6]
+        assert sorted(r.price for r in spark.table(table).collect()) == [2.0, 3.0, 5.0, 7.0]

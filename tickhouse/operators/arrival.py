@@ -15,6 +15,16 @@ from pyspark.sql import functions as F
 RANGE_WIDTH = 1_000_000
 
 
+def even_width(rows: DataFrame, order: str = "seq", most: int = RANGE_WIDTH) -> int:
+    """A width of ranges of ``order`` that hold about ``most`` rows each.
+
+    Numbers may be far apart, as those of a broker's topic are, where the offset
+    is followed by the partition.
+    """
+    found = rows.agg(F.count("*").alias("n"), (F.max(order) - F.min(order) + 1).alias("span")).first()
+    return max(most, most * (found["span"] or 0) // max(1, found["n"]))
+
+
 def prior_max(ticks: DataFrame, value: str = "event_time", order: str = "seq", by: str = "currency",
               width: int = RANGE_WIDTH) -> DataFrame:
     """Add ``prior_max``: the largest ``value`` among rows of the same ``by`` with a smaller ``order``.

@@ -49,10 +49,10 @@ def _first_known(entries: str, time: str, since: Column) -> Column:
     return F.array_min(F.transform(F.filter(entries, lambda e: (e[time] >= since) & (e["known"] <= F.col("requested_at"))), lambda e: e[time]))
 
 
-def quotes_as_of(requests: DataFrame, ticks: DataFrame) -> DataFrame:
+def quotes_as_of(requests: DataFrame, ticks: DataFrame, most_minutes: int = 60) -> DataFrame:
     """``requests`` with the ``first`` and ``last`` tick (event_time, price) of their windows, from ticks known at ``requested_at``.
 
-    ``requests`` holds currency, minutes (up to 60) and requested_at, and ``ticks``
+    ``requests`` holds currency, minutes (up to ``most_minutes``) and requested_at, and ``ticks``
     seq, currency, price, event_time and record_ts. Of ticks with one currency and
     event_time, the known one with the highest seq counts. Requests without a
     tick in their window are left out.
@@ -64,9 +64,9 @@ def quotes_as_of(requests: DataFrame, ticks: DataFrame) -> DataFrame:
     seconds = ticks.groupBy("currency", F.unix_seconds("event_time").alias("second")).agg(F.min("record_ts").alias("known"))
     minutes = seconds.groupBy("currency", F.floor(F.col("second") / 60).alias("minute")).agg(
         F.collect_list(F.struct("second", "known")).alias("seconds"), F.min("known").alias("known"))
-    # A row of minutes covers two hours, so a window that starts in the first one lies within it.
+    # A row of minutes starts with an hour and reaches as far as a window that starts in that hour.
     hour = F.floor(F.col("minute") / 60)
-    hours = minutes.select("currency", F.explode(F.array(hour - 1, hour)).alias("hour"), "minute", "known").groupBy("currency", "hour").agg(
+    hours = minutes.select("currency", F.explode(F.sequence(hour - (most_minutes + 59) // 60, hour)).alias("hour"), "minute", "known").groupBy("currency", "hour").agg(
         F.collect_list(F.struct("minute", "known")).alias("minutes_known"))
 
     own_minute = F.floor(F.col("_low") / 60)

@@ -1,25 +1,23 @@
 """Replay of the dashboard's polling: quotes as they stood at each poll time.
 
-At poll time t the dashboard sees only records appended by t. A record is
-visible from its first poll k0 on; ticks of a key resolve by highest seq among
-the visible records; the anchor at poll k is the newest visible tick, which
-never moves back as k grows. A tick can only be in poll k's window when
-``k >= k0`` and ``anchor(k) - 60 N <= its second``, an interval of polls,
-so each tick is expanded to just those polls. The poll table has one row per
-poll, a size fixed by the parameters, and is the only broadcast side.
+A poll is a request for every symbol that had ticked by then, so each answer
+comes from :func:`~tickhouse.operators.as_of.quotes_as_of`, however many polls
+there are.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickhouse.functions import parsing as P
 from tickhouse.operators import quotes as Q
+from tickhouse.operators.as_of import quotes_as_of
 
-MAX_POLLS = 1_000_000
+# A symbol's polls are made in pieces of this many, so that no row holds them all.
+PIECE = 10_000
 
 
 def poll_count(start: dt.datetime, end: dt.datetime, every_minutes: int) -> int:
@@ -27,39 +25,19 @@ def poll_count(start: dt.datetime, end: dt.datetime, every_minutes: int) -> int:
     return int((end - start).total_seconds() // (every_minutes * 60))
 
 
-def replay_quotes(spark: SparkSession, ticks: DataFrame, start: dt.datetime, end: dt.datetime,
-                  every_minutes: int = 60, minutes: int = 5) -> DataFrame:
+def replay_quotes(ticks: DataFrame, start: dt.datetime, end: dt.datetime, every_minutes: int = 60, minutes: int = 5) -> DataFrame:
     """Quotes per (poll_time, currency) for polls start + k * every, k = 1.., up to end.
 
     ``ticks`` holds seq, currency, price, event_time and record_ts (append time).
     """
-    n_polls = poll_count(start, end, every_minutes)
-    if n_polls > MAX_POLLS:
-        raise ValueError(f"{n_polls} polls exceed the limit of {MAX_POLLS}")
-    period_us = every_minutes * 60 * 1_000_000
-    start_lit = F.lit(start.replace(tzinfo=dt.timezone.utc)).cast("timestamp")
-    since = F.unix_micros("record_ts") - F.unix_micros(start_lit)
-    first_poll = F.greatest(F.ceil(since / F.lit(float(period_us))), F.lit(1)).cast("int")
-    visible = ticks.withColumn("k0", first_poll).where(F.col("k0") <= n_polls)
-
-    polls = spark.range(1, n_polls + 1).select(F.col("id").cast("int").alias("k"))
-    newest = visible.groupBy("k0").agg(F.max("event_time").alias("newest"))
-    running = Window.orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    anchors = (polls.join(newest, polls.k == newest.k0, "left")
-               .select("k", F.max("newest").over(running).alias("anchor"))
-               .where(F.col("anchor").isNotNull())
-               .select("k", (F.unix_seconds("anchor") - F.lit(60 * minutes)).alias("low_s")))
-
-    sec = F.unix_seconds("event_time")
-    # Poll table rows: one per poll, bounded by MAX_POLLS.
-    at_arrival = visible.join(F.broadcast(anchors.withColumnRenamed("k", "k0")), "k0").where(sec >= F.col("low_s"))
-    candidates = at_arrival.drop("low_s")
-    expanded = candidates.join(F.broadcast(anchors), (F.col("k") >= F.col("k0")) & (sec >= F.col("low_s")))
-
-    resolved = expanded.groupBy("k", "currency", "event_time").agg(
-        F.max_by("price", "seq").alias("price"), F.max("seq").alias("seq"))
-    resolved = resolved.withColumn("ts", P.render_time("event_time"))
-    quotes = Q.quotes_of(resolved, order="seq", keys=("k", "currency"))
-    poll_time = F.timestamp_seconds(F.unix_seconds(start_lit) + F.col("k") * F.lit(every_minutes * 60))
-    return Q.with_change(quotes).select(poll_time.alias("poll_time"), "currency", "first_price", "current_price",
-                                        "ts", "change_pct")
+    last, period = poll_count(start, end, every_minutes), every_minutes * 60
+    start_s = int(start.replace(tzinfo=dt.timezone.utc).timestamp())
+    first = F.greatest(F.ceil((F.unix_micros(F.min("record_ts")) / 1_000_000 - start_s) / period), F.lit(1)).cast("bigint")
+    symbols = ticks.groupBy("currency").agg(first.alias("first")).where(F.col("first") <= last)
+    pieces = symbols.withColumn("from", F.explode(F.sequence("first", F.lit(last).cast("bigint"), F.lit(PIECE).cast("bigint"))))
+    polls = pieces.repartition("currency", "from").withColumn("k", F.explode(F.sequence("from", F.least(F.col("from") + PIECE - 1, F.lit(last)))))
+    requests = polls.select("currency", F.lit(minutes).alias("minutes"), F.timestamp_seconds(F.col("k") * period + start_s).alias("requested_at"))
+    quotes = quotes_as_of(requests, ticks, minutes).select(
+        F.col("requested_at").alias("poll_time"), "currency", F.col("first.price").alias("first_price"), F.col("last.price").alias("current_price"),
+        P.render_time("last.event_time").alias("ts"))
+    return Q.with_change(quotes).drop("direction")

@@ -350,7 +350,7 @@ def partitioned_topic_to_store(spark: SparkSession, base: str) -> DataFrame:
     parsed = I.parse_lines(read_table(spark, base, "wire_records")).select(
         "seq", "topic_partition", "record_ts", "currency", "event_time", "price", F.col("reason").isNull().alias("valid"))
     records = written(parsed.dropDuplicates(["seq"]), "partitioned-records")
-    ticks = A.with_position(records, "topic_partition").where("valid")
+    ticks = A.with_position(records, "topic_partition", width=A.even_width(records)).where("valid")
     winners = ticks.groupBy("currency", "event_time", "topic_partition").agg(F.max(F.struct("offset", "record_ts", "price")).alias("w"))
     keyed = winners.groupBy("currency", "event_time").agg(F.max(F.struct("w.record_ts", "topic_partition", "w.price", "w.offset")).alias("w"))
     name = f"{fresh_database(spark)}.ticks"

@@ -20,6 +20,7 @@ from tickhouse.operators.replay import replay_quotes
 from tickhouse.session import fresh_database, work_path
 from tickhouse.sources import topic as TP
 from tickhouse.sources.tables import read_table
+from tickhouse.storage import written
 
 
 def _records(spark: SparkSession, base: str) -> DataFrame:
@@ -243,8 +244,8 @@ def late_ticks(spark: SparkSession, base: str, late_seconds: int = 60) -> DataFr
     """Ticks that arrived more than L seconds after a newer tick of the same symbol."""
     # Copies are removed first (combined map-side), so even a huge group of
     # copies of one record cannot fill one scan task.
-    ticks = _ticks(spark, base).select("seq", "currency", "event_time")
-    scanned = A.prior_max(ticks)
+    ticks = written(_ticks(spark, base).select("seq", "currency", "event_time"), "arrived-ticks")
+    scanned = A.prior_max(ticks, width=A.even_width(ticks))
     lag = F.unix_millis("prior_max") - F.unix_millis("event_time")
     late = scanned.where((F.unix_micros("prior_max") - F.unix_micros("event_time")) > F.lit(late_seconds * 1_000_000))
     return late.select("seq", "currency", "event_time", "prior_max", lag.alias("lag_ms"))
@@ -329,8 +330,8 @@ REPLAY_END = "2025-03-17T00:00:00"
 def quote_replay(spark: SparkSession, base: str, every_minutes: int = 60, minutes: int = 5,
                  start: str = REPLAY_START, end: str = REPLAY_END) -> DataFrame:
     """Each symbol's quote as the dashboard saw it at every poll, from records arrived by then."""
-    ticks = _ticks_with_copies(spark, base, keep=("record_ts",))
-    return replay_quotes(spark, ticks, dt.datetime.fromisoformat(start), dt.datetime.fromisoformat(end),
+    ticks = written(_ticks_with_copies(spark, base, keep=("record_ts",)).drop("ts"), "replayed-ticks")
+    return replay_quotes(ticks, dt.datetime.fromisoformat(start), dt.datetime.fromisoformat(end),
                          every_minutes, minutes)
 
 

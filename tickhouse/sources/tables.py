@@ -28,10 +28,10 @@ def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigge
     which Spark reads through the folder around it.
     """
     configure(spark)
-    reader = spark.readStream.schema(schemas.TABLES[name]).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = table_path(base, name)
     if is_folder(spark, path):
-        return reader.parquet(path)
+        return reader.option("recursiveFileLookup", "true").parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)

@@ -96,7 +96,8 @@ def append_new(spark: SparkSession, records: DataFrame, path: str) -> None:
     """Append only records whose seq the folder topic does not hold yet.
 
     A rerun of a producer job over the same input therefore adds nothing.
-    Only the seq column of the days the records carry is read.
+    Only the seq column of the days the records carry is read. In each file, the
+    records of a key are in seq order.
     """
     rows = records.select(*RECORD_COLUMNS, F.to_date("record_ts").alias("day"))
-    sinks.append_new(spark, rows, path, key="seq", part="day", prune="record_ts")
+    sinks.append_new(spark, rows, path, key="seq", part="day", prune="record_ts", order=("key", "seq"))

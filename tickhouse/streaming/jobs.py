@@ -168,8 +168,7 @@ def _recount(spark: SparkSession, log_path: str, log_schema, counts_path: str, c
     fresh = window.groupBy(day, HOUR_COLUMN, *keys).agg(F.count(F.lit(1)).alias("n"))
     kept = sinks.existing_rows(spark, counts_path, day, days, counts_schema)
     if kept is not None:
-        starts = [lo // 3_600_000_000 + i for lo, hi in ranges for i in range((hi - lo) // 3_600_000_000)]
-        fresh = kept.where(~F.col(HOUR_COLUMN).isin(starts)).unionByName(fresh)
+        fresh = kept.where(~sinks.in_hours(HOUR_COLUMN, ranges)).unionByName(fresh)
     counts = fresh.select(*counts_schema.fieldNames())
     counts.persist()
     counts.count()

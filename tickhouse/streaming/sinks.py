@@ -9,7 +9,9 @@ not the size of the history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickhouse.storage import path_exists, rebalanced, remove_path
@@ -21,6 +23,8 @@ def batch_partitions(batch: DataFrame, part: str) -> list:
 
 
 HOUR_US = 3_600_000_000
+# A filter names at most so many time ranges; of more, the closest are joined.
+MAX_RANGES = 64
 
 
 def days_and_hours(batch: DataFrame, part: str, column: str) -> tuple[list, list[tuple[int, int]]]:
@@ -40,7 +44,11 @@ def hour_ranges(batch: DataFrame, column: str) -> list[tuple[int, int]]:
 
 
 def merge_hours(starts) -> list[tuple[int, int]]:
-    """Merge hour start times (microseconds) into [start, end) ranges of consecutive hours."""
+    """Merge hour start times (microseconds) into at most ``MAX_RANGES`` [start, end) ranges.
+
+    Consecutive hours form a range. Times that senders choose may lie in
+    thousands of separate hours; then the ranges also hold the shortest gaps.
+    """
     hours = sorted({h for h in starts if h is not None})
     merged: list[tuple[int, int]] = []
     for h in hours:
@@ -48,7 +56,14 @@ def merge_hours(starts) -> list[tuple[int, int]]:
             merged[-1] = (merged[-1][0], h + HOUR_US)
         else:
             merged.append((h, h + HOUR_US))
-    return merged
+    gaps = sorted(range(1, len(merged)), key=lambda i: merged[i][0] - merged[i - 1][1])
+    cuts = [0, *sorted(gaps[max(0, len(merged) - MAX_RANGES):]), len(merged)]
+    return [(merged[a][0], merged[b - 1][1]) for a, b in zip(cuts, cuts[1:]) if a < b]
+
+
+def in_hours(column: str, ranges: list[tuple[int, int]]) -> Column:
+    """Whether a number of hours since the epoch lies in one of the ranges."""
+    return reduce(lambda found, r: found | F.col(column).between(r[0] // HOUR_US, r[1] // HOUR_US - 1), ranges, F.lit(False))
 
 
 def _in_ranges(column: str, ranges: list[tuple[int, int]]):
@@ -76,7 +91,7 @@ def existing_rows(spark: SparkSession, path: str, part: str, days: list, schema,
 
 
 def append_new(spark: SparkSession, batch: DataFrame, path: str, key="seq", part: str = "dt",
-               prune: str | None = None) -> None:
+               prune: str | None = None, order: tuple[str, ...] = ()) -> None:
     """Append batch rows whose (part, key) the sink does not hold yet.
 
     ``part`` must be a function of the row, so de-duplicating and the
@@ -84,7 +99,7 @@ def append_new(spark: SparkSession, batch: DataFrame, path: str, key="seq", part
     ``prune`` names a time column that a stored copy of a row shares with it
     (an append time, or the key's own time): only stored rows within the
     batch's hours of that column are read, so the lookup follows the batch's
-    size, not the size of the touched partitions.
+    size, not the size of the touched partitions. Each file is sorted by ``order``.
     """
     keys = [key] if isinstance(key, str) else list(key)
     deduped = batch.dropDuplicates([part, *keys]).persist()
@@ -94,7 +109,10 @@ def append_new(spark: SparkSession, batch: DataFrame, path: str, key="seq", part
         days, ranges = batch_partitions(deduped, part), None
     stored = existing_rows(spark, path, part, days, deduped.schema, prune, ranges)
     fresh = deduped if stored is None else deduped.join(stored.select(part, *keys), [part, *keys], "left_anti")
-    rebalanced(fresh, part).write.mode("append").partitionBy(part).parquet(path)
+    rows = rebalanced(fresh, part)
+    if order:
+        rows = rows.sortWithinPartitions(part, *order)
+    rows.write.mode("append").partitionBy(part).parquet(path)
     deduped.unpersist()
 
 
@@ -105,11 +123,13 @@ def merge_partitions(spark: SparkSession, batch: DataFrame, path: str, merge, pa
     a batch leaves the sink unchanged. Dynamic partition overwrite stages the
     new files and swaps in only the partitions the batch carries.
     """
+    batch = batch.persist()
     days = batch_partitions(batch, part)
     stored = existing_rows(spark, path, part, days, batch.schema)
     combined = batch if stored is None else stored.unionByName(batch)
     merged = merge(combined).select(*batch.columns)
     rebalanced(merged, part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path)
+    batch.unpersist()
 
 
 def compact(spark: SparkSession, path: str, schema, days: list, part: str = "dt",
