@@ -34,7 +34,7 @@ from tokenizers import Tokenizer
 from tickhouse.session import configure
 
 # Memory for encoded words that a process keeps for later texts, and what a word takes besides its characters and ids.
-_KNOWN_BYTES = 160 << 20
+_KNOWN_BYTES = 256 << 20
 _WORD_BYTES = 200
 # A pair of files holds about this much text.
 FILE_BYTES = 64 << 20
