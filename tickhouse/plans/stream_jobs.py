@@ -20,6 +20,7 @@ from tickhouse.sources import topic as TP
 from tickhouse.storage import path_exists
 from tickhouse.sources.tables import read_table, stream_table
 from tickhouse.streaming import jobs as J
+from tickhouse.streaming import watches as W
 
 DRAIN = {"availableNow": True}
 RECORDS_DDL = "seq bigint, value string, record_ts timestamp, day date"
@@ -139,3 +140,66 @@ def live_table_quote(spark: SparkSession, base: str, currency: str = "btc", minu
 
 
 LIVE_TABLE_QUOTE_SQL = f"SELECT * FROM ({STREAM_QUOTE_SQL}) WHERE currency = 'btc'"
+
+
+def stream_candles(spark: SparkSession, base: str, wait_seconds: int = 60) -> DataFrame:
+    """Closed minute candles of every symbol, each with the number of its ticks that came too late."""
+    root = work_path(spark, "stream-candles")
+    _run(W.candles(_records(spark, base), f"{root}/candles", f"{root}/late", f"{root}/state", f"{root}/checkpoint", wait_seconds, DRAIN))
+    return candles_with_late(spark, f"{root}/candles", f"{root}/late")
+
+
+def candles_with_late(spark: SparkSession, candle_path: str, late_path: str) -> DataFrame:
+    """Published candles beside the counts of their late ticks."""
+    candles = _read(spark, candle_path, "currency string, start timestamp, open double, high double, low double, close double, ticks bigint").drop("day")
+    late = _read(spark, late_path, "currency string, start timestamp").groupBy("currency", "start").agg(F.count("*").alias("late"))
+    return candles.join(late, ["currency", "start"], "left").fillna(0, ["late"])
+
+
+STREAM_CANDLES_SQL = f"""
+WITH {S.TOPIC_TICKS},
+placed AS (SELECT *, date_trunc('minute', event_time) AS start, record_ts >= date_trunc('minute', event_time) + INTERVAL 2 MINUTE AS is_late FROM ticks),
+late AS (SELECT currency, start, count(*) AS late FROM placed WHERE is_late GROUP BY ALL),
+counted AS (SELECT currency, start, event_time, arg_max(price, seq) AS price FROM placed WHERE NOT is_late GROUP BY ALL)
+SELECT c.currency, c.start, arg_min(price, event_time) AS open, max(price) AS high, min(price) AS low, arg_max(price, event_time) AS close,
+       count(*) AS ticks, coalesce(any_value(late), 0) AS late
+FROM counted c LEFT JOIN late l ON c.currency = l.currency AND c.start = l.start
+WHERE c.start + INTERVAL 2 MINUTE <= (SELECT max(record_ts) FROM tokenized) GROUP BY c.currency, c.start"""
+
+
+def silence_alerts(spark: SparkSession, base: str, seconds: int = 3600) -> DataFrame:
+    """Every time a symbol stopped ticking for longer than any lookback, with its return if it came back."""
+    root = work_path(spark, "silence-alerts")
+    _run(W.silences(_records(spark, base), f"{root}/raised", f"{root}/ended", f"{root}/state", f"{root}/checkpoint", seconds, DRAIN))
+    return alerts_with_end(spark, f"{root}/raised", f"{root}/ended")
+
+
+def alerts_with_end(spark: SparkSession, raised_path: str, ended_path: str) -> DataFrame:
+    """Raised alerts with the time they ended; null while a symbol is still silent."""
+    raised = _read(spark, raised_path, "currency string, silent_since timestamp").drop("day")
+    ended = _read(spark, ended_path, "currency string, silent_since timestamp, back_at timestamp").drop("day")
+    return raised.join(ended, ["currency", "silent_since"], "left")
+
+
+SILENCE_ALERTS_SQL = f"""
+WITH {S.TOPIC_TICKS},
+gaps AS (SELECT currency, record_ts AS silent_since, lead(record_ts) OVER (PARTITION BY currency ORDER BY record_ts) AS back_at FROM ticks)
+SELECT * FROM gaps
+WHERE epoch_us(coalesce(back_at, (SELECT max(record_ts) FROM tokenized))) - epoch_us(silent_since) > 3600000000"""
+
+
+def redelivery_pairs(spark: SparkSession, base: str, seconds: int = 60) -> DataFrame:
+    """Vendor messages delivered again within a minute, with the delay and whether the copy agrees."""
+    root = work_path(spark, "redelivery-pairs")
+    _run(W.redeliveries(stream_table(spark, base, "feed_messages"), f"{root}/pairs", f"{root}/state", f"{root}/checkpoint", seconds, DRAIN))
+    return _read(spark, f"{root}/pairs", "seq bigint, msg_id string, previous_seq bigint, delay_ms bigint, same boolean").drop("day")
+
+
+REDELIVERY_PAIRS_SQL = """
+WITH messages AS (SELECT DISTINCT ON (seq) * FROM feed_messages),
+pairs AS (
+  SELECT seq, msg_id, lag(seq) OVER w AS previous_seq, epoch_us(received_at) // 1000 - epoch_us(lag(received_at) OVER w) // 1000 AS delay_ms,
+         channel IS NOT DISTINCT FROM lag(channel) OVER w AND data IS NOT DISTINCT FROM lag(data) OVER w AS same,
+         epoch_us(received_at) - epoch_us(lag(received_at) OVER w) AS gap
+  FROM messages WINDOW w AS (PARTITION BY msg_id ORDER BY received_at, seq))
+SELECT seq, msg_id, previous_seq, delay_ms, same FROM pairs WHERE gap <= 60000000"""

@@ -20,15 +20,17 @@ from tickhouse.operators import ingest as I
 from tickhouse.operators import keyed as K
 from tickhouse.operators import quotes as Q
 from tickhouse.sources import topic as TP
-from tickhouse.storage import path_exists, rebalanced
+from tickhouse.storage import rebalanced
 from tickhouse.streaming import sinks
+from tickhouse.streaming.state import BatchState
 
 ONE_SECOND = {"processingTime": "1 second"}
 ONE_MINUTE = {"processingTime": "1 minute"}
 TICK_LOG_COLUMNS = ("seq", "id", "currency", "price", "ts", "event_time", "dt")
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+def start_batches(stream: DataFrame, handler, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Start a query that gives each micro-batch and its number to ``handler``."""
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or ONE_SECOND)).start()
 
@@ -55,7 +57,7 @@ def ingest(records: DataFrame, tick_log: str, reject_log: str, checkpoint: str,
         sinks.append_new(spark, ticks, tick_log, key="seq", part="dt", prune="record_ts")
         sinks.append_new(spark, rejects, reject_log, key="seq", part="day", prune="record_ts")
         parsed.unpersist()
-    return _start(records, handle, checkpoint, trigger)
+    return start_batches(records, handle, checkpoint, trigger)
 
 
 HOUR_COLUMN = "h"
@@ -82,7 +84,7 @@ def upsert(records: DataFrame, table_path: str, checkpoint: str, trigger: dict |
     def handle(batch: DataFrame, batch_id: int) -> None:
         keyed = _with_hour(K.keyed_rows(I.project_ticks_all_copies(batch)))
         sinks.merge_partitions(batch.sparkSession, keyed, table_path, _resolve_hours, part=HOUR_COLUMN)
-    return _start(records, handle, checkpoint, trigger or ONE_MINUTE)
+    return start_batches(records, handle, checkpoint, trigger or ONE_MINUTE)
 
 
 def _second_summaries(ticks: DataFrame) -> DataFrame:
@@ -106,35 +108,21 @@ def quote(records: DataFrame, minutes: int, quote_path: str, state_path: str, ch
     anchor (the newest tick seen). The anchor never moves back, so older
     seconds can never re-enter a window and are dropped: the state holds at
     most 60 N + 1 rows per symbol. Each batch writes a new state version
-    (replacing it on retry) and overwrites the quote table. Versions this
-    run wrote before the previous one are deleted; the previous one stays,
-    because a retried batch starts from it.
+    (replacing it on retry) and overwrites the quote table.
     """
-    written: list[int] = []
+    versions = BatchState(state_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         fresh = _second_summaries(I.project_ticks_all_copies(batch))
-        previous = f"{state_path}/version={batch_id - 1}"
-        if batch_id > 0:
-            if not path_exists(spark, previous):
-                raise RuntimeError(f"the quote state of the batch before is missing: {previous}")
-            fresh = fresh.unionByName(spark.read.schema(fresh.schema).parquet(previous))
-        merged = fresh.groupBy("currency", "sec").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        known = fresh.unionByName(versions.before(batch.sparkSession, batch_id, fresh.schema))
+        merged = known.groupBy("currency", "sec").agg(F.min("first").alias("first"), F.max("last").alias("last"))
         anchor_s = F.unix_seconds(merged.agg(F.max("last.event_time")).scalar())
-        kept = merged.where(F.col("sec") >= anchor_s - F.lit(60 * minutes))
-        current = f"{state_path}/version={batch_id}"
-        kept.write.mode("overwrite").parquet(current)
-        state = spark.read.schema(kept.schema).parquet(current)
+        state = versions.save(merged.where(F.col("sec") >= anchor_s - F.lit(60 * minutes)), batch_id)
         quotes = state.groupBy("currency").agg(F.min("first").alias("first"), F.max("last").alias("last")).select(
             "currency", F.col("first.price").alias("first_price"), F.col("last.price").alias("current_price"),
             P.render_time("last.event_time").alias("ts"))
         Q.with_change(quotes).write.mode("overwrite").parquet(quote_path)
-        written.append(batch_id)
-        for old in [v for v in written if v < batch_id - 1]:
-            sinks.remove_path(spark, f"{state_path}/version={old}")
-            written.remove(old)
-    return _start(records, handle, checkpoint, trigger)
+    return start_batches(records, handle, checkpoint, trigger)
 
 
 def publish_feed(messages: DataFrame, channels: DataFrame, topic_path: str, checkpoint: str,
@@ -146,7 +134,7 @@ def publish_feed(messages: DataFrame, channels: DataFrame, topic_path: str, chec
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         TP.append_new(batch.sparkSession, FD.to_wire_lines(batch, channels), topic_path)
-    return _start(messages, handle, checkpoint, trigger)
+    return start_batches(messages, handle, checkpoint, trigger)
 
 
 def _hour_of(column: str):
@@ -199,7 +187,7 @@ def count_rejects(records: DataFrame, reject_log: str, counts_path: str, checkpo
             _recount(spark, reject_log, rejects.schema, counts_path, counts_schema, "day", "record_ts",
                      days, ranges, ("reason",))
         rejects.unpersist()
-    return _start(records, handle, checkpoint, trigger or ONE_MINUTE)
+    return start_batches(records, handle, checkpoint, trigger or ONE_MINUTE)
 
 
 def count_keys(records: DataFrame, keys_path: str, counts_path: str, checkpoint: str,
@@ -225,7 +213,7 @@ def count_keys(records: DataFrame, keys_path: str, counts_path: str, checkpoint:
             _recount(spark, keys_path, keys.schema, counts_path, counts_schema, "dt", "event_time",
                      days, ranges, ())
         keys.unpersist()
-    return _start(records, handle, checkpoint, trigger or ONE_MINUTE)
+    return start_batches(records, handle, checkpoint, trigger or ONE_MINUTE)
 
 
 def subscribe(records: DataFrame, sink_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -233,4 +221,4 @@ def subscribe(records: DataFrame, sink_path: str, checkpoint: str, trigger: dict
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("seq", "value", "record_ts", F.to_date("record_ts").alias("day"))
         sinks.append_new(batch.sparkSession, rows, sink_path, key="seq", part="day", prune="record_ts")
-    return _start(records, handle, checkpoint, trigger)
+    return start_batches(records, handle, checkpoint, trigger)
