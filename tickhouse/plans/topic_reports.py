@@ -16,6 +16,7 @@ from tickhouse.operators import arrival as A
 from tickhouse.operators import ingest as I
 from tickhouse.operators import keyed as K
 from tickhouse.plans import sql_parts as S
+from tickhouse.operators.quantiles import exact_quantiles
 from tickhouse.operators.replay import replay_quotes
 from tickhouse.session import fresh_database, work_path
 from tickhouse.sources import topic as TP
@@ -184,6 +185,22 @@ def ingest_delay_quantiles(spark: SparkSession, base: str, accuracy: int = 1000)
                       F.col("q")[2].alias("p99_ms"))
 
 
+def exact_delay_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Exact median, 90th and 99th percentile delay per symbol, each the delay at that rank."""
+    found = exact_quantiles(_delays(spark, base), "currency", "delay_ms", (50, 90, 99))
+    return found.groupBy("currency", "n").pivot("percent", [50, 90, 99]).agg(F.first("delay_ms")).toDF("currency", "n", "p50_ms", "p90_ms", "p99_ms")
+
+
+EXACT_DELAY_QUANTILES_SQL = f"""
+WITH {DELAY_SQL},
+ranked AS (
+  SELECT currency, delay_ms, row_number() OVER (PARTITION BY currency ORDER BY delay_ms) AS place, count(*) OVER (PARTITION BY currency) AS n
+  FROM delays)
+SELECT currency, n, min(delay_ms) FILTER (place * 100 >= n * 50) AS p50_ms, min(delay_ms) FILTER (place * 100 >= n * 90) AS p90_ms,
+       min(delay_ms) FILTER (place * 100 >= n * 99) AS p99_ms
+FROM ranked GROUP BY currency, n"""
+
+
 def distinct_keys_approx(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct keys per symbol and day, with a HyperLogLog++ sketch."""
     ticks = _ticks_with_copies(spark, base)
