@@ -9,7 +9,7 @@ import pytest
 
 import sql_check as oracle
 
-MODULES = ("store_reports", "request_reports", "topic_reports", "feed_reports", "table_jobs", "stream_jobs", "market_reports")
+MODULES = ("store_reports", "request_reports", "topic_reports", "feed_reports", "table_jobs", "stream_jobs", "market_reports", "archive_jobs")
 TEXT_JSON = {"quote_json"}
 
 

@@ -58,7 +58,7 @@ def register_external(spark: SparkSession, name: str, path: str, schema_ddl: str
     return spark.table(name)
 
 
-def _touched(existing: DataFrame, batch: DataFrame, part: str) -> DataFrame:
+def touched_partitions(existing: DataFrame, batch: DataFrame, part: str) -> DataFrame:
     """Stored rows of the batch's days, as literal values that prune the other partitions."""
     days = [r[0] for r in batch.select(part).distinct().collect()]
     return existing.where(F.col(part).isin([d for d in days if d is not None]) | (F.col(part).isNull() & F.lit(None in days)))
@@ -74,7 +74,7 @@ def upsert_by_seq(spark: SparkSession, name: str, batch: DataFrame, part: str =
     existing = configure(spark).table(name)
     ticks = ["currency", "event_time", "price", "seq"]
     batch = batch.select(*ticks, part).persist()
-    merged = _touched(existing, batch, part).select(*ticks).unionByName(batch.select(*ticks))
+    merged = touched_partitions(existing, batch, part).select(*ticks).unionByName(batch.select(*ticks))
     rebalanced(keyed_rows(merged).select(*existing.columns), part).write.mode("overwrite").insertInto(name)
     batch.unpersist()
 
@@ -83,7 +83,7 @@ def upsert_by_id(spark: SparkSession, name: str, batch: DataFrame, part: str = "
     """Merge rows into ``name`` by ``id``: a batch row replaces the stored row of its id."""
     existing = configure(spark).table(name)
     batch = batch.select(*existing.columns).persist()
-    kept = _touched(existing, batch, part).join(batch.select("id"), "id", "left_anti")
+    kept = touched_partitions(existing, batch, part).join(batch.select("id"), "id", "left_anti")
     rows = kept.unionByName(batch).select(*existing.columns)
     rebalanced(rows, part).write.mode("overwrite").insertInto(name)
     batch.unpersist()
@@ -97,7 +97,7 @@ def append_new_by(spark: SparkSession, name: str, rows: DataFrame, key: str = "s
     """
     existing = spark.table(name)
     rows = rows.select(*existing.columns).persist()
-    held = _touched(existing, rows, part).select(key)
+    held = touched_partitions(existing, rows, part).select(key)
     rebalanced(rows.join(held, key, "left_anti").select(*existing.columns), part).write.mode("append").insertInto(name)
     rows.unpersist()
 
@@ -109,8 +109,13 @@ def remove_by(spark: SparkSession, name: str, gone: DataFrame, key: str = "seq",
     Repeating it changes nothing.
     """
     existing = configure(spark).table(name)
-    touched = _touched(existing, gone, part)
-    kept = written(touched.join(gone.select(key), key, "left_anti").select(*existing.columns), "kept-rows")
+    touched = touched_partitions(existing, gone, part)
+    keep_only(spark, name, touched, touched.join(gone.select(key), key, "left_anti"), part)
+
+
+def keep_only(spark: SparkSession, name: str, touched: DataFrame, kept: DataFrame, part: str) -> None:
+    """Replace the whole partitions ``touched`` of a table by their rows ``kept``, and drop those that keep none."""
+    kept = written(kept.select(*spark.table(name).columns), "kept-rows")
     left = {r[0] for r in kept.select(part).distinct().collect()}
     rebalanced(kept, part).write.mode("overwrite").insertInto(name)
     for (value,) in touched.select(part).distinct().collect():
