@@ -42,8 +42,15 @@ def _is_attachment(part: Column) -> Column:
     return F.coalesce(part["kind"].isin(*ATTACHMENTS), F.lit(False))
 
 
-def _flattened(part: Column) -> Column:
-    return F.when(_is_attachment(part), F.concat(F.lit("<|"), part["kind"], F.lit("|>"))).otherwise(escaped(part["text"]))
+def _flattened(parts: Column) -> Column:
+    """The body of a message without empty texts, escaped as if neighbouring texts were one."""
+    def flat(part: Column, place: Column) -> Column:
+        before = F.get(parts, place - 1)
+        across = ~_is_attachment(before) & before["text"].endswith("<") & part["text"].startswith("|")
+        text = F.concat(F.when(across, F.lit("\\")).otherwise(F.lit("")), escaped(part["text"]))
+        return F.when(_is_attachment(part), F.concat(F.lit("<|"), part["kind"], F.lit("|>"))).otherwise(text)
+
+    return F.array_join(F.transform(parts, flat), "")
 
 
 def _tokens(part: Column) -> Column:
@@ -70,13 +77,14 @@ def format_conversations(messages: DataFrame, conversation: str = "conv_id", tur
     text. Messages of one turn are ordered by role and text, null turns come
     first, and repeated rows repeat. Other columns are ignored.
     """
-    given = F.coalesce(parts, F.array().cast(f"array<{PART}>"))
+    given = F.filter(F.coalesce(parts, F.array().cast(f"array<{PART}>")), lambda p: _is_attachment(p) | (F.length(p["text"]) > 0))
     opening = F.concat(F.lit(TURN), escaped(F.col(role)), F.lit(BODY))
     rows = messages.select(
         F.col(conversation).alias("conversation"), F.col(turn).alias("turn"), F.coalesce(role, F.lit("")).alias("role"),
-        opening.alias("opening"), F.array_join(F.transform(given, _flattened), "").alias("body"),
-        F.transform(F.filter(given, _is_attachment), lambda p: F.struct(
-            p["kind"].alias("kind"), p["uri"].alias("uri"), _tokens(p).alias("tokens"))).alias("attachments"))
+        opening.alias("opening"), given.alias("given"))
+    rows = rows.select("conversation", "turn", "role", "opening", _flattened(F.col("given")).alias("body"),
+                       F.transform(F.filter("given", _is_attachment), lambda p: F.struct(
+                           p["kind"].alias("kind"), p["uri"].alias("uri"), _tokens(p).alias("tokens"))).alias("attachments"))
     rows = rows.withColumn("marked", F.concat("opening", "body", F.lit(END)))
     so_far = Window.partitionBy("conversation").orderBy("turn", "role", "marked", "attachments").rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumn("message", F.count("*").over(so_far)).withColumn(
@@ -111,9 +119,12 @@ def _without_placeholders(body: Column) -> Column:
 
 def read_loss(text: Column, loss: Column) -> Column:
     """The texts under the loss mask, one for each assistant message."""
-    marks = _marked_turns(text)
-    return F.transform(loss, lambda s: _without_placeholders(F.substring(
-        F.element_at(marks, s["message"].cast("int")), (s["offset"] - len(TURN) + 1).cast("int"), s["chars"].cast("int"))))
+    def read(marks: Column) -> Column:
+        return F.transform(loss, lambda s: _without_placeholders(F.substring(
+            F.element_at(marks, s["message"].cast("int")), (s["offset"] - len(TURN) + 1).cast("int"), s["chars"].cast("int"))))
+
+    # As the only element of an array, the split text is computed once and not for each message.
+    return F.element_at(F.transform(F.array(_marked_turns(text)), read), 1)
 
 
 def conversation_digests(formatted: DataFrame, conversation: str = "conv_id") -> DataFrame:
