@@ -74,7 +74,7 @@ def skip_present(records: DataFrame, topic: DataFrame, checkpoint: str) -> DataF
     return marked.join(present, F.col("_file") == F.col("present"), "left_anti").drop("_file")
 
 
-def publish(records: DataFrame, path: str, fmt: str = "parquet", **options) -> None:
+def publish(records: DataFrame, path: str | None, fmt: str = "parquet", **options) -> None:
     """Append records (seq, key, value, record_ts) to the topic.
 
     A Kafka partition keeps the order of one key only if its records are sent

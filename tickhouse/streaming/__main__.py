@@ -6,7 +6,9 @@
         --minutes 5 --quotes /data/quotes --state /data/quote-state --checkpoint /data/cp/quote
 
 ``--topic`` is a topic folder, or a Kafka topic name when ``--kafka`` options
-are given. ``--available-now`` drains what has landed and stops.
+are given. A job's first start skips what the topic already holds, unless
+``--starting earliest`` asks for it; later starts go on from the checkpoint.
+``--available-now`` drains what has landed and stops.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from tickhouse import schemas
 from tickhouse.session import configure
 from tickhouse.sources import topic as TP
 from tickhouse.streaming import jobs as J
+from tickhouse.streaming import watches as W
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -30,18 +33,21 @@ def _parser() -> argparse.ArgumentParser:
         "quote": ("quotes", "state"),
         "reject-counts": ("rejects", "counts"),
         "key-count": ("keys", "counts"),
+        "candles": ("candles", "late", "state"),
+        "silences": ("raised", "ended", "state"),
     }
     publish = jobs.add_parser("publish", help="stamp and encode landed feed messages onto the topic")
     publish.add_argument("--feed", required=True, help="folder where feed_messages files land")
     publish.add_argument("--channels", required=True, help="the channels table (Parquet)")
-    publish.add_argument("--topic", required=True, help="topic folder to append to")
+    publish.add_argument("--topic", required=True, help="topic folder to append to, or a Kafka topic")
+    publish.add_argument("--kafka", action="append", default=[], help="key=value option of the Kafka sink")
     publish.add_argument("--checkpoint", required=True)
     publish.add_argument("--available-now", action="store_true")
     for name, sinks in specs.items():
         job = jobs.add_parser(name)
         job.add_argument("--topic", required=True)
         job.add_argument("--kafka", action="append", default=[], help="key=value option of the Kafka source")
-        job.add_argument("--starting", default="earliest", choices=["earliest", "latest"])
+        job.add_argument("--starting", default="latest", choices=["earliest", "latest"])
         job.add_argument("--checkpoint", required=True)
         job.add_argument("--available-now", action="store_true")
         for sink in sinks:
@@ -57,13 +63,13 @@ def main(argv: list[str] | None = None) -> None:
     builder = SparkSession.builder.appName(f"tickhouse {args.job}").config("spark.ui.enabled", "false")
     spark = configure(builder.getOrCreate())
     trigger = {"availableNow": True} if args.available_now else None
+    options = dict(o.split("=", 1) for o in args.kafka)
     if args.job == "publish":
         messages = spark.readStream.schema(schemas.FEED_MESSAGES).parquet(args.feed)
         channels = spark.read.schema(schemas.CHANNELS).parquet(args.channels)
-        J.publish_feed(messages, channels, args.topic, args.checkpoint, trigger).awaitTermination()
+        J.publish_feed(messages, channels, args.topic, args.checkpoint, trigger, **options).awaitTermination()
         return
-    if args.kafka:
-        options = dict(o.split("=", 1) for o in args.kafka)
+    if options:
         records = TP.stream_topic(spark, None, fmt="kafka", starting=args.starting, subscribe=args.topic, **options)
     else:
         records = TP.stream_topic(spark, args.topic)
@@ -77,6 +83,10 @@ def main(argv: list[str] | None = None) -> None:
         query = J.quote(records, args.minutes, args.quotes, args.state, args.checkpoint, trigger)
     elif args.job == "reject-counts":
         query = J.count_rejects(records, args.rejects, args.counts, args.checkpoint, trigger)
+    elif args.job == "candles":
+        query = W.candles(records, args.candles, args.late, args.state, args.checkpoint, trigger=trigger)
+    elif args.job == "silences":
+        query = W.silences(records, args.raised, args.ended, args.state, args.checkpoint, trigger=trigger)
     else:
         query = J.count_keys(records, args.keys, args.counts, args.checkpoint, trigger)
     query.awaitTermination()

@@ -125,15 +125,21 @@ def quote(records: DataFrame, minutes: int, quote_path: str, state_path: str, ch
     return start_batches(records, handle, checkpoint, trigger)
 
 
-def publish_feed(messages: DataFrame, channels: DataFrame, topic_path: str, checkpoint: str,
-                 trigger: dict | None = None) -> StreamingQuery:
+def publish_feed(messages: DataFrame, channels: DataFrame, topic: str, checkpoint: str,
+                 trigger: dict | None = None, **kafka: str) -> StreamingQuery:
     """Streaming producer: stamp and encode kept messages and append them to the topic.
 
     Stamps come from each message's own receipt time, so messages of one
-    micro-batch keep distinct stamps. A seq is published once.
+    micro-batch keep distinct stamps. ``topic`` is a topic folder, where a seq is
+    published once. With options of the Kafka sink in ``kafka`` it is the name of a
+    Kafka topic, which gets the lines of a retried batch again.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        TP.append_new(batch.sparkSession, FD.to_wire_lines(batch, channels), topic_path)
+        lines = FD.to_wire_lines(batch, channels)
+        if kafka:
+            TP.publish(lines, None, fmt="kafka", topic=topic, **kafka)
+        else:
+            TP.append_new(batch.sparkSession, lines, topic)
     return start_batches(messages, handle, checkpoint, trigger)
 
 
