@@ -63,6 +63,18 @@ def test_union_keeps_duplicates(spark):
     assert FD.union_feeds(a, b).count() == 3
 
 
+def test_stored_feeds_are_one_scan_that_keeps_duplicates(spark):
+    from tickhouse.session import work_path
+    from tickhouse.sources.tables import read_feeds
+    rows = [("m1", f"{PREFIX}btc:usd", "1", T0, 1), ("m1", f"{PREFIX}btc:usd", "1", T0, 1), ("m2", None, None, None, 2)]
+    folder = work_path(spark, "feeds")
+    _messages(spark, rows).write.parquet(f"{folder}/btc")
+    _messages(spark, rows[:1]).write.parquet(f"{folder}/kind=btc")
+    merged = read_feeds(spark, folder)
+    assert merged.columns == ["msg_id", "channel", "data", "received_at", "seq"]
+    assert sorted(r.seq for r in merged.collect()) == [1, 1, 1, 2]
+
+
 def test_producer_rerun_adds_nothing(spark):
     from tickhouse.session import work_path
     from tickhouse.sources import topic as TP

@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import statistics
 
 from tickhouse import schemas
 from tickhouse.operators.quantiles import exact_quantiles
-from tickhouse.plans.market_reports import drawdowns, implied_rates
+from tickhouse.plans.market_reports import correlations, drawdowns, hourly_returns, implied_rates
 
 T0 = dt.datetime(2025, 3, 4, tzinfo=dt.timezone.utc)
 
@@ -45,3 +46,27 @@ def test_a_price_meets_the_latest_known_price_of_its_symbol(spark):
     messages = [("m", channel, data, T0 + dt.timedelta(seconds=s), seq) for seq, (channel, data, s) in enumerate(feed)]
     got = implied_rates(spark.createDataFrame(messages + messages[:7], schemas.FEED_MESSAGES), spark.createDataFrame(channels, schemas.CHANNELS))
     assert sorted(tuple(r) for r in got.collect()) == [(6, "btc", 30.0, 40.0, 3, 0, 0.75), (8, "btc", 20.0, 40.0, 3, 89_995_000, 0.5)]
+
+
+def test_symbols_that_move_together(spark):
+    rng = random.Random(7)
+    hours = [h for h in range(40) if h != 20]
+    base = {h: rng.uniform(5, 50) for h in hours}
+    other = {h: rng.uniform(5, 50) for h in hours if h % 13}
+    prices = {"a": base, "b": {h: 3 * p for h, p in base.items()}, "c": {h: 1 / p for h, p in base.items()}, "": other,
+              "still": dict.fromkeys(hours, 2.0), "short": {h: base[h] for h in range(6)}}
+    rows = [(c, T0 + dt.timedelta(hours=h, minutes=m), p * (1 if m == 59 else 9)) for c, closes in prices.items()
+            for h, p in closes.items() for m in (0, 59)]
+    ticks = spark.createDataFrame(rows, "currency string, event_time timestamp, price double")
+    got = {(r.currency_a, r.currency_b): (r.hours, r.correlation) for r in correlations(hourly_returns(ticks), 20).collect()}
+
+    def changes(closes):
+        return {h: math.log(p / closes[h - 1]) for h, p in closes.items() if h - 1 in closes}
+
+    x, y = changes(base), changes(other)
+    both = sorted(x.keys() & y.keys())
+    want = statistics.correlation([x[h] for h in both], [y[h] for h in both])
+    assert set(got) == {("", "a"), ("", "b"), ("", "c"), ("a", "b"), ("a", "c"), ("b", "c")}
+    assert got["a", "b"][0] == len(x) == 37 and got["", "a"][0] == len(both)
+    for pair, r in {("a", "b"): 1, ("a", "c"): -1, ("b", "c"): -1, ("", "a"): want, ("", "b"): want, ("", "c"): -want}.items():
+        assert math.isclose(got[pair][1], r, abs_tol=1e-9) and abs(got[pair][1]) <= 1

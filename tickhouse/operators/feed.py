@@ -24,14 +24,18 @@ def kept_channels(channels: DataFrame) -> DataFrame:
     return kept.select("channel", F.col("symbol").alias("currency"))
 
 
+def select_feed_all_copies(messages: DataFrame, channels: DataFrame) -> DataFrame:
+    """Like :func:`select_feed` but with rows landed twice kept, which saves a shuffle."""
+    return lookup_join(messages, kept_channels(channels), "channel")
+
+
 def select_feed(messages: DataFrame, channels: DataFrame) -> DataFrame:
     """Messages on kept channels (exact channel text), tagged with their symbol.
 
     Rows landed twice (same seq) count once; redeliveries (same msg_id, new
     seq) stay separate rows.
     """
-    tagged = lookup_join(messages, kept_channels(channels), "channel")
-    return tagged.dropDuplicates(["seq"])
+    return select_feed_all_copies(messages, channels).dropDuplicates(["seq"])
 
 
 def union_feeds(*feeds: DataFrame) -> DataFrame:
@@ -66,5 +70,10 @@ def encode(stamped: DataFrame) -> DataFrame:
 
 def to_wire_lines(messages: DataFrame, channels: DataFrame) -> DataFrame:
     """The producer job as one narrow plan: select, stamp, encode; key = currency."""
-    lines = encode(stamp(select_feed(messages, channels)))
+    return wire_lines(select_feed(messages, channels))
+
+
+def wire_lines(selected: DataFrame) -> DataFrame:
+    """Selected messages as keyed wire lines."""
+    lines = encode(stamp(selected))
     return lines.select("seq", F.col("currency").alias("key"), "value", F.col("received_at").alias("record_ts"))

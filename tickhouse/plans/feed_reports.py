@@ -15,6 +15,7 @@ from tickhouse.plans import sql_parts as S
 from tickhouse.session import work_path
 from tickhouse.sources import topic as TP
 from tickhouse.sources.tables import read_table
+from tickhouse.storage import written
 
 
 def _messages(spark: SparkSession, base: str) -> DataFrame:
@@ -80,9 +81,13 @@ FEED_TO_TOPIC_SQL = f"WITH {LINES_SQL} SELECT seq, key, value FROM lines"
 
 
 def feed_to_quotes(spark: SparkSession, base: str, minutes: int = 1) -> DataFrame:
-    """End to end from the landed feed: encode, parse, resolve keys, quote."""
-    lines = FD.to_wire_lines(_messages(spark, base), _channels(spark, base))
-    resolved = K.last_write_wins(I.project_ticks_all_copies(lines))
+    """End to end from the landed feed: encode, parse, resolve keys, quote.
+
+    Resolving keys ignores rows landed twice. The resolved ticks are stored, so
+    finding the newest one and reading its window parse nothing again.
+    """
+    lines = FD.wire_lines(FD.select_feed_all_copies(_messages(spark, base), _channels(spark, base)))
+    resolved = written(K.last_write_wins(I.project_ticks_all_copies(lines)), "feed-ticks")
     quotes = Q.with_change(Q.current_quote(resolved, minutes, order="seq"))
     return quotes.select("currency", "first_price", "current_price", "ts", "change_pct", "direction")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickhouse.functions import parsing as P
@@ -90,3 +90,54 @@ usd AS (
 SELECT e.seq, e.currency, e.price AS eur_price, u.price AS usd_price, u.seq AS usd_seq,
        epoch_us(e.received_at) // 1000 - epoch_us(u.received_at) // 1000 AS age_ms, e.price / u.price AS rate
 FROM eur e ASOF JOIN usd u ON e.currency = u.currency AND e.received_at >= u.received_at"""
+
+
+def hourly_returns(ticks: DataFrame) -> DataFrame:
+    """``(currency, hour, change)``: the logarithm of each hour's closing price over the hour before's.
+
+    ``ticks`` holds one price above 0 per currency and event_time. An hour without
+    a tick has no close, so neither it nor the next hour has a return.
+    """
+    hour = F.floor(F.unix_seconds("event_time") / 3600)
+    closes = ticks.groupBy("currency", hour.alias("hour")).agg(F.max_by("price", "event_time").alias("close"))
+    # At most one row per hour and symbol is left, so a symbol's history fits one task.
+    before = F.lag(F.struct("hour", "close")).over(Window.partitionBy("currency").orderBy("hour"))
+    paired = closes.withColumn("before", before).where("before.hour = hour - 1")
+    return paired.select("currency", "hour", F.ln(F.col("close") / F.col("before.close")).alias("change"))
+
+
+def correlations(returns: DataFrame, least_hours: int = 24) -> DataFrame:
+    """How closely the returns of every two symbols follow each other.
+
+    Pairs need ``least_hours`` hours in common, and returns that differ on both
+    sides. The result has a row for each pair of symbols, so pairs are formed
+    hour by hour and summed before they are shuffled. Symbols with too few hours
+    are left out first.
+    """
+    often = returns.groupBy("currency").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_hours).select("currency")
+    usable = written(returns.join(often, "currency"), "hourly-returns")
+    a = usable.select("hour", F.col("currency").alias("currency_a"), F.col("change").alias("a"))
+    b = usable.select("hour", F.col("currency").alias("currency_b"), F.col("change").alias("b"))
+    pairs = a.join(b, "hour").where("currency_a < currency_b").groupBy("currency_a", "currency_b").agg(
+        F.count(F.lit(1)).alias("hours"), F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b")).alias("r"),
+        (F.min("a") < F.max("a")).alias("a_moves"), (F.min("b") < F.max("b")).alias("b_moves"))
+    kept = pairs.where((F.col("hours") >= least_hours) & F.col("a_moves") & F.col("b_moves"))
+    return kept.select("currency_a", "currency_b", "hours", F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "r")).alias("correlation"))
+
+
+def symbol_correlation(spark: SparkSession, base: str) -> DataFrame:
+    """Which symbols move together: the correlation of hourly returns for every pair."""
+    ticks = K.last_write_wins(I.project_ticks_all_copies(read_table(spark, base, "wire_records"))).where("price > 0")
+    return correlations(hourly_returns(ticks))
+
+
+SYMBOL_CORRELATION_SQL = f"""
+WITH {S.RESOLVED},
+closes AS (
+  SELECT currency, floor(epoch_us(event_time) / 3600000000)::BIGINT AS hour, arg_max(price, event_time) AS close
+  FROM resolved WHERE price > 0 GROUP BY ALL),
+returns AS (
+  SELECT c.currency, c.hour, ln(c.close / p.close) AS change FROM closes c JOIN closes p ON p.currency = c.currency AND p.hour = c.hour - 1)
+SELECT a.currency AS currency_a, b.currency AS currency_b, count(*) AS hours, corr(a.change, b.change) AS correlation
+FROM returns a JOIN returns b ON a.hour = b.hour AND a.currency < b.currency GROUP BY a.currency, b.currency
+HAVING count(*) >= 24 AND min(a.change) < max(a.change) AND min(b.change) < max(b.change)"""

@@ -18,6 +18,7 @@ from tickhouse.functions import parsing as P
 from tickhouse.operators import ingest as I
 from tickhouse.operators import quotes as Q
 from tickhouse.operators.as_of import quotes_as_of
+from tickhouse.operators.joins import lookup_join
 from tickhouse.operators.ranges import price_ranges, price_stretches
 from tickhouse.plans import sql_parts as S
 from tickhouse.plans.store_reports import AS_OF_SQL, DEFAULT_AS_OF, _age_label_sql
@@ -36,11 +37,19 @@ def clamp_requests(requests: DataFrame) -> DataFrame:
                            M.clamp_minutes("minutes", 1, 1, MAX_LOOKBACK).alias("minutes"))
 
 
-def answer(summaries: DataFrame, requests: DataFrame) -> DataFrame:
-    """Quotes for clamped requests from minute summaries; a request without window ticks gets no row."""
+def pair_answers(summaries: DataFrame, requests: DataFrame) -> DataFrame:
+    """One quote per requested (currency, minutes) whose window holds a tick, computed once."""
     pairs = requests.select("currency", "minutes").distinct()
-    answers = Q.with_change(Q.quotes_from_summaries(summaries, pairs))
-    return requests.join(answers, ["currency", "minutes"]).select(
+    return written(Q.with_change(Q.quotes_from_summaries(summaries, pairs)), "answers")
+
+
+def answer(summaries: DataFrame, requests: DataFrame) -> DataFrame:
+    """Quotes for clamped requests from minute summaries; a request without window ticks gets no row.
+
+    Most requests ask for the default symbol and lookback, so the answers go to
+    the requests and not both to a task per pair.
+    """
+    return lookup_join(requests, pair_answers(summaries, requests), ["currency", "minutes"]).select(
         "request_id", "currency", "minutes", "first_price", "current_price", "ts", "change_pct", "direction")
 
 
@@ -88,9 +97,10 @@ def request_outcomes(spark: SparkSession, base: str) -> DataFrame:
     """Per requested symbol text: requests, answered requests and their share."""
     requests = clamp_requests(read_table(spark, base, "quote_requests"))
     summaries = Q.store_minute_summaries(read_table(spark, base, "tick_store"), MAX_LOOKBACK)
-    answered = answer(summaries, requests).select("request_id", F.lit(1).alias("hit"))
-    joined = requests.join(answered, "request_id", "left")
-    counts = joined.groupBy("currency").agg(F.count(F.lit(1)).alias("requests"), F.count("hit").alias("answered"))
+    answered = pair_answers(summaries, requests).select("currency", "minutes", F.lit(True).alias("hit"))
+    asked = requests.groupBy("currency", "minutes").agg(F.count(F.lit(1)).alias("n"))
+    counts = asked.join(answered, ["currency", "minutes"], "left").groupBy("currency").agg(
+        F.sum("n").alias("requests"), F.sum(F.when(F.col("hit"), F.col("n")).otherwise(0)).alias("answered"))
     return counts.withColumn("share", F.col("answered") / F.col("requests"))
 
 

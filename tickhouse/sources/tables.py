@@ -35,3 +35,12 @@ def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigge
     if is_folder(spark, path):
         return reader.option("recursiveFileLookup", "true").parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
+
+
+def read_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """All vendor feeds that land under ``folder``, each in a subfolder of its own, as one table.
+
+    Every message is kept, copies too. It is one scan, however many feeds there are.
+    """
+    configure(spark)
+    return spark.read.schema(schemas.FEED_MESSAGES).option("recursiveFileLookup", "true").parquet(folder)
