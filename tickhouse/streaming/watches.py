@@ -135,6 +135,6 @@ def redeliveries(messages: DataFrame, pair_path: str, state_path: str, checkpoin
         pairs = repeated_deliveries(recent, seconds).withColumn("day", F.to_date("received_at"))
         sinks.append_new(spark, pairs, pair_path, key="seq", part="day", prune="received_at")
         newest = recent.agg(F.max(F.unix_micros("received_at"))).first()[0]
-        state.save(recent.where(F.unix_micros("received_at") >= newest - seconds * SECOND_US), batch_id)
+        state.save(recent.where(F.unix_micros("received_at") >= (newest or 0) - seconds * SECOND_US), batch_id)
         recent.unpersist()
     return start_batches(messages, handle, checkpoint, trigger)
