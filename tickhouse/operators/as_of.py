@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 
 # Arrivals are scanned in parts of this many seconds.
 SCAN_SECONDS = 60
+# The first part of the year 1, and the bits that number all parts up to the year 9999.
+EARLIEST_PART = -62_135_596_800 // SCAN_SECONDS
+PART_BITS = 33
 
 
 def known_max(requests: DataFrame, ticks: DataFrame, value: Column, name: str, by: tuple[str, ...] = ()) -> DataFrame:
@@ -38,9 +41,14 @@ def known_max(requests: DataFrame, ticks: DataFrame, value: Column, name: str, b
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [arrivals, asked])
     scan = Window.partitionBy(*by, "_part").orderBy("_at", F.col("_request").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
     within = rows.withColumn("_within", F.max(name).over(scan)).where(F.col("_request").isNotNull()).select(*by, "_part", "_request", "_within")
-    parts = maxima.unionByName(within.select(*by, "_part").distinct(), allowMissingColumns=True).groupBy(*by, "_part").agg(F.max(name).alias(name))
-    earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    before = parts.select(*by, "_part", F.max(name).over(earlier).alias("_before"))
+    # Parts are also summed up in blocks of 1, 2, 4 and so on. The blocks before a
+    # part are one for each bit of its number, so no task scans all parts.
+    number = F.col("_part") - EARLIEST_PART
+    blocks = F.array(*[F.struct(F.lit(n).alias("size"), F.shiftright(number, n).alias("block")) for n in range(PART_BITS)])
+    sums = maxima.withColumn("_block", F.explode(blocks)).groupBy(*by, "_block").agg(F.max(name).alias(name))
+    preceding = F.transform(F.filter(blocks, lambda b: b["block"] % 2 == 1), lambda b: F.struct(b["size"].alias("size"), (b["block"] - 1).alias("block")))
+    asked_parts = within.select(*by, "_part").distinct().withColumn("_block", F.explode_outer(preceding))
+    before = asked_parts.join(sums, [*by, "_block"], "left").groupBy(*by, "_part").agg(F.max(name).alias("_before"))
     return within.join(before, [*by, "_part"]).select("_request.*", F.greatest("_within", "_before").alias(name))
 
 
