@@ -78,6 +78,21 @@ def test_unseen_texts_are_likelier_than_by_word_counts_alone(spark, monkeypatch)
     assert sums[1] - sums[0] > 0.1 * sums[2]
 
 
+def test_every_round_learns_from_all_texts(spark, monkeypatch):
+    # Many short texts: each round must expect as many tokens as the texts hold together.
+    seen, chances = [], M._chances
+
+    def noted(counts, states):
+        found = chances(counts, states)
+        seen.append(found[0].sum())
+        return found
+
+    monkeypatch.setattr(M, "_chances", noted)
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.concat(F.lit("word "), F.col("id") % 50).alias("text"))
+    tokens = M.language_scores(docs, F.col("doc_id") % 4 != 0).first().train_tokens
+    assert tokens == 9000 and len(seen) == M.ROUNDS and np.allclose(seen, tokens, rtol=0.01)
+
+
 @pytest.mark.parametrize("states", [1, 2])
 def test_few_states(spark, states):
     docs = spark.createDataFrame([(i, "a b c" if i % 2 else "x y z") for i in range(20)], "doc_id long, text string")
