@@ -20,6 +20,8 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import groupby
+from sys import getsizeof
 
 import numpy as np
 import pandas as pd
@@ -33,9 +35,14 @@ from tokenizers import Tokenizer
 
 from tickhouse.session import configure
 
-# Memory for encoded words that a process keeps for later texts, and what a word takes besides its characters and ids.
-_KNOWN_BYTES = 256 << 20
-_WORD_BYTES = 200
+# Memory for encoded words that a process keeps for later texts. Many words never
+# come back, so words have little room until they do. An entry takes some memory
+# besides its word and ids.
+_FAMILIAR_BYTES = 128 << 20
+_NEW_BYTES = 64 << 20
+_ENTRY_BYTES = 100
+# Texts with about this many characters are split into words at a time.
+_GROUP_CHARS = 1 << 20
 # A pair of files holds about this much text.
 FILE_BYTES = 64 << 20
 # Byte-level tokenizers never join tokens over these borders: one space goes with
@@ -44,8 +51,35 @@ FILE_BYTES = 64 << 20
 _WORD = re.compile(r" ?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]+")
 
 
+class _Words(dict[str, bytes]):
+    """Words with their ids. All are forgotten when more would take over ``limit`` bytes."""
+
+    def __init__(self, limit: int):
+        super().__init__()
+        self._limit, self._size = limit, 0
+
+    @staticmethod
+    def _bytes(words: dict[str, bytes]) -> int:
+        return sum(map(getsizeof, words)) + sum(map(getsizeof, words.values())) + _ENTRY_BYTES * len(words)
+
+    def take(self, words: set[str]) -> dict[str, bytes]:
+        """Remove those of ``words`` that are here, and return them."""
+        taken = {w: self.pop(w) for w in words & self.keys()}
+        self._size -= self._bytes(taken)
+        return taken
+
+    def keep(self, words: dict[str, bytes]) -> None:
+        size = self._bytes(words)
+        if self._size + size > self._limit:
+            self.clear()
+            self._size = 0
+        if size <= self._limit:
+            self.update(words)
+            self._size += size
+
+
 class WordEncoder:
-    """A byte-level tokenizer file that encodes each distinct word once.
+    """A byte-level tokenizer file that encodes each distinct word once, as long as it has room to keep it.
 
     ``width`` is the number of bytes of an id. With ``plain_names``, names of
     special tokens in a text are ordinary text; otherwise they give the special
@@ -60,38 +94,54 @@ class WordEncoder:
         self._names = [] if plain_names else [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._kind = np.dtype(f"<u{width}")
         self._line_break = self._tokenizer.encode("\n", add_special_tokens=False).ids[0]
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._familiar, self._new = _Words(_FAMILIAR_BYTES), _Words(_NEW_BYTES)
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self._kind)
 
-    def _learn(self, words: set[str]) -> None:
+    def _learn(self, words: set[str]) -> dict[str, bytes]:
         """Encode new words. A line break is a token of its own, so many words are encoded as the lines of one text."""
         lines = [w for w in words if not w.isspace()]
-        chunks = [lines[i:i + 500] for i in range(0, len(lines), 500)]
-        if len(lines) < len(words):
-            chunks += [[w] for w in words.difference(lines)]
+        learned = {w: self._ids(w).tobytes() for w in words.difference(lines)}
         width = self._kind.itemsize
-        for chunk, found in zip(chunks, self._tokenizer.encode_batch_fast(["\n".join(c) for c in chunks], add_special_tokens=False)):
-            ids = np.array(found.ids, self._kind)
-            data = ids.tobytes()
-            ends = [*(np.flatnonzero(ids == self._line_break) * width).tolist(), len(data)] if len(chunk) > 1 else [len(data)]
-            start = 0
-            for word, end in zip(chunk, ends):
-                self._known[word] = data[start:end]
+        for i in range(0, len(lines), 500):
+            chunk = lines[i:i + 500]
+            ids = self._ids("\n".join(chunk))
+            data, start = ids.tobytes(), 0
+            for word, end in zip(chunk, [*(np.flatnonzero(ids == self._line_break) * width).tolist(), len(data)]):
+                learned[word] = data[start:end]
                 start = end + width
-            self._known_bytes += len(data) + sum(map(len, chunk)) + _WORD_BYTES * len(chunk)
+        return learned
+
+    def _look_up(self, words: set[str]) -> dict[str, bytes]:
+        """The ids of words that are not familiar. Those that came up before now are."""
+        again = self._new.take(words)
+        learned = self._learn(words - again.keys())
+        self._familiar.keep(again)
+        self._new.keep(learned)
+        return again | learned
+
+    def _encode_words(self, texts: list[str]) -> list[bytes]:
+        split = [_WORD.findall(t) for t in texts]
+        found = [list(map(self._familiar.get, s)) for s in split]
+        gaps = [[i for i, ids in enumerate(f) if ids is None] for f in found]
+        others = self._look_up({s[i] for s, g in zip(split, gaps) for i in g})
+        for s, f, g in zip(split, found, gaps):
+            for i in g:
+                f[i] = others[s[i]]
+        return list(map(b"".join, found))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian integers."""
         special = {i for name in self._names for i, t in enumerate(texts) if name in t}
-        split = [[] if i in special else _WORD.findall(t) for i, t in enumerate(texts)]
-        if self._known_bytes > _KNOWN_BYTES:
-            self._known.clear()
-            self._known_bytes = 0
-        self._learn(set().union(*split) - self._known.keys())
-        known = self._known.__getitem__
-        # A special token also splits the white space around it, so such a text is encoded as a whole.
-        return [np.array(self._tokenizer.encode(t, add_special_tokens=False).ids, self._kind).tobytes() if i in special
-                else b"".join(map(known, s)) for i, (t, s) in enumerate(zip(texts, split))]
+        groups = np.cumsum([len(t) for t in texts]) // _GROUP_CHARS
+        encoded = []
+        for _, group in groupby(range(len(texts)), groups.__getitem__):
+            group = list(group)
+            words = iter(self._encode_words([texts[i] for i in group if i not in special]))
+            # A special token also splits the white space around it, so such a text is encoded as a whole.
+            encoded += [self._ids(texts[i]).tobytes() if i in special else next(words) for i in group]
+        return encoded
 
 
 @cache
