@@ -350,6 +350,23 @@ def test_encoded_words_may_be_forgotten(monkeypatch):
         assert encoder.encode(texts) == [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
 
 
+def test_words_are_split_only_where_no_token_crosses():
+    path = _model("byte_bpe_50k.json")
+    encoder, tokenizer, rng = token_files.WordEncoder(path), Tokenizer.from_file(path), random.Random(10)
+    # Made-up texts of white space, contractions, marks and letters of several scripts in any order.
+    parts = [*"  \n\t\r\v\f\x85\xa0\u1680\u2003\u2028\u202f\u205f\u3000\x1c\x1f\0\u200b", "'", "'s", "'re", "'S", "word", *"ab57!,_-’—éа中٠½\u0301😀"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(20_000)]
+    assert encoder.encode(texts) == [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def test_a_word_is_encoded_once_whatever_marks_follow_it(monkeypatch):
+    learned, learn = [], token_files.WordEncoder._learn
+    monkeypatch.setattr(token_files.WordEncoder, "_learn", lambda self, words: learned.extend(words) or learn(self, words))
+    words, marks = [f"w{'abcdefghij'[i % 10]}{'klmnopqrst'[i // 10]}" for i in range(100)], [",", ".", ";", "!", "?", ":", ").", "..."]
+    token_files.WordEncoder(_model("byte_bpe_50k.json")).encode([" " + " ".join(w + m for w in words) for m in marks])
+    assert len(learned) == len(words) + len(marks)
+
+
 def test_many_new_words_take_little_memory():
     # A process of its own, so that its highest use of memory is the encoder's.
     code = """if True:

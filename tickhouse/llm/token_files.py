@@ -16,16 +16,17 @@ its file into memory; nothing is parsed.
 from __future__ import annotations
 
 import re
+import string
 import uuid
 import zlib
 from collections.abc import Iterator
 from functools import cache
 from itertools import groupby
-from sys import getsizeof
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -40,18 +41,48 @@ from tickhouse.session import configure
 # besides its word and ids.
 _FAMILIAR_BYTES = 128 << 20
 _NEW_BYTES = 64 << 20
-_ENTRY_BYTES = 100
+_ENTRY_BYTES = 170
 # Texts with about this many characters are split into words at a time.
-_GROUP_CHARS = 1 << 20
+_GROUP_CHARS = 1 << 22
 # A pair of files holds about this much text.
 FILE_BYTES = 64 << 20
-# Byte-level tokenizers never join tokens over these borders: one space goes with
-# the word after it, other white space stands alone. Python counts four control
-# characters as white space that the tokenizers do not.
-_WORD = re.compile(r" ?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]+")
 
-
-class _Words(dict[str, bytes]):
+# Byte-level tokenizers never join tokens over some borders, which mostly show in
+# two neighbouring bytes. These are the kinds of bytes, white space first.
+_SPACE, _BREAK, _WIDE_SPACE, _LETTER, _DIGIT, _MARK, _APOSTROPHE, _WIDE = range(8)
+_KINDS = np.full(256, _MARK, np.uint8)
+for _kind, _bytes in {_SPACE: b" ", _BREAK: b"\t\n\v\f\r", _LETTER: string.ascii_letters.encode(), _DIGIT: string.digits.encode(),
+                      _APOSTROPHE: b"'", _WIDE: bytes(range(128, 256))}.items():
+    _KINDS[list(_bytes)] = _kind
+# White space of more than one byte.
+_WIDE_SPACES = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
+# Whether a border lies between a byte of one kind and a byte of the next. A space
+# goes with the word after it, and an apostrophe may go with the letters after it.
+_BORDERS = np.zeros((8, 8), bool)
+_BORDERS[_LETTER:, :_LETTER] = _BORDERS[_BREAK, _LETTER:] = True
+_BORDERS[_LETTER, [_DIGIT, _MARK, _APOSTROPHE]] = _BORDERS[_DIGIT, [_LETTER, _MARK, _APOSTROPHE]] = _BORDERS[_MARK, [_LETTER, _DIGIT]] = True
+# Words that encode alike after a line break. Python counts four control characters
+# as white space that the tokenizers do not.
+_LINE = re.compile(r" ?[\S\x1c-\x1f]+")
+
+
+def _word_borders(data: bytes, ends: np.ndarray) -> np.ndarray:
+    """Where words start in UTF-8 texts that lie back to back and end at ``ends``, and where the last word ends."""
+    kinds = _KINDS[np.frombuffer(data, np.uint8)]
+    for space in _WIDE_SPACES.finditer(data):
+        kinds[space.start():space.end()] = _WIDE_SPACE
+    borders = np.zeros(len(data) + 1, bool)
+    borders[1:-1] = _BORDERS.ravel()[kinds[:-1] * 8 + kinds[1:]]
+    # Of several white spaces before a word, the last stands apart; at the end of a text all stay together.
+    white = kinds < _LETTER
+    last = white[:-2] & (kinds[1:-1] < _WIDE_SPACE) & ~white[2:]
+    last[ends[(ends > 1) & (ends < len(data))] - 2] = False
+    borders[1:-2] |= last
+    borders[0] = borders[ends] = True
+    return np.flatnonzero(borders)
+
+
+class _Words(dict[bytes, bytes]):
     """Words with their ids. All are forgotten when more would take over ``limit`` bytes."""
 
     def __init__(self, limit: int):
@@ -59,16 +90,16 @@ class _Words(dict[str, bytes]):
         self._limit, self._size = limit, 0
 
     @staticmethod
-    def _bytes(words: dict[str, bytes]) -> int:
-        return sum(map(getsizeof, words)) + sum(map(getsizeof, words.values())) + _ENTRY_BYTES * len(words)
+    def _bytes(words: dict[bytes, bytes]) -> int:
+        return sum(map(len, words)) + sum(map(len, words.values())) + _ENTRY_BYTES * len(words)
 
-    def take(self, words: set[str]) -> dict[str, bytes]:
+    def take(self, words: set[bytes]) -> dict[bytes, bytes]:
         """Remove those of ``words`` that are here, and return them."""
         taken = {w: self.pop(w) for w in words & self.keys()}
         self._size -= self._bytes(taken)
         return taken
 
-    def keep(self, words: dict[str, bytes]) -> None:
+    def keep(self, words: dict[bytes, bytes]) -> None:
         size = self._bytes(words)
         if self._size + size > self._limit:
             self.clear()
@@ -99,37 +130,41 @@ class WordEncoder:
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self._kind)
 
-    def _learn(self, words: set[str]) -> dict[str, bytes]:
+    def _learn(self, words: set[bytes]) -> dict[bytes, bytes]:
         """Encode new words. A line break is a token of its own, so many words are encoded as the lines of one text."""
-        lines = [w for w in words if not w.isspace()]
-        learned = {w: self._ids(w).tobytes() for w in words.difference(lines)}
+        lines = [w for w in words if _LINE.fullmatch(w.decode())]
+        learned = {w: self._ids(w.decode()).tobytes() for w in words.difference(lines)}
         width = self._kind.itemsize
         for i in range(0, len(lines), 500):
             chunk = lines[i:i + 500]
-            ids = self._ids("\n".join(chunk))
+            ids = self._ids(b"\n".join(chunk).decode())
             data, start = ids.tobytes(), 0
             for word, end in zip(chunk, [*(np.flatnonzero(ids == self._line_break) * width).tolist(), len(data)]):
                 learned[word] = data[start:end]
                 start = end + width
         return learned
 
-    def _look_up(self, words: set[str]) -> dict[str, bytes]:
-        """The ids of words that are not familiar. Those that came up before now are."""
-        again = self._new.take(words)
-        learned = self._learn(words - again.keys())
+    def _look_up(self, words: list[bytes]) -> list[bytes]:
+        """The ids of distinct words. Words that came up before now are familiar."""
+        found = list(map(self._familiar.get, words))
+        others = {w for w, ids in zip(words, found) if ids is None}
+        again = self._new.take(others)
+        learned = self._learn(others - again.keys())
         self._familiar.keep(again)
         self._new.keep(learned)
-        return again | learned
+        others = again | learned
+        return [others[w] if ids is None else ids for w, ids in zip(words, found)]
 
     def _encode_words(self, texts: list[str]) -> list[bytes]:
-        split = [_WORD.findall(t) for t in texts]
-        found = [list(map(self._familiar.get, s)) for s in split]
-        gaps = [[i for i, ids in enumerate(f) if ids is None] for f in found]
-        others = self._look_up({s[i] for s, g in zip(split, gaps) for i in g})
-        for s, f, g in zip(split, found, gaps):
-            for i in g:
-                f[i] = others[s[i]]
-        return list(map(b"".join, found))
+        """The ids of each text. Only its distinct words are looked up; Arrow finds them and puts their ids in place."""
+        encoded = [t.encode() for t in texts]
+        data, ends = b"".join(encoded), np.cumsum([0, *map(len, encoded)])
+        if not data:
+            return encoded
+        borders = _word_borders(data, ends)
+        words = pa.Array.from_buffers(pa.large_binary(), len(borders) - 1, [None, pa.py_buffer(borders), pa.py_buffer(data)]).dictionary_encode()
+        ids = pa.array(self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(words.indices)
+        return pc.binary_join(pa.LargeListArray.from_arrays(np.searchsorted(borders, ends), ids), pa.scalar(b"", pa.large_binary())).to_pylist()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian integers."""
